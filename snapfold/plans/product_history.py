@@ -11,7 +11,6 @@ from snapfold.functions.time import ntz
 from snapfold.operators.scd import STANDARD
 from snapfold.plans.context import snapshot_time
 from snapfold.plans.products import (
-    SCD2_JOB,
     STAGING,
     applied_loads,
     history,
@@ -48,7 +47,7 @@ def staged_products(spark: SparkSession, landing_root: str) -> DataFrame:
 def scd2_versions_to_close(spark: SparkSession, landing_root: str) -> DataFrame:
     """Per applied load, the keys whose open version the load closed."""
     wh = scd2_run(spark, landing_root)
-    loads = applied_loads(wh, SCD2_JOB)
+    loads = applied_loads(wh)
     h = history(wh)
     return h.join(loads, h["end_date"] == loads["load_ts"]).select(
         "load_no", "product_id", F.col("surrogate_key").alias("closed_surrogate_key")
@@ -58,7 +57,7 @@ def scd2_versions_to_close(spark: SparkSession, landing_root: str) -> DataFrame:
 def scd2_versions_to_open(spark: SparkSession, landing_root: str) -> DataFrame:
     """Per applied load, the staged rows that became new open versions."""
     wh = scd2_run(spark, landing_root)
-    loads = applied_loads(wh, SCD2_JOB)
+    loads = applied_loads(wh)
     h = history(wh)
     return h.join(loads, h["start_date"] == loads["load_ts"]).select(
         "load_no", "product_id", F.col("surrogate_key").alias("new_surrogate_key")
@@ -89,7 +88,7 @@ def products_without_open_version(spark: SparkSession, landing_root: str) -> Dat
 def scd2_missed_changes(spark: SparkSession, landing_root: str) -> DataFrame:
     """Sent rows that the history does not show as current right after their load."""
     wh = scd2_run(spark, landing_root)
-    loads = applied_loads(wh, SCD2_JOB).collect()  # one row per applied load
+    loads = applied_loads(wh).collect()  # one row per applied load
     h = history(wh).alias("h")
     staged = None
     for r in loads:

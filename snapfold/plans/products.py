@@ -72,27 +72,27 @@ def staged_rows(lines: DataFrame) -> DataFrame:
     return latest_per_key(typed(lines, PRODUCTS), [PRODUCTS.key], ["page_no", "pos"], list(PRODUCT_TRACKED))
 
 
-def stage_products(spark: SparkSession, landing_root: str, wh: Warehouse, load_no: int) -> bool:
-    """Replace the staging table with load ``load_no``'s products, if the load is clean."""
+def stage_products(spark: SparkSession, landing_root: str, wh: Warehouse, load_no: int) -> str | None:
+    """Write load ``load_no``'s products as the new staging table, if the load is clean.
+
+    Returns the written directory, or None when the load is rejected (nothing
+    is written then).  The staging version becomes visible when the load commits.
+    """
     only = load_is(load_no)
     pages = read_pages(spark, landing_root, only)
     lines = read_objects(spark, landing_root, PRODUCTS, only)
     if _found(product_load_problems(pages, lines)):
-        return False
-    wh.write_and_publish(staged_rows(lines), STAGING, load_no)
-    return True
+        return None
+    return wh.write(staged_rows(lines), STAGING, load_no)
 
 
-def _record(wh: Warehouse, job: str, load_no: int, load_ts, outcome: str, table: str) -> dict:
-    rows_after = wh.read(table, DIM2_PRODUCTS_SCHEMA if table == HISTORY else DIM3_PRODUCTS_SCHEMA).count()
-    row = {
+def _outcome(load_no: int, load_ts, outcome: str, rows_after: int) -> dict:
+    return {
         "load_no": load_no,
         "load_ts": None if load_ts is None else load_ts.isoformat(sep=" "),
         "outcome": outcome,
         "rows_after": rows_after,
     }
-    wh.record_load(job, load_no, [row])
-    return row
 
 
 def apply_scd2_load(
@@ -105,23 +105,27 @@ def apply_scd2_load(
 ) -> dict:
     """Apply one product load to the version history, stamped ``load_ts``.
 
-    Closing and opening versions of one load are published together as one
-    new version of the history.  A load already processed is skipped.
+    The staging table and the history (closed and opened versions together)
+    commit as one load.  A load already processed is skipped.
     """
-    wh = Warehouse(spark, warehouse_root)
-    wh.create_if_absent(HISTORY, DIM2_PRODUCTS_SCHEMA)
-    if load_no in wh.processed_loads(SCD2_JOB):
-        return wh.load_records(SCD2_JOB, [load_no])[0]
-    if not stage_products(spark, landing_root, wh, load_no):
-        return _record(wh, SCD2_JOB, load_no, load_ts, REJECTED, HISTORY)
-    staged = wh.read(STAGING, STG_PRODUCTS_SCHEMA, load_no)
-    history = wh.read(HISTORY, DIM2_PRODUCTS_SCHEMA)
+    wh = Warehouse(spark, warehouse_root, SCD2_JOB)
+    wh.create_tables({HISTORY: DIM2_PRODUCTS_SCHEMA})
+    if load_no in wh.records():
+        return wh.outcomes([load_no])[0]
+    history_before = wh.read(HISTORY, DIM2_PRODUCTS_SCHEMA)
     # Surrogate keys run 1..N without gaps, so the next one follows the row count.
-    next_key = history.count()
-    ts = ntz(load_ts)
-    new_history, _ = scd2_merge(history, staged, PRODUCTS.key, PRODUCT_TRACKED, ts, next_key, mode)
-    wh.write_and_publish(new_history, HISTORY, load_no)
-    return _record(wh, SCD2_JOB, load_no, load_ts, ACCEPTED, HISTORY)
+    rows_before = history_before.count()
+    staging = stage_products(spark, landing_root, wh, load_no)
+    if staging is None:
+        row = _outcome(load_no, load_ts, REJECTED, rows_before)
+        wh.commit(load_no, [row], {})
+        return row
+    staged = spark.read.schema(STG_PRODUCTS_SCHEMA).parquet(staging)
+    new_history, appended = scd2_merge(history_before, staged, PRODUCTS.key, PRODUCT_TRACKED, ntz(load_ts), rows_before, mode)
+    path = wh.write(new_history, HISTORY, load_no)
+    row = _outcome(load_no, load_ts, ACCEPTED, spark.read.parquet(path).count())
+    wh.commit(load_no, [row], {STAGING: staging, HISTORY: path})
+    return row
 
 
 def apply_scd3_load(
@@ -133,19 +137,24 @@ def apply_scd3_load(
 ) -> dict:
     """Apply one product load to the previous-value table.
 
-    A load number already published is skipped, so re-running a day does not
+    A load number already committed is skipped, so re-running a day does not
     shift the previous values a second time.
     """
-    wh = Warehouse(spark, warehouse_root)
-    wh.create_if_absent(PREVIOUS, DIM3_PRODUCTS_SCHEMA)
-    if load_no in wh.processed_loads(SCD3_JOB):
-        return wh.load_records(SCD3_JOB, [load_no])[0]
-    if not stage_products(spark, landing_root, wh, load_no):
-        return _record(wh, SCD3_JOB, load_no, None, REJECTED, PREVIOUS)
-    staged = wh.read(STAGING, STG_PRODUCTS_SCHEMA, load_no)
+    wh = Warehouse(spark, warehouse_root, SCD3_JOB)
+    wh.create_tables({PREVIOUS: DIM3_PRODUCTS_SCHEMA})
+    if load_no in wh.records():
+        return wh.outcomes([load_no])[0]
     current = wh.read(PREVIOUS, DIM3_PRODUCTS_SCHEMA)
-    wh.write_and_publish(scd3_merge(current, staged, PRODUCTS.key, PRODUCT_TRACKED, mode), PREVIOUS, load_no)
-    return _record(wh, SCD3_JOB, load_no, None, ACCEPTED, PREVIOUS)
+    staging = stage_products(spark, landing_root, wh, load_no)
+    if staging is None:
+        row = _outcome(load_no, None, REJECTED, current.count())
+        wh.commit(load_no, [row], {})
+        return row
+    staged = spark.read.schema(STG_PRODUCTS_SCHEMA).parquet(staging)
+    path = wh.write(scd3_merge(current, staged, PRODUCTS.key, PRODUCT_TRACKED, mode), PREVIOUS, load_no)
+    row = _outcome(load_no, None, ACCEPTED, spark.read.parquet(path).count())
+    wh.commit(load_no, [row], {STAGING: staging, PREVIOUS: path})
+    return row
 
 
 def history(wh: Warehouse, as_of: int | None = None) -> DataFrame:
@@ -156,10 +165,10 @@ def previous_values(wh: Warehouse, as_of: int | None = None) -> DataFrame:
     return wh.read(PREVIOUS, DIM3_PRODUCTS_SCHEMA, as_of)
 
 
-def applied_loads(wh: Warehouse, job: str) -> DataFrame:
+def applied_loads(wh: Warehouse) -> DataFrame:
     """(load_no, load_ts) of the loads the job applied."""
     return (
-        wh.load_outcomes(job, OUTCOME_SCHEMA)
+        wh.outcome_frame(OUTCOME_SCHEMA)
         .filter(F.col("outcome") == ACCEPTED)
         .select("load_no", F.col("load_ts").cast(T.TimestampNTZType()).alias("load_ts"))
     )

@@ -12,31 +12,29 @@ from pyspark.sql import SparkSession
 from snapfold.operators.scd import REFERENCE
 from snapfold.plans.context import snapshot_time, warehouse_root
 from snapfold.plans.products import SCD2_JOB, SCD3_JOB, apply_scd2_load, apply_scd3_load
-from snapfold.plans.star import apply_pending, landed_loads
+from snapfold.plans.star import JOB, apply_pending, landed_loads
 from snapfold.sources.warehouse import Warehouse
 
 
 def star_run(spark: SparkSession, landing_root: str, job: str = "star") -> Warehouse:
     root = warehouse_root(spark, landing_root, job)
     apply_pending(spark, landing_root, root)
-    return Warehouse(spark, root)
+    return Warehouse(spark, root, JOB)
 
 
 def scd2_run(spark: SparkSession, landing_root: str, mode: str = REFERENCE) -> Warehouse:
     root = warehouse_root(spark, landing_root, f"scd2_{mode}")
-    wh = Warehouse(spark, root)
-    done = set(wh.processed_loads(SCD2_JOB))
+    done = set(Warehouse(spark, root, SCD2_JOB).processed_loads())
     for n in landed_loads(spark, landing_root):
         if n not in done:
             apply_scd2_load(spark, landing_root, root, n, snapshot_time(n), mode)
-    return wh
+    return Warehouse(spark, root, SCD2_JOB)
 
 
 def scd3_run(spark: SparkSession, landing_root: str, mode: str = REFERENCE) -> Warehouse:
     root = warehouse_root(spark, landing_root, f"scd3_{mode}")
-    wh = Warehouse(spark, root)
-    done = set(wh.processed_loads(SCD3_JOB))
+    done = set(Warehouse(spark, root, SCD3_JOB).processed_loads())
     for n in landed_loads(spark, landing_root):
         if n not in done:
             apply_scd3_load(spark, landing_root, root, n, mode)
-    return wh
+    return Warehouse(spark, root, SCD3_JOB)

@@ -37,11 +37,11 @@ ARRIVAL = ("page_no", "pos")
 
 
 def create_tables(wh: Warehouse) -> None:
-    wh.create_all_if_absent({e.dimension: e.table_schema() for e in STAR_ENTITIES})
+    wh.create_tables({e.dimension: e.table_schema() for e in STAR_ENTITIES})
 
 
 def read_table(wh: Warehouse, name: str, as_of: int | None = None) -> DataFrame:
-    """A star table as published after load ``as_of`` (default: newest)."""
+    """A star table as committed after load ``as_of`` (default: newest)."""
     entity = next(e for e in STAR_ENTITIES if e.dimension == name)
     return wh.read(name, entity.table_schema(), as_of)
 
@@ -78,10 +78,10 @@ def apply_star_load(spark: SparkSession, landing_root: str, warehouse_root: str,
 
     A load already processed is not applied again; its recorded outcome is returned.
     """
-    wh = Warehouse(spark, warehouse_root)
+    wh = Warehouse(spark, warehouse_root, JOB)
     create_tables(wh)
-    if load_no in wh.processed_loads(JOB):
-        return wh.load_records(JOB, [load_no])
+    if load_no in wh.records():
+        return wh.outcomes([load_no])
 
     only = load_is(load_no)
     pages = read_pages(spark, landing_root, only)
@@ -134,13 +134,13 @@ def apply_star_load(spark: SparkSession, landing_root: str, warehouse_root: str,
         for e, outcome in decided
         if outcome == APPLIED
     }
-    wh.write_all(merged, load_no)
+    written = wh.write_all(merged, load_no)
 
     outcomes = []
     for e, outcome in decided:
         after = summary[f"{e.name}:rows"] + (summary[f"{e.name}:new"] if outcome == APPLIED else 0)
         outcomes.append({"load_no": load_no, "table_name": e.dimension, "outcome": outcome, "rows_after": after})
-    wh.record_load(JOB, load_no, outcomes)
+    wh.commit(load_no, outcomes, written)
     return outcomes
 
 
@@ -155,8 +155,8 @@ def apply_pending(spark: SparkSession, landing_root: str, warehouse_root: str, l
     With ``latest_only`` only the newest landed load is applied (a daily run
     without catch-up); the loads in between are never applied.
     """
-    wh = Warehouse(spark, warehouse_root)
-    last = wh.last_processed(JOB) or 0
+    wh = Warehouse(spark, warehouse_root, JOB)
+    last = wh.last_processed() or 0
     pending = [n for n in landed_loads(spark, landing_root) if n > last]
     if latest_only:
         pending = pending[-1:]
@@ -167,4 +167,4 @@ def apply_pending(spark: SparkSession, landing_root: str, warehouse_root: str, l
 
 
 def outcomes(wh: Warehouse) -> DataFrame:
-    return wh.load_outcomes(JOB, OUTCOME_SCHEMA)
+    return wh.outcome_frame(OUTCOME_SCHEMA)

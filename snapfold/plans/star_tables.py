@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapfold.plans.context import warehouse_root
 from snapfold.plans.runs import star_run
-from snapfold.plans.star import apply_pending, apply_star_load, outcomes, read_table
+from snapfold.plans.star import JOB, apply_pending, apply_star_load, outcomes, read_table
 from snapfold.sources.warehouse import Warehouse
 
 
@@ -36,7 +36,7 @@ def fact_line_items_final(spark: SparkSession, landing_root: str) -> DataFrame:
 
 
 def dim_products_after_load(spark: SparkSession, landing_root: str, load_no: int = 4) -> DataFrame:
-    """Time travel: dim_products exactly as published after ``load_no``."""
+    """Time travel: dim_products exactly as committed after ``load_no``."""
     return read_table(star_run(spark, landing_root), "dim_products", as_of=load_no)
 
 
@@ -47,7 +47,7 @@ def latest_load_only(spark: SparkSession, landing_root: str, caught_up_to: int =
     landed load is applied.  Returns dim_products afterwards.
     """
     root = warehouse_root(spark, landing_root, f"star_after_pause_{caught_up_to}")
-    wh = Warehouse(spark, root)
+    wh = Warehouse(spark, root, JOB)
     for n in range(1, caught_up_to + 1):
         apply_star_load(spark, landing_root, root, n)
     apply_pending(spark, landing_root, root, latest_only=True)

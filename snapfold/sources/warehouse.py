@@ -1,18 +1,20 @@
-"""A warehouse of Parquet tables with one immutable version per load.
+"""A warehouse of Parquet tables with one immutable version per committed load.
 
 Parquet has no MERGE, and overwriting a path that the same plan reads
-destroys it, so every load writes each changed table to a new directory and
-then publishes it.  Layout under the warehouse root::
-
-    <table>/load_no=<n>/attempt=<id>/     data of one write attempt
-    _published/<table>/<n>.<id>           marker: that attempt is version n
-    _loads/<job>/<n>.json                 outcome rows; marks load n processed
-
-A version is visible only once its marker exists, so a reader never sees a
-half-written table, and an attempt that was never published (a job stopped
-between writing and publishing) is simply ignored and redone under a new
-attempt id.  Nothing is ever deleted: every published version stays readable
-by load number.  One writer per warehouse at a time is assumed.
+destroys it, so a load job writes every table it changes to a new directory
+and then commits the load.  Layout under the warehouse root::
+
+    <table>/load_no=<n>/attempt=<id>/   data written by one attempt at load n
+    _loads/<job>/<n>.json               commit record of load n
+
+The commit record names the directory of each table the load changed and
+holds the load's outcome rows.  It is written under a temporary name and
+renamed into place, so a load becomes visible whole or not at all.  Readers
+resolve a table through the committed records only: an attempt whose load
+never committed (a job stopped between writing and committing) is ignored,
+and running the load again writes a fresh attempt.  Nothing is ever deleted,
+so every committed version stays readable by load number.  One writer per
+warehouse at a time is assumed.
 """
 
 from __future__ import annotations
@@ -23,164 +25,116 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, types as T
 
-_MARKERS = "_published"
 _LOADS = "_loads"
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, job: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.job = job
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
+        self._io = jvm.org.apache.commons.io.IOUtils
         self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._records: dict[int, dict] | None = None
+
+    # -- commit records -------------------------------------------------------
+
+    def _base(self) -> str:
+        return f"{self.root}/{_LOADS}/{self.job}"
+
+    def records(self) -> dict[int, dict]:
+        """Committed loads: load number -> {"outcomes": [...], "tables": {name: path}}."""
+        if self._records is None:
+            out = {}
+            base = self._Path(self._base())
+            if self._fs.exists(base):
+                for status in self._fs.listStatus(base):
+                    name = status.getPath().getName()
+                    if name.endswith(".json") and name[:-5].isdigit():
+                        stream = self._fs.open(status.getPath())
+                        try:
+                            out[int(name[:-5])] = json.loads(self._io.toString(stream, "UTF-8"))
+                        finally:
+                            stream.close()
+            self._records = out
+        return self._records
+
+    def refresh(self) -> None:
+        """Forget cached commit records, for a long-lived instance."""
+        self._records = None
+
+    def processed_loads(self) -> list[int]:
+        return sorted(self.records())
+
+    def last_processed(self) -> int | None:
+        done = self.processed_loads()
+        return done[-1] if done else None
 
-    # -- file-system helpers -------------------------------------------------
-
-    def _list(self, path: str) -> list[str]:
-        p = self._Path(path)
-        if not self._fs.exists(p):
-            return []
-        return [s.getPath().getName() for s in self._fs.listStatus(p)]
+    def outcomes(self, loads: list[int] | None = None) -> list[dict]:
+        """Outcome rows of committed loads (all of them by default), in load order."""
+        rows = []
+        for n in sorted(self.records()):
+            if loads is None or n in loads:
+                rows.extend(self.records()[n]["outcomes"])
+        return rows
 
-    def _exists(self, path: str) -> bool:
-        return bool(self._fs.exists(self._Path(path)))
+    def outcome_frame(self, schema: T.StructType, loads: list[int] | None = None) -> DataFrame:
+        rows = [tuple(r[f.name] for f in schema.fields) for r in self.outcomes(loads)]
+        return self.spark.createDataFrame(rows, schema)
 
-    def _touch(self, path: str) -> bool:
-        """Create an empty file unless it exists; True when this call created it."""
-        return bool(self._fs.createNewFile(self._Path(path)))
+    def commit(self, load_no: int, outcomes: list[dict], tables: dict[str, str]) -> None:
+        """Commit load ``load_no``: its outcome rows and the table versions it wrote."""
+        final = self._Path(f"{self._base()}/{load_no:010d}.json")
+        if self._fs.exists(final):
+            raise RuntimeError(f"load {load_no} of {self.job} is already committed")
+        tmp = self._Path(f"{self._base()}/.{load_no:010d}.{uuid.uuid4().hex}.tmp")
+        out = self._fs.create(tmp, False)
+        try:
+            body = json.dumps({"outcomes": outcomes, "tables": tables}, default=str)
+            out.write(bytearray(body.encode("utf-8")))
+        finally:
+            out.close()
+        if not self._fs.rename(tmp, final):
+            raise RuntimeError(f"load {load_no} of {self.job} was committed concurrently")
+        self._records = None
 
     # -- table versions -------------------------------------------------------
 
-    def published(self, table: str) -> dict[int, str]:
-        """Published versions of a table: load number -> data directory."""
-        out = {}
-        for name in self._list(f"{self.root}/{_MARKERS}/{table}"):
-            load, _, attempt = name.partition(".")
-            if load.isdigit() and attempt:
-                out[int(load)] = f"{self.root}/{table}/load_no={int(load)}/attempt={attempt}"
-        return out
+    def versions(self, table: str) -> dict[int, str]:
+        """Committed versions of a table: load number -> data directory."""
+        return {n: r["tables"][table] for n, r in sorted(self.records().items()) if table in r["tables"]}
 
     def version(self, table: str, as_of: int | None = None) -> int | None:
-        """Newest published load number of a table, at or before ``as_of``."""
-        loads = [n for n in self.published(table) if as_of is None or n <= as_of]
+        """Load number of the table's newest version at or before ``as_of``."""
+        loads = [n for n in self.versions(table) if as_of is None or n <= as_of]
         return max(loads) if loads else None
 
-    def exists(self, table: str) -> bool:
-        return bool(self.published(table))
-
     def read(self, table: str, schema: T.StructType, as_of: int | None = None) -> DataFrame:
-        """The table as published after load ``as_of`` (default: newest version)."""
-        versions = self.published(table)
+        """The table as committed after load ``as_of`` (default: newest); empty before its first version."""
         load = self.version(table, as_of)
         if load is None:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(versions[load])
+        return self.spark.read.schema(schema).parquet(self.versions(table)[load])
 
     def write(self, df: DataFrame, table: str, load_no: int) -> str:
-        """Write a new attempt of version ``load_no``; not visible until published."""
+        """Write an attempt at the table's version for ``load_no``; invisible until committed."""
         path = f"{self.root}/{table}/load_no={load_no}/attempt={uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def publish(self, table: str, load_no: int, path: str) -> None:
-        """Make a written attempt the table's version ``load_no``, at most once."""
-        if load_no in self.published(table):
-            raise RuntimeError(f"{table} already has a published version for load {load_no}")
-        attempt = path.rsplit("attempt=", 1)[1]
-        if not self._exists(f"{path}/_SUCCESS"):
-            raise RuntimeError(f"{path} is not a complete write")
-        if not self._touch(f"{self.root}/{_MARKERS}/{table}/{load_no:010d}.{attempt}"):
-            raise RuntimeError(f"{table} version {load_no} was published concurrently")
-
-    def write_and_publish(self, df: DataFrame, table: str, load_no: int) -> str:
-        path = self.write(df, table, load_no)
-        self.publish(table, load_no, path)
-        return path
-
-    def create_if_absent(self, table: str, schema: T.StructType) -> None:
-        """Publish an empty version 0 of a table that has none yet."""
-        self.create_all_if_absent({table: schema})
-
-    def create_all_if_absent(self, schemas: dict[str, T.StructType]) -> None:
-        missing = [t for t in schemas if not self.exists(t)]
-        self.write_all({t: self.spark.createDataFrame([], schemas[t]) for t in missing}, 0)
-
-    def write_all(self, frames: dict[str, DataFrame], load_no: int) -> list[str]:
-        """Write several tables' version ``load_no`` as concurrent Spark jobs, then
-        publish them in the given order.
-
-        When a write fails, the tables before it are published and the rest are
-        not; the error is raised after that.
-        """
+    def write_all(self, frames: dict[str, DataFrame], load_no: int) -> dict[str, str]:
+        """Write several tables as concurrent Spark jobs; returns table -> directory."""
+        if not frames:
+            return {}
         names = list(frames)
-        if not names:
-            return []
         with ThreadPoolExecutor(max_workers=len(names)) as pool:
-            futures = [pool.submit(self.write, frames[t], t, load_no) for t in names]
-        published = []
-        for name, future in zip(names, futures):
-            path = future.result()
-            self.publish(name, load_no, path)
-            published.append(name)
-        return published
-
-    # -- job progress ---------------------------------------------------------
-
-    def _load_records(self, job: str) -> dict[int, str]:
-        """Outcome records per processed load: load number -> file."""
-        out = {}
-        base = f"{self.root}/{_LOADS}/{job}"
-        for name in self._list(base):
-            if name.endswith(".json") and name[:-5].isdigit():
-                out[int(name[:-5])] = f"{base}/{name}"
-        return out
-
-    def processed_loads(self, job: str) -> list[int]:
-        """Loads whose outcome the job has recorded, ascending."""
-        return sorted(self._load_records(job))
-
-    def record_load(self, job: str, load_no: int, rows: list[dict], schema: T.StructType | None = None) -> None:
-        """Record a processed load with its outcome rows; the record marks it done.
-
-        The record is written under a unique name and renamed into place, so it
-        appears whole or not at all.
-        """
-        base = f"{self.root}/{_LOADS}/{job}"
-        final = self._Path(f"{base}/{load_no:010d}.json")
-        if self._fs.exists(final):
-            raise RuntimeError(f"load {load_no} of {job} is already recorded")
-        tmp = self._Path(f"{base}/.{load_no:010d}.{uuid.uuid4().hex}.tmp")
-        out = self._fs.create(tmp, False)
-        try:
-            out.write(bytearray(json.dumps(rows, default=str).encode("utf-8")))
-        finally:
-            out.close()
-        if not self._fs.rename(tmp, final):
-            raise RuntimeError(f"load {load_no} of {job} was recorded concurrently")
-
-    def load_records(self, job: str, loads: list[int] | None = None) -> list[dict]:
-        """Outcome rows of processed loads (all of them by default), in load order."""
-        records = self._load_records(job)
-        io = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils
-        rows = []
-        for n in sorted(records):
-            if loads is None or n in loads:
-                stream = self._fs.open(self._Path(records[n]))
-                try:
-                    rows.extend(json.loads(io.toString(stream, "UTF-8")))
-                finally:
-                    stream.close()
-        return rows
-
-    def load_outcomes(self, job: str, schema: T.StructType, loads: list[int] | None = None) -> DataFrame:
-        """Outcome rows of processed loads as a DataFrame."""
-        rows = self.load_records(job, loads)
-        return self.spark.createDataFrame([tuple(r[f.name] for f in schema.fields) for r in rows], schema)
-
-    def last_processed(self, job: str) -> int | None:
-        done = self.processed_loads(job)
-        return done[-1] if done else None
-
-    def describe(self) -> str:
-        return json.dumps({t: sorted(self.published(t)) for t in self._list(f"{self.root}/{_MARKERS}")})
+            futures = {t: pool.submit(self.write, frames[t], t, load_no) for t in names}
+        return {t: futures[t].result() for t in names}
+
+    def create_tables(self, schemas: dict[str, T.StructType]) -> None:
+        """On the first run, commit empty versions of the tables as load 0."""
+        if not self.records():
+            empty = {t: self.spark.createDataFrame([], s) for t, s in schemas.items()}
+            self.commit(0, [], self.write_all(empty, 0))
