@@ -426,3 +426,146 @@ def deal_association_bridge(spark: SparkSession, root: str) -> DataFrame:
         )
         frames = part if frames is None else frames.unionByName(part)
     return frames
+
+
+# Reference SQL (DuckDB, over the landed tables registered as views of the
+# same names) stating what some of the reports above return.
+
+_KEY = "CASE WHEN regexp_full_match({c}, '[0-9]{{1,38}}') THEN CAST({c} AS DECIMAL(38,0)) END"
+_PROP = "list_filter(properties, lambda p: p.name = '{n}')[-1].value"
+
+
+def _key_sql(c: str) -> str:
+    return _KEY.format(c=c)
+
+
+def _prop_sql(n: str) -> str:
+    return _PROP.format(n=n)
+
+
+FLATTEN_CONTACTS_SQL = f"""
+SELECT DISTINCT record_id, load_no, page_no, pos, {_key_sql('id')} AS contact_id,
+       {_prop_sql('firstname')} AS firstname, {_prop_sql('lastname')} AS lastname, {_prop_sql('email')} AS email
+FROM contact_objects
+"""
+
+FLATTEN_COMPANIES_SQL = f"""
+SELECT DISTINCT record_id, load_no, page_no, pos, {_key_sql('id')} AS company_id, {_prop_sql('name')} AS name
+FROM company_objects
+"""
+
+FLATTEN_DEALS_SQL = f"""
+SELECT DISTINCT record_id, load_no, page_no, pos, {_key_sql('id')} AS deal_id,
+       {_key_sql('contact_ids[1]')} AS contact_id, {_key_sql('company_ids[1]')} AS company_id
+FROM deal_objects
+"""
+
+FLATTEN_PRODUCTS_SQL = f"""
+SELECT DISTINCT record_id, load_no, page_no, pos, {_key_sql('id')} AS product_id,
+       {_prop_sql('name')} AS name, {_prop_sql('description')} AS description, {_prop_sql('price')} AS price
+FROM product_objects
+"""
+
+FLATTEN_LINE_ITEMS_SQL = f"""
+SELECT DISTINCT record_id, load_no, page_no, pos, {_key_sql('id')} AS line_item_id,
+       {_key_sql('deal_ids[1]')} AS deal_id, {_key_sql(_prop_sql('hs_product_id'))} AS product_id,
+       {_prop_sql('quantity')} AS quantity
+FROM line_item_objects
+"""
+
+BAD_STATUS_PAGES_SQL = """
+SELECT page_id, entity, load_no, page_no, status_code
+FROM crm_pages
+WHERE status_code IS DISTINCT FROM 200
+"""
+
+_OBJECT_PAGES_SQL = """
+SELECT 'contacts' AS entity, page_id FROM contact_objects
+UNION SELECT 'companies', page_id FROM company_objects
+UNION SELECT 'deals', page_id FROM deal_objects
+UNION SELECT 'products', page_id FROM product_objects
+UNION SELECT 'line_items', page_id FROM line_item_objects
+"""
+
+PAGES_WITHOUT_OBJECTS_SQL = f"""
+SELECT p.page_id, p.entity, p.load_no, p.page_no, p.has_results
+FROM crm_pages p
+WHERE p.status_code = 200
+  AND NOT EXISTS (SELECT 1 FROM ({_OBJECT_PAGES_SQL}) o WHERE o.entity = p.entity AND o.page_id = p.page_id)
+"""
+
+REPEATED_PRODUCT_KEYS_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT record_id, load_no, {_key_sql('id')} AS product_id,
+         {_prop_sql('name')} AS name, {_prop_sql('description')} AS description, {_prop_sql('price')} AS price
+  FROM product_objects
+)
+SELECT load_no, product_id, count(*) AS lines,
+       count(DISTINCT {{'n': name, 'd': description, 'p': price}}) AS distinct_values
+FROM lines
+WHERE product_id IS NOT NULL
+GROUP BY load_no, product_id
+HAVING count(*) >= 2
+"""
+
+LAST_WINS_PER_LOAD_SQL = f"""
+SELECT load_no, {_key_sql('id')} AS contact_id, record_id,
+       {_prop_sql('firstname')} AS firstname, {_prop_sql('lastname')} AS lastname, {_prop_sql('email')} AS email
+FROM contact_objects
+WHERE regexp_full_match(id, '[0-9]{{1,38}}')
+QUALIFY row_number() OVER (PARTITION BY load_no, {_key_sql('id')} ORDER BY page_no DESC, pos DESC) = 1
+"""
+
+_KEYED_LINES_SQL = " UNION ALL ".join(
+    f"SELECT '{e.name}' AS entity, id, {_key_sql('id')} AS object_key, load_no FROM {e.objects_table}"
+    for e in STAR_ENTITIES
+)
+
+ID_TEXT_COLLISIONS_SQL = f"""
+SELECT entity, object_key, list(DISTINCT id ORDER BY id) AS id_texts
+FROM ({_KEYED_LINES_SQL})
+WHERE object_key IS NOT NULL
+GROUP BY entity, object_key
+HAVING count(DISTINCT id) >= 2
+"""
+
+VANISHED_KEYS_SQL = f"""
+WITH lines AS ({_KEYED_LINES_SQL}),
+     newest AS (SELECT entity, max(load_no) AS m FROM lines GROUP BY entity)
+SELECT l.entity, l.object_key, min(l.load_no) AS first_load, max(l.load_no) AS last_load
+FROM lines l JOIN newest n ON n.entity = l.entity
+WHERE l.object_key IS NOT NULL
+GROUP BY l.entity, l.object_key, n.m
+HAVING max(l.load_no) < n.m
+"""
+
+LATE_PAGES_SQL = """
+SELECT p.page_id, p.entity, p.load_no, p.fetched_at, max(q.load_no) AS overtaken_by
+FROM crm_pages p JOIN crm_pages q ON q.load_no > p.load_no AND q.fetched_at < p.fetched_at
+GROUP BY p.page_id, p.entity, p.load_no, p.fetched_at
+"""
+
+PRODUCT_PAGE_SCAN_SQL = f"""
+SELECT DISTINCT record_id, load_no, page_no, pos, id,
+       {_prop_sql('name')} AS name, {_prop_sql('description')} AS description, {_prop_sql('price')} AS price,
+       list_contains(list_transform(properties, lambda p: p.name), 'name') AS has_name,
+       list_contains(list_transform(properties, lambda p: p.name), 'description') AS has_description,
+       list_contains(list_transform(properties, lambda p: p.name), 'price') AS has_price
+FROM product_objects
+"""
+
+ORACLE_SQL = {
+    "flatten_contacts": FLATTEN_CONTACTS_SQL,
+    "flatten_companies": FLATTEN_COMPANIES_SQL,
+    "flatten_deals": FLATTEN_DEALS_SQL,
+    "flatten_products": FLATTEN_PRODUCTS_SQL,
+    "flatten_line_items": FLATTEN_LINE_ITEMS_SQL,
+    "bad_status_pages": BAD_STATUS_PAGES_SQL,
+    "pages_without_objects": PAGES_WITHOUT_OBJECTS_SQL,
+    "repeated_product_keys": REPEATED_PRODUCT_KEYS_SQL,
+    "last_wins_per_load": LAST_WINS_PER_LOAD_SQL,
+    "id_text_collisions": ID_TEXT_COLLISIONS_SQL,
+    "vanished_keys": VANISHED_KEYS_SQL,
+    "late_pages": LATE_PAGES_SQL,
+    "product_page_scan": PRODUCT_PAGE_SCAN_SQL,
+}
