@@ -86,6 +86,12 @@ def stage_products(spark: SparkSession, landing_root: str, wh: Warehouse, load_n
     return wh.write(staged_rows(lines), STAGING, load_no)
 
 
+def _rows_after(wh: Warehouse) -> int:
+    """Row count of the job's table after the last committed load (0 before any)."""
+    rows = wh.outcomes([wh.last_processed()])
+    return rows[0]["rows_after"] if rows else 0
+
+
 def _outcome(load_no: int, load_ts, outcome: str, rows_after: int) -> dict:
     return {
         "load_no": load_no,
@@ -113,8 +119,9 @@ def apply_scd2_load(
     if load_no in wh.records():
         return wh.outcomes([load_no])[0]
     history_before = wh.read(HISTORY, DIM2_PRODUCTS_SCHEMA)
-    # Surrogate keys run 1..N without gaps, so the next one follows the row count.
-    rows_before = history_before.count()
+    # Surrogate keys run 1..N without gaps, so the next one follows the row count,
+    # which the last committed load recorded.
+    rows_before = _rows_after(wh)
     staging = stage_products(spark, landing_root, wh, load_no)
     if staging is None:
         row = _outcome(load_no, load_ts, REJECTED, rows_before)
@@ -147,7 +154,7 @@ def apply_scd3_load(
     current = wh.read(PREVIOUS, DIM3_PRODUCTS_SCHEMA)
     staging = stage_products(spark, landing_root, wh, load_no)
     if staging is None:
-        row = _outcome(load_no, None, REJECTED, current.count())
+        row = _outcome(load_no, None, REJECTED, _rows_after(wh))
         wh.commit(load_no, [row], {})
         return row
     staged = spark.read.schema(STG_PRODUCTS_SCHEMA).parquet(staging)

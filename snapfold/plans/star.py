@@ -52,6 +52,8 @@ def summarize(facts: list[tuple[str, DataFrame]]) -> dict[str, int]:
     Each fact is a DataFrame with one numeric column ``n`` and at most one
     row; facts without a row are absent from the result.
     """
+    if not facts:
+        return {}
     union = None
     for name, df in facts:
         part = df.select(F.lit(name).alias("fact"), F.col("n").cast("bigint").alias("n"))
@@ -69,10 +71,6 @@ def flag_fact(flags: DataFrame, name: str) -> DataFrame:
     return flags.filter(F.col(name)).select(F.lit(1).alias("n"))
 
 
-def counted(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("n"))
-
-
 def apply_star_load(spark: SparkSession, landing_root: str, warehouse_root: str, load_no: int) -> list[dict]:
     """Apply landed load ``load_no`` to the star tables; returns one outcome per table.
 
@@ -112,10 +110,6 @@ def apply_star_load(spark: SparkSession, landing_root: str, warehouse_root: str,
             keys = current[parent.name].select(parent.key).unionByName(rows[parent.name].select(parent.key))
             refs = rows[e.name].select(fk.column).distinct()
             facts.append((f"{e.name}:fk:{fk.column}", found(orphans(refs, fk.column, keys, parent.key))))
-        # Row counts before and, should the table apply, after this load.
-        facts.append((f"{e.name}:rows", counted(current[e.name])))
-        sent = rows[e.name].select(e.key).distinct()
-        facts.append((f"{e.name}:new", counted(sent.join(current[e.name].select(e.key), e.key, "left_anti"))))
     summary = summarize(facts)
 
     stopped = any(k == "status" or k.startswith("path") for k in summary)
@@ -136,9 +130,13 @@ def apply_star_load(spark: SparkSession, landing_root: str, warehouse_root: str,
     }
     written = wh.write_all(merged, load_no)
 
+    # Unchanged tables keep the row count of the last committed load; written
+    # versions are counted from their Parquet footers.
+    before = {r["table_name"]: r["rows_after"] for r in wh.outcomes([wh.last_processed()])}
+    counts = wh.count_all(written)
     outcomes = []
     for e, outcome in decided:
-        after = summary[f"{e.name}:rows"] + (summary[f"{e.name}:new"] if outcome == APPLIED else 0)
+        after = counts[e.dimension] if outcome == APPLIED else before.get(e.dimension, 0)
         outcomes.append({"load_no": load_no, "table_name": e.dimension, "outcome": outcome, "rows_after": after})
     wh.commit(load_no, outcomes, written)
     return outcomes

@@ -133,6 +133,14 @@ class Warehouse:
             futures = {t: pool.submit(self.write, frames[t], t, load_no) for t in names}
         return {t: futures[t].result() for t in names}
 
+    def count_all(self, paths: dict[str, str]) -> dict[str, int]:
+        """Row counts of written table directories, as concurrent jobs that read only Parquet footers."""
+        if not paths:
+            return {}
+        with ThreadPoolExecutor(max_workers=len(paths)) as pool:
+            futures = {t: pool.submit(lambda p: self.spark.read.parquet(p).count(), p) for t, p in paths.items()}
+        return {t: f.result() for t, f in futures.items()}
+
     def create_tables(self, schemas: dict[str, T.StructType]) -> None:
         """On the first run, commit empty versions of the tables as load 0."""
         if not self.records():
