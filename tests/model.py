@@ -285,3 +285,58 @@ def scd3_fold(landing, standard=False):
             elif not standard or ns_differs(cur, s):
                 table[pid] = {"product_id": pid, **{f"previous_{c}": cur[c] for c in TRACKED}, **{c: s[c] for c in TRACKED}}
     return table
+
+
+def contact_history(landing):
+    """Textbook type-2 history of contacts over loads without bad pages or missing paths."""
+    versions, open_rows = [], {}
+    for n in landing.loads:
+        if page_problem(landing.pages_of(n)) or any(missing_path(e, r) for e in ORDER for r in landing.of(e, n)):
+            continue
+        latest = {}
+        for r in sorted(landing.of("contacts", n), key=lambda r: (r["page_no"], r["pos"])):
+            if line_ok("contacts", r):
+                k = key(r["id"])
+                latest[k] = {c: prop(r, c)[1] for c in ("firstname", "lastname", "email")}
+        ts = snapshot_ts(n)
+        for k, row in latest.items():
+            cur = open_rows.get(k)
+            if cur is None or any(cur[c] != row[c] for c in row):
+                if cur is not None:
+                    cur["end_date"] = ts
+                new = dict(row, contact_id=k, start_date=ts, end_date=None)
+                versions.append(new)
+                open_rows[k] = new
+    return versions
+
+
+def quarantine_fold(landing):
+    """(entity, load_no, record_id, reason) of every line set aside."""
+    tables = {e: {} for e in ORDER}
+    keys = {"contacts": "contact_id", "companies": "company_id", "deals": "deal_id", "products": "product_id", "line_items": "line_item_id"}
+    fks = {"deals": [("contact_id", "contacts"), ("company_id", "companies")], "line_items": [("deal_id", "deals"), ("product_id", "products")]}
+    status = {p["page_id"]: p["status_code"] for p in landing.pages}
+    out = []
+    for n in landing.loads:
+        for e in ORDER:
+            kept = []
+            for r in landing.of(e, n):
+                reason = None
+                if status.get(r["page_id"]) != 200:
+                    reason = "status"
+                elif missing_path(e, r):
+                    reason = "path"
+                elif not line_ok(e, r):
+                    reason = "type"
+                else:
+                    row = stored(e, r)
+                    if any(row[c] is not None and row[c] not in tables[p] for c, p in fks.get(e, [])):
+                        reason = "foreign_key"
+                if reason:
+                    out.append({"entity": e, "load_no": n, "record_id": r["record_id"], "reason": reason})
+                else:
+                    kept.append(r)
+            for r in sorted(kept, key=lambda r: (r["page_no"], r["pos"])):
+                row = stored(e, r)
+                tables[e][row[keys[e]]] = row
+    return out
