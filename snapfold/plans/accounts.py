@@ -25,16 +25,15 @@ def contact_company_components(spark: SparkSession, root: str) -> DataFrame:
     of a component is its smallest company, or its smallest contact when it
     has no company.
     """
-    deals = read_objects(spark, root, DEALS).select("record_id", "contact_ids", "company_ids")
-    members = None
-    for rank, col in ((CONTACT, "contact_ids"), (COMPANY, "company_ids")):
-        part = (
-            deals.select(F.col("record_id").alias("group"), F.explode(col).alias("elem"))
-            .filter(is_key_text(F.col("elem")))
-            .select("group", F.struct(F.lit(rank).alias("rank"), read_key(F.col("elem")).alias("key")).alias("node"))
-        )
-        members = part if members is None else members.unionByName(part)
-    labels = connected_components(members)
+    deals = read_objects(spark, root, DEALS).select("contact_ids", "company_ids")
+
+    def nodes(rank: int, col: str):
+        valid = F.filter(F.coalesce(col, F.array()), is_key_text)
+        return F.transform(valid, lambda e: F.struct(F.lit(rank).alias("rank"), read_key(e).alias("key")))
+
+    members = deals.select(F.array_union(nodes(COMPANY, "company_ids"), nodes(CONTACT, "contact_ids")).alias("nodes"))
+    edges = members.select(F.explode("nodes").alias("a"), F.array_min("nodes").alias("b")).distinct()
+    labels = connected_components(edges)
 
     def kind(c: str):
         return F.when(F.col(c)["rank"] == COMPANY, "company").otherwise("contact")

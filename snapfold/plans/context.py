@@ -14,6 +14,8 @@ import os
 
 from pyspark.sql import SparkSession
 
+from snapfold.sources.spool import checkpoint_root
+
 # The source is snapshotted once a day; load n is the snapshot of day n,
 # counted from the first snapshot day, at midnight UTC.
 FIRST_SNAPSHOT_DAY = dt.date(2026, 6, 1)
@@ -24,18 +26,6 @@ def snapshot_time(load_no: int, first_day: dt.date = FIRST_SNAPSHOT_DAY) -> dt.d
     return dt.datetime.combine(first_day + dt.timedelta(days=load_no - 1), dt.time())
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint directory of this application."""
-    opt = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if opt.isDefined():
-        return opt.get()
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return spark.sparkContext._jsc.sc().getCheckpointDir().get()
-    raise RuntimeError("set spark.checkpoint.dir to a directory shared by the cluster")
-
-
 def warehouse_root(spark: SparkSession, landing_root: str, job: str) -> str:
     """Warehouse of ``job`` over ``landing_root`` for this application."""
     tag = hashlib.sha1(os.path.abspath(landing_root).encode()).hexdigest()[:12]

@@ -1,7 +1,7 @@
 """Contact history and the quarantining star load against the row-at-a-time model."""
 
 import model
-from conftest import data_dir
+from tables import data_dir
 from snapfold.plans import accounts, quarantine
 from test_folds import model_rows, rows_of
 

@@ -5,7 +5,7 @@ import math
 import pytest
 
 import model
-from conftest import data_dir
+from tables import data_dir
 from snapfold.plans import product_history, star_tables
 
 ROOTS = ["sf0.001", "odd"]

@@ -6,7 +6,8 @@ from collections import defaultdict
 import pyarrow.parquet as pq
 
 import model
-from conftest import data_dir
+from tables import data_dir
+from snapfold.operators.components import connected_components
 from snapfold.plans import accounts, sketches
 
 
@@ -71,3 +72,9 @@ def test_hot_products_are_the_exact_heavy_hitters(spark):
     got = {r["product_id"]: r["share"] for r in sketches.approx_hot_products(spark, root).collect()}
     assert set(got) == expected
     assert all(math.isclose(got[k], counts[k] / total, abs_tol=1e-3) for k in got)
+
+
+def test_a_long_chain_is_one_component(spark):
+    chain = [(i, i + 1) for i in range(300)] + [(1000, 1000), (None, 5), (2001, 2000)]
+    labels = dict(connected_components(spark.createDataFrame(chain, "a long, b long")).collect())
+    assert labels == {**{i: 0 for i in range(301)}, 1000: 1000, 2000: 2000, 2001: 2000}

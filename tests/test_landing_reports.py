@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from tables import data_dir
 from oracle import duckdb_rows, spark_rows
 from snapfold.plans import landing_reports
 

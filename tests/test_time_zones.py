@@ -1,6 +1,6 @@
 """Reports on landing times do not depend on the session time zone."""
 
-from conftest import data_dir
+from tables import data_dir
 from snapfold.plans import landing_reports
 
 
