@@ -10,8 +10,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from snapfold.llm import bpe
+from snapfold.llm import bpe, language_id
 from snapfold.llm.decontamination import find_passages
+from snapfold.llm.sharding import shard
+from snapfold.llm.simhash import near_duplicates
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
@@ -48,3 +50,41 @@ def token_round_trip(spark: SparkSession, folder: str, tokenizers: str | None =
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col(text)["bytes"], 256).alias("decoded_sha256"),
     )
+
+
+def shuffled_shards(spark: SparkSession, folder: str, shards: int = 16) -> DataFrame:
+    """Per document: the shard and slot it is dealt to, with its size and checksum."""
+    docs = table(spark, folder, "documents").select(F.col("doc_id").cast("long"), "text")
+    text = F.coalesce(F.col("record.text"), F.lit(""))
+    return shard(docs, shards).select(
+        "record.doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def held_out(ids: str, parts: int, part: int):
+    """Whether a document is in the part kept for testing: by the checksum of its id as text."""
+    return F.coalesce(F.crc32(F.col(ids).cast("string")) % parts == part, F.lit(False))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its language as told by models of the labelled documents outside the test part."""
+    docs = table(spark, folder, "documents").select(F.col("doc_id").cast("long"), "text", "lang")
+    docs = docs.withColumn("held_out", held_out("doc_id", 3, 1))
+    models = language_id.learn(docs.filter("not held_out"))
+    told, found = language_id.identify(docs.select("doc_id", "held_out", "text"), models)
+    found = F.col(found)
+    return told.select(
+        "doc_id", "held_out", found["lang"].alias("lang_pred"), found["score"].alias("score"), found["rejected"].alias("rejected")
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its fingerprint and the smallest id in its group of near duplicates."""
+    found = near_duplicates(table(spark, folder, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
