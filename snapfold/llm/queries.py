@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from snapfold.llm import bpe, language_id
 from snapfold.llm.decontamination import find_passages
+from snapfold.llm.line_dedup import remove_repeated_lines
 from snapfold.llm.sharding import shard
 from snapfold.llm.simhash import near_duplicates
 
@@ -88,3 +89,14 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its fingerprint and the smallest id in its group of near duplicates."""
     found = near_duplicates(table(spark, folder, "documents"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the lines and bytes left once lines seen before are removed, and a hash of that text."""
+    docs = table(spark, folder, "documents").select(F.col("doc_id").cast("long"), "text")
+    return remove_repeated_lines(docs).select(
+        "doc_id",
+        F.size(F.split("text", "\n")).cast("long").alias("n_lines"),
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        F.sha2("text", 256).alias("text_sha256"),
+    )

@@ -13,11 +13,8 @@ fingerprints share the codewords of a pair of segments, of which one at most is
 not the nearest.  The numbers of such pairs of codewords are the keys under
 which fingerprints meet; every pair that meets is then compared.
 
-Equal fingerprints are one row from the start.  Where many fingerprints share
-a key, a task links them by widening circles: whatever is near an already
-reached fingerprint is taken out at once, so a crowd of near copies costs one
-link each.  More than ``MOST_TOGETHER`` under one key are compared in blocks, each
-pair of blocks a task of its own.
+Equal fingerprints are one row from the start, and a crowd of near copies costs
+one link each.
 
 Defined results: texts without words (NULL, empty) have fingerprint zero and are linked like any
 other; rows with a NULL id are left out; rows that share an id are one document.
@@ -25,7 +22,6 @@ other; rows with a NULL id are left out; rows that share an id are one document.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import combinations
 
@@ -35,6 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from snapfold.llm.batches import annotate, text_bytes
+from snapfold.llm.crowds import find_links
 from snapfold.operators.components import connected_components
 from snapfold.sources.spool import Spool
 
@@ -111,65 +108,6 @@ def keys(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found), np.concatenate(owners)
 
 
-def _links(prints: np.ndarray, most_bits: int) -> list[tuple[int, int]]:
-    """Positions of linked fingerprints: enough links to connect whatever is connected."""
-    left, out = np.arange(len(prints)), []
-    while len(left):
-        reached, left = [left[0]], left[1:]
-        while reached and len(left):
-            at = reached.pop()
-            near = np.bitwise_count(prints[left] ^ prints[at]) <= most_bits
-            if near.any():
-                out.extend((at, other) for other in left[near].tolist())
-                reached.extend(left[near].tolist())
-                left = left[~near]
-    return out
-
-
-def _link_groups(batches: Iterator[pa.RecordBatch], most_bits: int, most: int) -> Iterator[pa.RecordBatch]:
-    """Links among rows (key, print, doc) in order of their keys; groups beyond ``most`` rows come back as they are."""
-    held = np.zeros((3, 0), np.int64)
-    passing = None
-
-    def out(key, a, b, late):
-        arrays = [np.full(len(a), key) if np.isscalar(key) else key, a, b]
-        return pa.RecordBatch.from_arrays([*map(pa.array, arrays), pa.array(np.full(len(a), late))], ["key", "a", "b", "late"])
-
-    def link(rows):
-        keys, prints, docs = rows
-        start = np.flatnonzero(np.diff(keys, prepend=keys[0] - 1)) if len(keys) else np.zeros(0, int)
-        size = np.diff(start, append=len(keys))
-        unsigned, a, b = prints.view(np.uint64), [], []
-        two = start[size == 2]
-        two = two[np.bitwise_count(unsigned[two] ^ unsigned[two + 1]) <= most_bits]
-        for i, n in zip(start[size > 2].tolist(), size[size > 2].tolist()):
-            for x, y in _links(unsigned[i : i + n], most_bits):
-                a.append(i + x)
-                b.append(i + y)
-        a, b = np.append(two, a).astype(int), np.append(two + 1, b).astype(int)
-        return out(keys[a], docs[a], docs[b], False)
-
-    for batch in batches:
-        rows = np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
-        if passing is not None:
-            n = np.searchsorted(rows[0], passing, "right")
-            yield out(rows[0, :n], rows[1, :n], rows[2, :n], True)
-            rows = rows[:, n:]
-            if not rows.shape[1]:
-                continue
-            passing = None
-        held = np.concatenate([held, rows], 1)
-        whole = np.searchsorted(held[0], held[0, -1])
-        yield link(np.ascontiguousarray(held[:, :whole]))
-        held = held[:, whole:]
-        if held.shape[1] > most:
-            passing = held[0, 0]
-            yield out(held[0], held[1], held[2], True)
-            held = held[:, :0]
-    if held.shape[1]:
-        yield link(np.ascontiguousarray(held))
-
-
 def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", shingle: int = SHINGLE,
                     most_bits: int = MOST_BITS, most_together: int = MOST_TOGETHER) -> DataFrame:
     """``doc_id``, ``fingerprint`` (signed) and ``component_id``, the smallest id among the document's near duplicates."""
@@ -183,20 +121,10 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", sh
             prints, first = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
             for i in range(0, len(prints), 10_000):
                 found, at = keys(prints[i : i + 10_000])
-                yield pa.RecordBatch.from_arrays([*map(pa.array, (found, prints[i + at], first[i + at]))], ["key", "print", "doc"])
-
-    rows, links = distinct.mapInArrow(spread, "key long, print long, doc long"), []
-    while True:
-        met = rows.repartition("key").sortWithinPartitions("key")
-        found = spool.write(met.mapInArrow(lambda b: _link_groups(b, most_bits, most_together), "key long, a long, b long, late boolean"))
-        links.append(found.filter("not late").select("a", "b"))
-        late = found.filter("late")
-        if late.isEmpty():
-            break
-        rows = _blocks(late, most_together)
-    edges = links[0]
-    for more in links[1:]:
-        edges = edges.unionByName(more)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, (found, first[i + at], prints[i + at]))], ["key", "node", "value"])
+
+    met = distinct.mapInArrow(spread, "key long, node long, value long")
+    edges = find_links(met, lambda a, b: np.bitwise_count((a ^ b).view(np.uint64)) <= most_bits, most_together, spool)
     same_id = own.select(F.col("doc_id").alias("b"), "fingerprint").join(distinct, "fingerprint")
     repeated = own.groupBy("doc_id").agg(F.min("fingerprint").alias("x"), F.max("fingerprint").alias("y")).filter("x != y")
     edges = edges.unionByName(same_id.join(repeated.select(F.col("doc_id").alias("b")), "b", "left_semi").select(F.col("first").alias("a"), "b"))
@@ -206,16 +134,6 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", sh
     return own.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
-def _blocks(late: DataFrame, most: int) -> DataFrame:
-    """Rows of crowded keys dealt into blocks, each row once for every pair of blocks that its own is in."""
-    rows = late.select("key", F.col("a").alias("print"), F.col("b").alias("doc"))
-    crowd = rows.groupBy("key").agg(F.ceil(F.count("*") * 4 / most).alias("blocks"))
-    own = F.pmod(F.xxhash64("print"), F.col("blocks"))
-    rows = rows.join(crowd, "key").withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    pair = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other"))
-    return rows.select(pair.alias("key"), "print", "doc")
-
-
 def keep_one(docs: DataFrame, doc: str = "doc_id", **options) -> DataFrame:
     """The documents without those that have a near duplicate of smaller id; their columns as they were."""
     found = near_duplicates(docs, doc, **options)
