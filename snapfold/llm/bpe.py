@@ -300,6 +300,17 @@ def encode(docs: DataFrame, vocabulary: str, text: str = "text") -> tuple[DataFr
     return annotate(docs, text, name, ENCODED, run), name
 
 
+def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text") -> tuple[DataFrame, str]:
+    """``docs`` with a struct column holding only ``n_tokens``, and that column's name."""
+    sent = docs.sparkSession.sparkContext.broadcast(Vocabulary.read(vocabulary))
+
+    def run(texts: pa.Array) -> list[pa.Array]:
+        return [pa.array([len(ids) // 4 for ids, _ in sent.value.encode([t or "" for t in texts.to_pylist()])], pa.int64())]
+
+    name = free_name(docs, "counted")
+    return annotate(docs, text, name, T.StructType(ENCODED.fields[:1]), run), name
+
+
 def decode(docs: DataFrame, vocabulary: str, ids: str = "ids") -> tuple[DataFrame, str]:
     """``docs`` with a struct column holding ``bytes``, the text that column ``ids`` encodes, and that column's name."""
     sent = docs.sparkSession.sparkContext.broadcast(Vocabulary.read(vocabulary))

@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from snapfold.llm import bpe, language_id
+from snapfold.llm.cover_tree import top_k
 from snapfold.llm.decontamination import find_passages
 from snapfold.llm.line_dedup import remove_repeated_lines
 from snapfold.llm.sharding import shard
@@ -100,3 +101,8 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
         F.octet_length("text").cast("long").alias("n_bytes"),
         F.sha2("text", 256).alias("text_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five highest scores of every fiftieth vector against all others."""
+    return top_k(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
