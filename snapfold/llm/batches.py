@@ -30,11 +30,11 @@ def text_bytes(column: pa.Array) -> list[bytes]:
     return [b or b"" for b in column.cast(pa.binary() if pa.types.is_string(column.type) else column.type).to_pylist()]
 
 
-def slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows that hold about SLICE_BYTES in column ``text``."""
+def slices(batch: pa.RecordBatch, text: int, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows that hold about ``most`` bytes in column ``text``."""
     start = held = 0
     for i, n in enumerate(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_pylist()):
-        if held and held + n > SLICE_BYTES:
+        if held and held + n > most:
             yield batch.slice(start, i - start)
             start, held = i, 0
         held += n
@@ -43,7 +43,12 @@ def slices(batch: pa.RecordBatch, text: int) -> Iterator[pa.RecordBatch]:
 
 
 def annotate(
-    df: DataFrame, text: str, name: str, fields: T.StructType, compute: Callable[[pa.Array], list[pa.Array]]
+    df: DataFrame,
+    text: str,
+    name: str,
+    fields: T.StructType,
+    compute: Callable[[pa.Array], list[pa.Array]],
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """``df`` with one more column ``name``: a struct of ``fields``, computed from column ``text``.
 
@@ -54,7 +59,7 @@ def annotate(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, at):
+            for part in slices(batch, at, slice_bytes):
                 found = pa.StructArray.from_arrays(compute(part.column(at)), names)
                 yield pa.RecordBatch.from_arrays([*part.columns, found], [*part.schema.names, name])
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from snapfold.llm import bpe, language_id
 from snapfold.llm.cover_tree import top_k
 from snapfold.llm.decontamination import find_passages
+from snapfold.llm.language_model import score_texts
 from snapfold.llm.line_dedup import remove_repeated_lines
 from snapfold.llm.sharding import shard
 from snapfold.llm.simhash import near_duplicates
@@ -106,3 +107,10 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five highest scores of every fiftieth vector against all others."""
     return top_k(table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its probability by a model of the documents outside the test part, beside that by word counts."""
+    docs = table(spark, folder, "documents").select(F.col("doc_id").cast("long"), "text")
+    scores = score_texts(docs, ~held_out("doc_id", 7, 2))
+    return scores.select("doc_id", held_out("doc_id", 7, 2).alias("held_out"), *scores.columns[1:])
