@@ -119,7 +119,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, key: str = "vec_id",
     blocks, groups = -(-n["all"] // candidate_block) or 1, -(-n["asking"] // query_block) or 1
 
     def deal(rows: DataFrame, parts: int, name: str, others: int, other: str) -> DataFrame:
-        rows = rows.withColumn(name, F.pmod(F.xxhash64("id", "numbers"), F.lit(parts)))
+        # Both sides need keys of one type: whole numbers of other widths go to other partitions.
+        rows = rows.withColumn(name, F.pmod(F.xxhash64("id", "numbers"), F.lit(parts)).cast("int"))
         return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(others - 1))))
 
     asking = deal(own.filter("asks"), groups, "group", blocks, "block").groupBy("length", "group", "block")
