@@ -13,7 +13,7 @@ import numpy as np
 
 HIDDEN = 24
 CLASS_SIZE = 32
-WINDOW = 20
+WINDOW = 32
 LANES = 512
 RATE = 0.08
 
