@@ -255,6 +255,8 @@ class Vocabulary:
         return [(ids, starts.astype("<u4").tobytes()) for ids, starts in out]
 
     def _encode(self, texts: list[str]) -> list[tuple[bytes, np.ndarray]]:
+        if not texts:
+            return []
         joined = "\n".join([*texts, ""])
         ends = np.cumsum([len(t) + 1 for t in texts]) - 1
         starts = piece_starts(joined, ends)

@@ -27,6 +27,7 @@ SCALE = 256
 QUERY_BLOCK = 4_000
 CANDIDATE_BLOCK = 16_000
 LEAF = 256
+QUERY_LEAF = 8  # a group of queries should lie close together, as its worst score decides for all
 
 
 @dataclass
@@ -40,23 +41,23 @@ class Node:
         self.length = float(np.linalg.norm(self.centre))
 
 
-def cover_tree(vectors: np.ndarray, rows: np.ndarray | None = None) -> Node:
+def cover_tree(vectors: np.ndarray, leaf: int = LEAF, rows: np.ndarray | None = None) -> Node:
     """A tree over the given rows of ``vectors``; nodes that do not fall apart into few parts stay leaves."""
     rows = np.arange(len(vectors)) if rows is None else rows
     own = vectors[rows]
     centre = own[np.argmin(((own - own.mean(0)) ** 2).sum(1))]
     away = np.sqrt(((own - centre) ** 2).sum(1))
     node = Node(rows, centre, float(away.max()))
-    if len(rows) <= LEAF or node.radius == 0:
+    if len(rows) <= leaf or node.radius == 0:
         return node
     part, nearest, k = np.zeros(len(rows), int), away, 0
     while nearest.max() > node.radius / 2:
-        if (k := k + 1) > len(rows) // LEAF + 8:
+        if (k := k + 1) > len(rows) // leaf + 8:
             return node
         distance = np.sqrt(((own - own[nearest.argmax()]) ** 2).sum(1))
         part = np.where(distance < nearest, k, part)
         nearest = np.minimum(nearest, distance)
-    node.children = [cover_tree(vectors, rows[part == i]) for i in np.unique(part)]
+    node.children = [cover_tree(vectors, leaf, rows[part == i]) for i in np.unique(part)]
     return node
 
 
@@ -70,7 +71,7 @@ class Search:
         self.compared = 0
 
     def run(self) -> Search:
-        waiting = [(cover_tree(self.queries), cover_tree(self.vectors))]
+        waiting = [(cover_tree(self.queries, QUERY_LEAF), cover_tree(self.vectors))]
         while waiting:
             q, c = waiting.pop()
             most = float(q.centre @ c.centre) + q.radius * c.length + c.radius * q.length + q.radius * c.radius

@@ -31,6 +31,7 @@ from snapfold.llm.batches import annotate, free_name, slices
 MOST_GRAMS = 1_000_000
 CALIBRATION_TEXTS = 2_000
 DISCOUNT = 0.75
+SPARE_BITS = 20.0  # a short text may well be one rare word
 UNKNOWN = "und"
 
 FOUND = T.StructType([
@@ -107,7 +108,7 @@ class LanguageModels:
     def bits(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Bits of each text (rows) in each language, and its number of characters."""
         grams, first = trigrams(texts)
-        begin, end = first[:-1], first[1:] - 1  # the last two characters of a text begin no trigram of its own
+        begin, end = first[:-1], first[1:] - 2  # the last two characters before the next text begin no trigram
         at = np.searchsorted(self.known, grams)
         at[self.known[np.minimum(at, len(self.known) - 1)] != grams] = len(self.known)
         new = np.flatnonzero(at == len(self.known))
@@ -127,7 +128,8 @@ class LanguageModels:
         least = each[np.arange(len(n)), best]
         score = np.where(n > 0, 1 / np.exp2(np.maximum(bits.min(1)[:, None] - bits, -1000)).sum(1), 0.0)
         langs = [self.langs[b] if k else UNKNOWN for b, k in zip(best.tolist(), n.tolist())]
-        rejected = (n == 0) | (least > (self.most_bits[best] if self.langs else 0))
+        allowed = (self.most_bits[best] if self.langs else 0) + SPARE_BITS / np.maximum(n, 1)
+        rejected = (n == 0) | (not self.langs) | (least > allowed)
         return [pa.array(langs, pa.string()), pa.array(score), pa.array(least), pa.array(rejected)]
 
 
@@ -139,7 +141,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for lang in set(langs.tolist()):
                 grams, first = trigrams(texts[langs == lang].tolist())
                 own = np.ones(len(grams) + 2, bool)
-                own[first] = own[first - 1] = False
+                own[first[1:] - 1] = own[first[1:] - 2] = False  # these reach into the next text
                 found, n = np.unique(grams[own[: len(grams)]], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found), pa.array(n)], ["lang", "gram", "n"])
 
@@ -155,8 +157,7 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageMo
     if models.langs and usual:
         bits, n = models.bits(usual)
         least = bits.min(1)[n > 0] / n[n > 0]
-        # Short clean texts vary much more than any text does from one language to another.
-        models.most_bits[:] = 1.25 * least.max(initial=0.0) + 0.5
+        models.most_bits[:] = 1.5 * np.quantile(least, 0.99) + 1 if len(least) else np.inf
     return models
 
 

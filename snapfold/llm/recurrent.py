@@ -16,6 +16,7 @@ CLASS_SIZE = 32
 WINDOW = 32
 LANES = 512
 RATE = 0.08
+PIECE = 1_000  # in training, a longer text goes on in another lane, with an empty state
 
 
 def pack(lengths: np.ndarray, lanes: int = LANES) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +139,8 @@ class Recurrent:
 
     def train(self, texts: list[np.ndarray], end: int, seen: dict[str, np.ndarray]) -> None:
         """One pass over the texts by back-propagation cut off at each window; ``seen`` holds the squared slopes so far."""
-        inputs, targets, owner, starts = self._lay_out(texts, end)
+        pieces = [text[i : i + PIECE] for text in texts for i in range(0, len(text), PIECE)]
+        inputs, targets, owner, starts = self._lay_out(pieces, end)
         state = np.zeros((inputs.shape[1], HIDDEN), np.float32)
         for t in range(0, len(inputs), WINDOW):
             part, kept, grads = slice(t, t + WINDOW), [], {}
