@@ -12,7 +12,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, functions as F
 
-from snapfold.functions.keys import is_key_text, read_key
+from snapfold.functions.keys import read_key
 from snapfold.functions.props import has_property, property_value
 from snapfold.functions.rules import violates
 from snapfold.operators.flatten import raw_text
@@ -48,11 +48,10 @@ def missing_path_flag(entity: Entity):
 
 
 def type_violation_flag(entity: Entity):
-    """Per line: true when some value cannot be stored in its column type."""
-    flag = None
+    """Per line: true when it has no id or some value cannot be stored in its column type."""
+    flag = F.col("id").isNull()
     for spec in entity.columns:
-        term = violates(spec.kind, raw_text(spec))
-        flag = term if flag is None else (flag | term)
+        flag = flag | violates(spec.kind, raw_text(spec))
     return flag
 
 
@@ -183,7 +182,3 @@ def repeated_keys(lines: DataFrame, entity: Entity, values: tuple[str, ...]) ->
 def key_violations(df: DataFrame, key: str) -> DataFrame:
     """Primary-key check: NULL keys and keys on more than one row."""
     return df.groupBy(key).count().filter(F.col(key).isNull() | (F.col("count") > 1))
-
-
-def well_formed_keys(lines: DataFrame, key: str = "id") -> DataFrame:
-    return lines.filter(is_key_text(F.col(key)))

@@ -77,8 +77,8 @@ def scd2_contact_history(spark: SparkSession, root: str) -> DataFrame:
     opened = per_load.withColumn(
         "_open", first_seen | differs_null_safe(lambda c: F.col(c), lambda c: prev[c], tracked)
     ).filter("_open")
-    start_of = F.create_map(*[x for n in loads for x in (F.lit(n), ntz(snapshot_time(n)))])
-    versions = opened.withColumn("start_date", start_of[F.col("load_no")])
+    start = ntz(snapshot_time(1)) + F.make_dt_interval(F.col("load_no") - 1)
+    versions = opened.withColumn("start_date", start)
     return versions.select(
         "contact_id", *tracked, "start_date", F.lead("start_date").over(Window.partitionBy("contact_id").orderBy("load_no")).alias("end_date")
     )

@@ -110,7 +110,11 @@ def scd2_missed_changes(spark: SparkSession, landing_root: str) -> DataFrame:
 
 def scd2_integrity_check(spark: SparkSession, landing_root: str) -> DataFrame:
     """Violations of the history's invariants; a correct history gives none."""
-    h = history(scd2_run(spark, landing_root))
+    return history_violations(history(scd2_run(spark, landing_root)))
+
+
+def history_violations(h: DataFrame) -> DataFrame:
+    """Keys with two open versions, empty or overlapping intervals, and missing surrogate keys."""
     key_t = T.DecimalType(38, 0)
     two_open = (
         h.filter(F.col("end_date").isNull())
@@ -134,8 +138,8 @@ def scd2_integrity_check(spark: SparkSession, landing_root: str) -> DataFrame:
         .filter(F.col("_prev_end").isNotNull() & (F.col("_prev_end") > F.col("start_date")))
         .select(F.lit("overlap").alias("check_name"), "product_id", "surrogate_key")
     )
-    n = h.agg(F.count("*").alias("n"), F.max("surrogate_key").alias("m"))
-    expected = n.select(F.explode(F.sequence(F.lit(1).cast("bigint"), F.greatest(F.col("m"), F.col("n")).cast("bigint"))).alias("surrogate_key"))
+    last = h.agg(F.greatest(F.count("*"), F.coalesce(F.max("surrogate_key"), F.lit(0)))).first()[0]
+    expected = h.sparkSession.range(1, int(last) + 1).withColumnRenamed("id", "surrogate_key")
     gaps = expected.join(h.select("surrogate_key"), "surrogate_key", "left_anti").select(
         F.lit("surrogate_gap").alias("check_name"), F.lit(None).cast(key_t).alias("product_id"), "surrogate_key"
     )

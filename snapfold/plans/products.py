@@ -118,6 +118,7 @@ def apply_scd2_load(
     wh.create_tables({HISTORY: DIM2_PRODUCTS_SCHEMA})
     if load_no in wh.records():
         return wh.outcomes([load_no])[0]
+    wh.refuse_late(load_no)
     history_before = wh.read(HISTORY, DIM2_PRODUCTS_SCHEMA)
     # Surrogate keys run 1..N without gaps, so the next one follows the row count,
     # which the last committed load recorded.
@@ -151,6 +152,7 @@ def apply_scd3_load(
     wh.create_tables({PREVIOUS: DIM3_PRODUCTS_SCHEMA})
     if load_no in wh.records():
         return wh.outcomes([load_no])[0]
+    wh.refuse_late(load_no)
     current = wh.read(PREVIOUS, DIM3_PRODUCTS_SCHEMA)
     staging = stage_products(spark, landing_root, wh, load_no)
     if staging is None:

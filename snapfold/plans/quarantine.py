@@ -51,9 +51,10 @@ def apply_quarantine_load(spark: SparkSession, landing_root: str, warehouse_root
     wh.create_tables({e.dimension: e.table_schema() for e in STAR_ENTITIES})
     if load_no in wh.records():
         return
+    wh.refuse_late(load_no)
     only = load_is(load_no)
     pages = read_pages(spark, landing_root, only)
-    merged, quarantined = {}, []
+    merged, quarantined, kept = {}, [], []
     for e in STAR_ENTITIES:
         current = wh.read(e.dimension, e.table_schema())
         rows = _reasoned(distinct_lines(read_objects(spark, landing_root, e, only)), pages, e)
@@ -67,6 +68,7 @@ def apply_quarantine_load(spark: SparkSession, landing_root: str, warehouse_root
         rows = rows.persist()
         remaining = rows.filter(F.col("_reason").isNull()).drop("_reason", "record_id", "load_no")
         merged[e.name] = scd1_merge(current, remaining, e.key, ARRIVAL).persist()
+        kept += [rows, merged[e.name]]
         quarantined.append(
             rows.filter(F.col("_reason").isNotNull()).select(
                 F.lit(e.name).alias("entity"), "load_no", "record_id", F.col("_reason").alias("reason")
@@ -78,6 +80,8 @@ def apply_quarantine_load(spark: SparkSession, landing_root: str, warehouse_root
     frames = {e.dimension: merged[e.name] for e in STAR_ENTITIES}
     frames[QUARANTINE] = bad
     wh.commit(load_no, [], wh.write_all(frames, load_no))
+    for df in kept:
+        df.unpersist()
 
 
 def quarantined_lines(wh: Warehouse) -> DataFrame:
@@ -90,8 +94,6 @@ def quarantined_lines(wh: Warehouse) -> DataFrame:
 
 def star_load_quarantine(spark: SparkSession, landing_root: str) -> DataFrame:
     root = warehouse_root(spark, landing_root, JOB)
-    done = set(Warehouse(spark, root, JOB).processed_loads())
-    for n in landed_loads(spark, landing_root):
-        if n not in done:
-            apply_quarantine_load(spark, landing_root, root, n)
+    for n in Warehouse(spark, root, JOB).pending(landed_loads(spark, landing_root)):
+        apply_quarantine_load(spark, landing_root, root, n)
     return quarantined_lines(Warehouse(spark, root, JOB))

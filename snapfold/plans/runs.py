@@ -24,17 +24,13 @@ def star_run(spark: SparkSession, landing_root: str, job: str = "star") -> Wareh
 
 def scd2_run(spark: SparkSession, landing_root: str, mode: str = REFERENCE) -> Warehouse:
     root = warehouse_root(spark, landing_root, f"scd2_{mode}")
-    done = set(Warehouse(spark, root, SCD2_JOB).processed_loads())
-    for n in landed_loads(spark, landing_root):
-        if n not in done:
-            apply_scd2_load(spark, landing_root, root, n, snapshot_time(n), mode)
+    for n in Warehouse(spark, root, SCD2_JOB).pending(landed_loads(spark, landing_root)):
+        apply_scd2_load(spark, landing_root, root, n, snapshot_time(n), mode)
     return Warehouse(spark, root, SCD2_JOB)
 
 
 def scd3_run(spark: SparkSession, landing_root: str, mode: str = REFERENCE) -> Warehouse:
     root = warehouse_root(spark, landing_root, f"scd3_{mode}")
-    done = set(Warehouse(spark, root, SCD3_JOB).processed_loads())
-    for n in landed_loads(spark, landing_root):
-        if n not in done:
-            apply_scd3_load(spark, landing_root, root, n, mode)
+    for n in Warehouse(spark, root, SCD3_JOB).pending(landed_loads(spark, landing_root)):
+        apply_scd3_load(spark, landing_root, root, n, mode)
     return Warehouse(spark, root, SCD3_JOB)

@@ -80,6 +80,7 @@ def apply_star_load(spark: SparkSession, landing_root: str, warehouse_root: str,
     create_tables(wh)
     if load_no in wh.records():
         return wh.outcomes([load_no])
+    wh.refuse_late(load_no)
 
     only = load_is(load_no)
     pages = read_pages(spark, landing_root, only)
@@ -154,8 +155,7 @@ def apply_pending(spark: SparkSession, landing_root: str, warehouse_root: str, l
     without catch-up); the loads in between are never applied.
     """
     wh = Warehouse(spark, warehouse_root, JOB)
-    last = wh.last_processed() or 0
-    pending = [n for n in landed_loads(spark, landing_root) if n > last]
+    pending = wh.pending(landed_loads(spark, landing_root))
     if latest_only:
         pending = pending[-1:]
     out = []

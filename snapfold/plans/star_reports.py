@@ -122,13 +122,13 @@ def deals_per_contact(spark: SparkSession, root: str) -> DataFrame:
 
 def deals_without_line_items(spark: SparkSession, root: str) -> DataFrame:
     t = _star(spark, root)
-    used = t["fact_line_items"].select("deal_id").filter(F.col("deal_id").isNotNull())
+    used = t["fact_line_items"].select("deal_id").filter(F.col("deal_id").isNotNull()).distinct()
     return t["dim_deals"].join(used, "deal_id", "left_anti").select("deal_id", "contact_id", "company_id")
 
 
 def products_never_sold(spark: SparkSession, root: str) -> DataFrame:
     t = _star(spark, root)
-    used = t["fact_line_items"].select("product_id").filter(F.col("product_id").isNotNull())
+    used = t["fact_line_items"].select("product_id").filter(F.col("product_id").isNotNull()).distinct()
     return t["dim_products"].join(used, "product_id", "left_anti").select("product_id", "name", "price")
 
 

@@ -40,9 +40,9 @@ def stream_line_items_upsert(spark: SparkSession, landing_root: str) -> DataFram
 
 def stream_scd2_products(spark: SparkSession, landing_root: str) -> DataFrame:
     state = warehouse_root(spark, landing_root, "stream_scd2_products")
-    return history(jobs.run_stream_scd2(spark, landing_root, state))
+    return history(jobs.run_stream_scd2(spark, landing_root, state, streams_ended=True))
 
 
 def stream_star_load(spark: SparkSession, landing_root: str) -> DataFrame:
     state = warehouse_root(spark, landing_root, "stream_star_load")
-    return outcomes(jobs.run_stream_star(spark, landing_root, state)).orderBy("load_no")
+    return outcomes(jobs.run_stream_star(spark, landing_root, state, streams_ended=True)).orderBy("load_no")

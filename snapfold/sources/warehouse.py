@@ -72,6 +72,19 @@ class Warehouse:
         done = self.processed_loads()
         return done[-1] if done else None
 
+    def pending(self, landed: list[int]) -> list[int]:
+        """The landed loads still to apply: those above the last one processed, in order."""
+        return sorted(n for n in landed if n > (self.last_processed() or 0))
+
+    def passed_over(self, landed: list[int]) -> list[int]:
+        """Landed loads that can no longer be applied, as a later one was processed before they came."""
+        return sorted(n for n in landed if n < (self.last_processed() or 0) and n not in self.records())
+
+    def refuse_late(self, load_no: int) -> None:
+        """Raise if a later load is in the tables: readers take the newest version, so this one would be lost."""
+        if load_no < (self.last_processed() or 0):
+            raise ValueError(f"load {load_no} of {self.job} comes after load {self.last_processed()} was processed")
+
     def outcomes(self, loads: list[int] | None = None) -> list[dict]:
         """Outcome rows of committed loads (all of them by default), in load order."""
         rows = []

@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from snapfold.functions.keys import is_key_text, read_key
+from snapfold.functions.keys import first_element, is_key_text, read_key
 from snapfold.functions.rules import is_valid_int, stored_int
 from snapfold.operators.checks import OK_STATUS, type_violation_flag
 from snapfold.operators.flatten import raw_text, typed
@@ -140,6 +140,7 @@ def run_line_items_upsert(spark: SparkSession, landing_root: str, state_root: st
     wh = Warehouse(spark, f"{state_root}/tables", "line_items_upsert")
     lines = read_stream(spark, landing_root, LINE_ITEMS.objects_table, object_schema(LINE_ITEMS), files_per_batch)
     bad = F.coalesce(type_violation_flag(LINE_ITEMS), F.lit(False)) | ~is_key_text(F.col("id"))
+    bad |= ~F.coalesce(is_key_text(first_element(F.col("deal_ids"))), F.lit(False))  # only the product may be missing
     flagged = lines.withColumn("_bad", bad)
     schema = upsert_schema(LINE_ITEMS)
     merge = _upsert_latest("line_item_id", LINE_ITEMS.attributes)
@@ -190,23 +191,19 @@ def complete_loads(spark: SparkSession, landed_root: str, streams_ended: bool) -
     return loads if streams_ended else loads[:-1]
 
 
-def run_stream_scd2(spark: SparkSession, landing_root: str, state_root: str, streams_ended: bool = True) -> Warehouse:
+def run_stream_scd2(spark: SparkSession, landing_root: str, state_root: str, streams_ended: bool = False) -> Warehouse:
     """Type-2 product history fed by streamed landings, each load applied once in order."""
     landed = land_streams(spark, landing_root, state_root, [PRODUCTS])
     root = f"{state_root}/warehouse"
-    done = set(Warehouse(spark, root, SCD2_JOB).processed_loads())
-    for n in complete_loads(spark, landed, streams_ended):
-        if n not in done:
-            apply_scd2_load(spark, landed, root, n, snapshot_time(n))
+    for n in Warehouse(spark, root, SCD2_JOB).pending(complete_loads(spark, landed, streams_ended)):
+        apply_scd2_load(spark, landed, root, n, snapshot_time(n))
     return Warehouse(spark, root, SCD2_JOB)
 
 
-def run_stream_star(spark: SparkSession, landing_root: str, state_root: str, streams_ended: bool = True) -> Warehouse:
+def run_stream_star(spark: SparkSession, landing_root: str, state_root: str, streams_ended: bool = False) -> Warehouse:
     """The star load driven by streamed landings, each completed load processed once in order."""
     landed = land_streams(spark, landing_root, state_root, list(STAR_ENTITIES))
     root = f"{state_root}/warehouse"
-    done = set(Warehouse(spark, root, STAR_JOB).processed_loads())
-    for n in complete_loads(spark, landed, streams_ended):
-        if n not in done:
-            apply_star_load(spark, landed, root, n)
+    for n in Warehouse(spark, root, STAR_JOB).pending(complete_loads(spark, landed, streams_ended)):
+        apply_star_load(spark, landed, root, n)
     return Warehouse(spark, root, STAR_JOB)
