@@ -135,7 +135,7 @@ def _emit_keys(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.Rec
 
 
 def _emit_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for batch in batches for part in slices(batch, 1)):
         docs, places, nodes = [], [], []
         for doc, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
             for place, _, h in _lines(text):
@@ -160,7 +160,7 @@ def _texts_of(lines: DataFrame, nodes: DataFrame) -> DataFrame:
 
     def run(batches):
         wanted = sent.value
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch, 1)):
             found = {h: line for text in text_bytes(batch.column(1)) for _, line, h in _lines(text)}
             at = np.array(list(found), np.uint64)
             own = wanted[(at & np.uint64((1 << SIFT_BITS) - 1)) >> np.uint64(6)] >> (at & np.uint64(63)).astype(np.int64) & 1 == 1
@@ -197,7 +197,7 @@ def remove_repeated_lines(docs: DataFrame, doc: str = "doc_id", text: str = "tex
     joined = own.join(gone, "doc", "left").select("row.*", "gone")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for batch in batches for part in slices(batch, at)):
             texts = batch.column(at).to_pylist()
             for i, places in enumerate(batch.column(len(columns)).to_pylist()):
                 if places and texts[i] is not None:
