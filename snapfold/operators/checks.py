@@ -16,7 +16,7 @@ from snapfold.functions.keys import read_key
 from snapfold.functions.props import has_property, property_value
 from snapfold.functions.rules import violates
 from snapfold.operators.flatten import raw_text
-from snapfold.specs import ENTITIES, KEY, Entity
+from snapfold.specs import ENTITIES, Column, Entity
 
 OK_STATUS = 200
 
@@ -47,11 +47,17 @@ def missing_path_flag(entity: Entity):
     return flag
 
 
+def _unstorable(spec: Column):
+    """Per line: true when a stored column cannot hold its value; an object's own id must not be NULL either."""
+    wrong = violates(spec.kind, raw_text(spec))
+    return raw_text(spec).isNull() | wrong if spec.source == ("id",) else wrong
+
+
 def type_violation_flag(entity: Entity):
     """Per line: true when it has no id or some value cannot be stored in its column type."""
-    flag = F.col("id").isNull()
+    flag = F.lit(False)
     for spec in entity.columns:
-        flag = flag | violates(spec.kind, raw_text(spec))
+        flag = flag | _unstorable(spec)
     return flag
 
 
@@ -84,7 +90,7 @@ def type_violations_of(lines: DataFrame, entity: Entity) -> DataFrame:
     """Values of one entity's lines that its warehouse columns cannot hold."""
     found = F.array(
         *[
-            F.when(violates(spec.kind, raw_text(spec)), F.struct(F.lit(spec.name).alias("column_name"), raw_text(spec).alias("raw_value")))
+            F.when(_unstorable(spec), F.struct(F.lit(spec.name).alias("column_name"), raw_text(spec).alias("raw_value")))
             for spec in entity.columns
         ]
     )

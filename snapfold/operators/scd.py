@@ -58,7 +58,7 @@ def scd2_merge(
     key: str,
     tracked: Sequence[str],
     load_ts: Column,
-    next_surrogate: int,
+    next_surrogate: int | None,
     mode: str = REFERENCE,
 ) -> tuple[DataFrame, DataFrame]:
     """Type 2: close changed open versions and append new versions.
@@ -69,7 +69,8 @@ def scd2_merge(
     ``differs`` from every earlier version of its key, closed ones included (a
     keyed anti join whose residual is the negated comparison: the exact
     meaning of the original row-wise NOT IN).  In ``standard`` mode the open
-    version is compared null-safely and replaced whenever it differs.
+    version is compared null-safely and replaced whenever it differs.  With
+    ``next_surrogate`` None the history has no surrogate keys.
     """
     hcols = history.columns
     scols = [key, *tracked]
@@ -102,10 +103,9 @@ def scd2_merge(
         opened = s.join(open_h, alike, "left_anti")
 
     opened = opened.select(*[s_col(c).alias(c) for c in scols])
-    numbered = number_rows(opened, [key], next_surrogate, "surrogate_key")
+    numbered = opened if next_surrogate is None else number_rows(opened, [key], next_surrogate, "surrogate_key")
     appended = numbered.select(
-        "surrogate_key",
-        *[F.col(c) for c in scols],
+        "*",
         load_ts.cast(T.TimestampNTZType()).alias("start_date"),
         F.lit(None).cast(T.TimestampNTZType()).alias("end_date"),
     ).select(*hcols)

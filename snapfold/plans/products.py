@@ -10,6 +10,7 @@ A rejected load writes nothing.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -72,18 +73,24 @@ def staged_rows(lines: DataFrame) -> DataFrame:
     return latest_per_key(typed(lines, PRODUCTS), [PRODUCTS.key], ["page_no", "pos"], list(PRODUCT_TRACKED))
 
 
-def stage_products(spark: SparkSession, landing_root: str, wh: Warehouse, load_no: int) -> str | None:
+def stage_products(
+    spark: SparkSession, landing_root: str, wh: Warehouse, load_no: int, broken: Collection[str] = ()
+) -> tuple[str | None, str]:
     """Write load ``load_no``'s products as the new staging table, if the load is clean.
 
-    Returns the written directory, or None when the load is rejected (nothing
-    is written then).  The staging version becomes visible when the load commits.
+    Returns the written directory, or None and the reasons when the load is rejected
+    (nothing is written then).  The staging version becomes visible when the load
+    commits.  ``broken`` names entities already known to lack a required path.
     """
     only = load_is(load_no)
     pages = read_pages(spark, landing_root, only)
     lines = read_objects(spark, landing_root, PRODUCTS, only)
-    if _found(product_load_problems(pages, lines)):
-        return None
-    return wh.write(staged_rows(lines), STAGING, load_no)
+    problems = {name.split(":")[0] for name in _found(product_load_problems(pages, lines))}
+    if PRODUCTS.name in broken:
+        problems.add("path")
+    if problems:
+        return None, ", ".join(sorted(problems))
+    return wh.write(staged_rows(lines), STAGING, load_no), ""
 
 
 def _rows_after(wh: Warehouse) -> int:
@@ -92,12 +99,13 @@ def _rows_after(wh: Warehouse) -> int:
     return rows[0]["rows_after"] if rows else 0
 
 
-def _outcome(load_no: int, load_ts, outcome: str, rows_after: int) -> dict:
+def _outcome(load_no: int, load_ts, outcome: str, rows_after: int, reason: str = "") -> dict:
     return {
         "load_no": load_no,
         "load_ts": None if load_ts is None else load_ts.isoformat(sep=" "),
         "outcome": outcome,
         "rows_after": rows_after,
+        "reason": reason,
     }
 
 
@@ -108,6 +116,7 @@ def apply_scd2_load(
     load_no: int,
     load_ts: dt.datetime,
     mode: str = REFERENCE,
+    broken: Collection[str] = (),
 ) -> dict:
     """Apply one product load to the version history, stamped ``load_ts``.
 
@@ -123,9 +132,9 @@ def apply_scd2_load(
     # Surrogate keys run 1..N without gaps, so the next one follows the row count,
     # which the last committed load recorded.
     rows_before = _rows_after(wh)
-    staging = stage_products(spark, landing_root, wh, load_no)
+    staging, reason = stage_products(spark, landing_root, wh, load_no, broken)
     if staging is None:
-        row = _outcome(load_no, load_ts, REJECTED, rows_before)
+        row = _outcome(load_no, load_ts, REJECTED, rows_before, reason)
         wh.commit(load_no, [row], {})
         return row
     staged = spark.read.schema(STG_PRODUCTS_SCHEMA).parquet(staging)
@@ -142,6 +151,7 @@ def apply_scd3_load(
     warehouse_root: str,
     load_no: int,
     mode: str = REFERENCE,
+    broken: Collection[str] = (),
 ) -> dict:
     """Apply one product load to the previous-value table.
 
@@ -154,9 +164,9 @@ def apply_scd3_load(
         return wh.outcomes([load_no])[0]
     wh.refuse_late(load_no)
     current = wh.read(PREVIOUS, DIM3_PRODUCTS_SCHEMA)
-    staging = stage_products(spark, landing_root, wh, load_no)
+    staging, reason = stage_products(spark, landing_root, wh, load_no, broken)
     if staging is None:
-        row = _outcome(load_no, None, REJECTED, _rows_after(wh))
+        row = _outcome(load_no, None, REJECTED, _rows_after(wh), reason)
         wh.commit(load_no, [row], {})
         return row
     staged = spark.read.schema(STG_PRODUCTS_SCHEMA).parquet(staging)

@@ -3,8 +3,9 @@
 Every landed line of a load is either applied or quarantined with the first
 reason that applies: its response had a bad status, a required path is
 missing, a value cannot be stored, or a foreign key names no parent key after
-the parent's remaining lines of the same load were applied.  The five tables
-and the load's quarantined lines commit together.
+the parent's remaining lines of the same load were applied.  The five tables,
+the load's quarantined lines and a type-2 history of the remaining contacts
+commit together.
 """
 
 from __future__ import annotations
@@ -13,15 +14,20 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from snapfold.operators.checks import OK_STATUS, missing_path_flag, type_violation_flag
 from snapfold.operators.flatten import typed
-from snapfold.operators.scd import scd1_merge
-from snapfold.plans.context import warehouse_root
+from snapfold.functions.time import ntz
+from snapfold.operators.scd import STANDARD, latest_per_key, scd1_merge, scd2_merge
+from snapfold.plans.context import snapshot_time, warehouse_root
 from snapfold.plans.star import ARRIVAL, landed_loads
 from snapfold.sources.landed import distinct_lines, load_is, read_objects, read_pages
 from snapfold.sources.warehouse import Warehouse
-from snapfold.specs import ENTITIES, STAR_ENTITIES
+from snapfold.specs import CONTACTS, ENTITIES, STAR_ENTITIES
 
 JOB = "star_quarantine"
 QUARANTINE = "quarantine"
+CONTACT_HISTORY = "dim_contacts_history"
+CONTACT_HISTORY_SCHEMA = T.StructType(
+    CONTACTS.table_schema().fields + [T.StructField(c, T.TimestampNTZType(), True) for c in ("start_date", "end_date")]
+)
 QUARANTINE_SCHEMA = T.StructType(
     [
         T.StructField("entity", T.StringType(), False),
@@ -46,6 +52,13 @@ def _reasoned(lines: DataFrame, pages: DataFrame, entity) -> DataFrame:
     return typed(flagged, entity, keep=("record_id", "load_no", "page_no", "pos", "_reason"))
 
 
+def _contact_versions(wh: Warehouse, rows: DataFrame, load_no: int) -> DataFrame:
+    """The contact history after this load's remaining contact lines."""
+    sent = latest_per_key(rows, [CONTACTS.key], ARRIVAL, CONTACTS.attributes)
+    history = wh.read(CONTACT_HISTORY, CONTACT_HISTORY_SCHEMA)
+    return scd2_merge(history, sent, CONTACTS.key, CONTACTS.attributes, ntz(snapshot_time(load_no)), None, STANDARD)[0]
+
+
 def apply_quarantine_load(spark: SparkSession, landing_root: str, warehouse_root: str, load_no: int) -> None:
     wh = Warehouse(spark, warehouse_root, JOB)
     wh.create_tables({e.dimension: e.table_schema() for e in STAR_ENTITIES})
@@ -68,6 +81,8 @@ def apply_quarantine_load(spark: SparkSession, landing_root: str, warehouse_root
         rows = rows.persist()
         remaining = rows.filter(F.col("_reason").isNull()).drop("_reason", "record_id", "load_no")
         merged[e.name] = scd1_merge(current, remaining, e.key, ARRIVAL).persist()
+        if e is CONTACTS:
+            history = _contact_versions(wh, remaining, load_no)
         kept += [rows, merged[e.name]]
         quarantined.append(
             rows.filter(F.col("_reason").isNotNull()).select(
@@ -78,7 +93,7 @@ def apply_quarantine_load(spark: SparkSession, landing_root: str, warehouse_root
     for q in quarantined[1:]:
         bad = bad.unionByName(q)
     frames = {e.dimension: merged[e.name] for e in STAR_ENTITIES}
-    frames[QUARANTINE] = bad
+    frames |= {QUARANTINE: bad, CONTACT_HISTORY: history}
     wh.commit(load_no, [], wh.write_all(frames, load_no))
     for df in kept:
         df.unpersist()
@@ -92,8 +107,17 @@ def quarantined_lines(wh: Warehouse) -> DataFrame:
     return wh.spark.read.schema(QUARANTINE_SCHEMA).parquet(*paths)
 
 
-def star_load_quarantine(spark: SparkSession, landing_root: str) -> DataFrame:
+def _run(spark: SparkSession, landing_root: str) -> Warehouse:
     root = warehouse_root(spark, landing_root, JOB)
     for n in Warehouse(spark, root, JOB).pending(landed_loads(spark, landing_root)):
         apply_quarantine_load(spark, landing_root, root, n)
-    return quarantined_lines(Warehouse(spark, root, JOB))
+    return Warehouse(spark, root, JOB)
+
+
+def star_load_quarantine(spark: SparkSession, landing_root: str) -> DataFrame:
+    return quarantined_lines(_run(spark, landing_root))
+
+
+def contact_history(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Versions of contacts' names and emails over all loads; a bad line keeps only itself out."""
+    return _run(spark, landing_root).read(CONTACT_HISTORY, CONTACT_HISTORY_SCHEMA)

@@ -12,6 +12,8 @@ applied table is merged and published as a new version.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from snapfold.operators.checks import OK_STATUS, missing_path_flag, orphans, type_violation_flag
@@ -71,10 +73,13 @@ def flag_fact(flags: DataFrame, name: str) -> DataFrame:
     return flags.filter(F.col(name)).select(F.lit(1).alias("n"))
 
 
-def apply_star_load(spark: SparkSession, landing_root: str, warehouse_root: str, load_no: int) -> list[dict]:
+def apply_star_load(
+    spark: SparkSession, landing_root: str, warehouse_root: str, load_no: int, broken: Collection[str] = ()
+) -> list[dict]:
     """Apply landed load ``load_no`` to the star tables; returns one outcome per table.
 
     A load already processed is not applied again; its recorded outcome is returned.
+    ``broken`` names entities already known to lack a required path in this load.
     """
     wh = Warehouse(spark, warehouse_root, JOB)
     create_tables(wh)
@@ -111,22 +116,22 @@ def apply_star_load(spark: SparkSession, landing_root: str, warehouse_root: str,
             keys = current[parent.name].select(parent.key).unionByName(rows[parent.name].select(parent.key))
             refs = rows[e.name].select(fk.column).distinct()
             facts.append((f"{e.name}:fk:{fk.column}", found(orphans(refs, fk.column, keys, parent.key))))
-    summary = summarize(facts)
+    summary = summarize(facts) | {f"path:{name}": 1 for name in broken}
 
-    stopped = any(k == "status" or k.startswith("path") for k in summary)
+    stopped = reason = ", ".join(sorted(k for k in summary if k == "status" or k.startswith("path")))
     decided = []
     for e in STAR_ENTITIES:
         if stopped:
             outcome = SKIPPED
-        elif any(k.startswith(f"{e.name}:type") or k.startswith(f"{e.name}:fk") for k in summary):
-            outcome, stopped = FAILED, True
+        elif reason := ", ".join(sorted(k for k in summary if k.startswith(f"{e.name}:"))):
+            outcome, stopped = FAILED, reason
         else:
             outcome = APPLIED
-        decided.append((e, outcome))
+        decided.append((e, outcome, reason))
 
     merged = {
         e.dimension: scd1_merge(current[e.name], rows[e.name].drop("record_id", "load_no"), e.key, ARRIVAL)
-        for e, outcome in decided
+        for e, outcome, _ in decided
         if outcome == APPLIED
     }
     written = wh.write_all(merged, load_no)
@@ -136,9 +141,9 @@ def apply_star_load(spark: SparkSession, landing_root: str, warehouse_root: str,
     before = {r["table_name"]: r["rows_after"] for r in wh.outcomes([wh.last_processed()])}
     counts = wh.count_all(written)
     outcomes = []
-    for e, outcome in decided:
+    for e, outcome, reason in decided:
         after = counts[e.dimension] if outcome == APPLIED else before.get(e.dimension, 0)
-        outcomes.append({"load_no": load_no, "table_name": e.dimension, "outcome": outcome, "rows_after": after})
+        outcomes.append({"load_no": load_no, "table_name": e.dimension, "outcome": outcome, "rows_after": after, "reason": reason})
     wh.commit(load_no, outcomes, written)
     return outcomes
 
