@@ -1,11 +1,16 @@
-"""Remove lines that already stood in the corpus, equal or with up to two bytes changed.
+"""Remove lines that already stood in the corpus, equal or with little changed.
 
-Equal lines meet by a 64-bit hash.  For nearly equal ones each line is cut into
+Two lines are near if two character edits turn one into the other, or word edits
+for up to a tenth of the shorter one's words: a long line may have more changed.
+In scripts that put no spaces between words each character counts as a word.
+
+Equal lines meet by a 64-bit hash.  For character edits each line is cut into
 three segments: two edits leave one of them whole.  A line is entered under its
-own segments and looks for the segments of lines up to two bytes shorter at
-the few places where they can stand, so each line has a dozen keys whatever
-its length.  Lines that meet under a key are compared by their edit distance,
-counted in a band around the diagonal that is held in the bits of one number.
+own segments and looks for the segments of lines up to two characters shorter at
+the few places where they can stand.  For word edits a line's words are dealt by
+their hash into two parts more than the edits can change, and the line is entered
+under what each part holds.  Parts of a word or none would bring many lines
+together, so they count in pairs.  Both ways miss no near pair.
 
 Of linked lines the first stays: the one in the document of smallest id, at the
 earliest place.  Lines under ``LEAST_BYTES`` bytes are never removed.
@@ -18,7 +23,11 @@ keep their names and values but for the text.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +39,17 @@ from snapfold.llm.crowds import find_links
 from snapfold.operators.components import connected_components
 from snapfold.sources.spool import Spool
 
-MOST_EDITS = 2
+MOST_EDITS = 2  # characters
+WORDS_AN_EDIT = 10
 LEAST_BYTES = 20
 MOST_TOGETHER = 20_000
 SIFT_BITS = 24
-_CELLS = 4_000_000
+_CELLS = 2_000_000
+_WORD = re.compile(rb"[\xe0-\xff][\x80-\xbf]*|[^\s\xe0-\xff]+")  # characters of three bytes or more stand alone
+_MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
+#: Lines from one of these numbers of words up to the next have equally many parts.
+_SIZES = WORDS_AN_EDIT * np.array([1, 2, 3, *(n << i for i in range(1, 40) for n in (2, 3))], np.int64)
+_PAIRED = 160  # words; longer lines are few, and their small parts many
 
 
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
@@ -44,38 +59,116 @@ def segments(length: int, edits: int) -> list[tuple[int, int]]:
 
 
 def line_keys(line: bytes, edits: int = MOST_EDITS) -> set[int]:
-    """Keys of a line: any two lines at most ``edits`` apart have one in common."""
+    """Keys of a line: any two lines at most ``edits`` characters apart have one in common."""
     out = set()
-    for shorter in range(edits + 1):
-        length = len(line) - shorter
+    at = range(len(line) + 1)
+    if not line.isascii():
+        at = [i for i, byte in enumerate(line) if byte & 0xC0 != 0x80] + [len(line)]
+    size = len(at) - 1
+    for shorter in range(min(edits, size) + 1):
+        length = size - shorter
         for i, (start, n) in enumerate(segments(length, edits)):
             # A segment with i others before it moves by i edits at most, and as many as are left after it.
             first = max(start - i, start + shorter - (edits - i), 0)
-            last = min(start + i, start + shorter + (edits - i), len(line) - n)
+            last = min(start + i, start + shorter + (edits - i), size - n)
             seed = length * (edits + 1) + i
-            out.update(xxhash.xxh64_intdigest(line[a : a + n], seed) for a in range(first, last + 1))
+            out.update(xxhash.xxh64_intdigest(line[at[a] : at[a + n]], seed) for a in range(first, last + 1))
+    return out
+
+
+def word_keys(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Keys, and the position of the line that each is for: lines near by their words have one in common."""
+    words = [_WORD.findall(line) for line in lines]
+    n = np.fromiter(map(len, words), np.int64, len(words))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(words)), np.uint64, n.sum())
+    size = np.searchsorted(_SIZES, n, "right") - 1
+    # The shorter of two near lines sets the number of parts; it may be of the size below.
+    below = np.where(size > 0, _SIZES[size] - 1, 0)
+    found = [_parts(hashes, n, size, size >= 0), _parts(hashes, n, size - 1, (size > 0) & (n - below <= below // WORDS_AN_EDIT))]
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _parts(hashes: np.ndarray, n: np.ndarray, size: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the lines in ``own``, dealt into the parts of ``size``, and their positions."""
+    hashes, at = hashes[np.repeat(own, n)], np.flatnonzero(own)
+    n, size = n[at], size[at]
+    parts = (_SIZES[size + 1] - 1) // WORDS_AN_EDIT * 2 + 2  # an edit changes two parts at most
+    start = np.cumsum(parts) - parts
+    slot = np.repeat(start, n) + ((hashes >> np.uint64(40)) % np.repeat(parts, n).astype(np.uint64)).astype(np.int64)
+    total = int(parts.sum())
+    low, high = (np.bincount(slot, (hashes >> np.uint64(k) & np.uint64((1 << 30) - 1)).astype(float), total).astype(np.uint64) for k in (0, 30))
+    held, line = np.bincount(slot, minlength=total), np.repeat(np.arange(len(at)), parts)
+    part = np.arange(total) - start[line]
+    keys = low * _MIX[0] + high * _MIX[1] + (part + (size[line] << 40) + 1).astype(np.uint64) * _MIX[2]
+    keys = (keys ^ keys >> np.uint64(31)) * _MIX[3]
+    small = (held < 2) & (_SIZES[size[line]] < _PAIRED)
+    few = np.flatnonzero(small)
+    pairs, pair_of = [keys[~small]], [line[~small]]
+    for apart in range(1, len(few)):
+        same = line[few[apart:]] == line[few[:-apart]]
+        if not same.any():
+            break
+        pairs.append(keys[few[apart:][same]] * _MIX[0] + keys[few[:-apart][same]])
+        pair_of.append(line[few[apart:][same]])
+    return np.concatenate(pairs), at[np.concatenate(pair_of)]
+
+
+def distance(a: Sequence, b: Sequence) -> int:
+    """Edit distance; the bits of ``up`` and ``down`` say where a column of the table rises and falls."""
+    if not a:
+        return len(b)
+    places: dict = defaultdict(int)
+    for i, x in enumerate(a):
+        places[x] |= 1 << i
+    full, last = (1 << len(a)) - 1, 1 << (len(a) - 1)
+    up, down, out = full, 0, len(a)
+    for y in b:
+        same = places.get(y, 0)
+        level = ((same & up) + up ^ up) | same
+        right_up, right_down = down | ~(level | up), up & level
+        out += bool(right_up & last) - bool(right_down & last)
+        right_up, right_down = right_up << 1 | 1, right_down << 1
+        up, down = (right_down | ~(same | down | right_up)) & full, right_up & (same | down) & full
     return out
 
 
+@lru_cache(1024)
+def _words(line: bytes) -> tuple[list[bytes], frozenset[bytes]]:
+    words = _WORD.findall(line)
+    return words, frozenset(words)
+
+
+def near_by_words(line: bytes, other: bytes) -> bool:
+    (a, in_a), (b, in_b) = _words(line), _words(other)
+    most = min(len(a), len(b)) // WORDS_AN_EDIT
+    if not most or abs(len(a) - len(b)) > most or len(in_a - in_b) > most:
+        return False
+    return distance(a, b) <= most
+
+
 def near_lines(lines: np.ndarray, others: np.ndarray | bytes, edits: int = MOST_EDITS) -> np.ndarray:
-    """Which of the lines are at most ``edits`` byte edits from their counterpart (or from the one given)."""
+    """Which of the lines are near their counterpart (or the one given), with ``edits`` characters changed or by words."""
     if isinstance(others, bytes):
         others = np.full(len(lines), others, object)
-    a, b = (np.fromiter(map(len, x), np.int64, len(x)) for x in (lines, others))
+    x, y = (np.array([line.decode() for line in own] + [None], object)[:-1] for own in (lines, others))
+    a, b = (np.fromiter(map(len, own), np.int64, len(own)) for own in (x, y))
     out = np.abs(a - b) <= edits
     order = np.flatnonzero(out)
     order = order[np.argsort(b[order], kind="stable")]
     while len(order):
         n = max(1, min(len(order), _CELLS // (int(b[order[-1]]) + edits + 1)))
         own, order = order[-n:], order[:-n]
-        out[own] = _within(lines[own], a[own], others[own], b[own], edits)
+        out[own] = _within(x[own], a[own], y[own], b[own], edits)
+    for i in np.flatnonzero(~out).tolist():
+        out[i] = near_by_words(lines[i], others[i])
     return out
 
 
 def _matrix(lines: np.ndarray, width: int, before: int, filler: int) -> np.ndarray:
-    """The bytes of each line as a row, after ``before`` fillers and with more of them behind."""
-    own = np.frombuffer(b"".join(line.ljust(width, b"\0") for line in lines), np.uint8).reshape(len(lines), width)
-    out = np.full((len(lines), before + width), filler, np.int16)
+    """The characters of each line as a row, after ``before`` fillers and with more of them behind."""
+    own = "".join(line.ljust(width, "\0") for line in lines).encode("utf-32-le")
+    own = np.frombuffer(own, np.int32).reshape(len(lines), width)
+    out = np.full((len(lines), before + width), filler, np.int32)
     out[:, before:] = own
     out[:, before:][np.arange(width) >= np.fromiter(map(len, lines), np.int64, len(lines))[:, None]] = filler
     return out
@@ -132,6 +225,8 @@ def _emit_keys(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.Rec
                 keys.extend(own)
                 nodes.extend([h] * len(own))
             yield pa.RecordBatch.from_arrays([_signed(keys), _signed(nodes)], ["key", "node"])
+            keys, owner = word_keys(list(lines.values()))
+            yield pa.RecordBatch.from_arrays([_signed(keys), _signed(np.array(list(lines), np.uint64)[owner])], ["key", "node"])
 
 
 def _emit_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,9 +272,11 @@ def repeated_lines(docs: DataFrame, doc: str = "doc_id", text: str = "text", edi
     keys = lines.mapInArrow(lambda b: _emit_keys(b, edits), "key long, node long")
     together = Window.partitionBy("key")
     met = keys.withColumn("low", F.min("node").over(together)).withColumn("high", F.max("node").over(together))
-    met = spool.write(met.filter("low != high").select("key", "node").distinct())
-    rows = met.join(_texts_of(lines, met.select("node")), "node")
-    links = find_links(rows, lambda a, b: near_lines(a, b, edits), MOST_TOGETHER, spool)
+    met = met.withColumn("all", F.bit_xor(F.xxhash64("node")).over(together)).filter("low != high")
+    # Near lines have many keys in common; one for the same lines is enough.
+    met = spool.write(met.select(F.xxhash64("low", "high", "all").alias("key"), "node").distinct())
+    texts = spool.write(_texts_of(lines, met.select("node")))
+    links = find_links(met.join(texts, "node"), lambda a, b: near_lines(a, b, edits), MOST_TOGETHER, spool)
     labels = connected_components(links)
 
     places = lines.mapInArrow(_emit_places, "doc long, place int, node long")

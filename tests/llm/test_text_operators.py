@@ -168,6 +168,30 @@ def test_repeated_lines_go_and_the_first_stays(spark):
     assert got == {0: None, 1: "", 2: texts[2], 3: "short", 4: "short", 5: texts[5], 6: ""}
 
 
+def test_long_lines_may_differ_by_a_tenth_of_their_words(spark):
+    draw = random.Random(6)
+    names = [f"w{i}" for i in range(300)]
+    pairs = []
+    for _ in range(400):
+        line = [draw.choice(names) for _ in range(draw.randint(10, 80))]
+        other = list(line)
+        for _ in range(draw.randint(1, 9)):
+            at = draw.randrange(len(other))
+            other[at : at + draw.randint(0, 1)] = draw.choice([[], [draw.choice(names) + "changed"]])
+        pairs.append((line, other))
+    near = [distance(a, b) <= min(len(a), len(b)) // 10 for a, b in pairs]
+    lines, others = (np.array([" ".join(p[k]).encode() for p in pairs], object) for k in (0, 1))
+    assert 50 < sum(near) < 350
+    assert [line_dedup.near_by_words(a, b) for a, b in zip(lines, others)] == near
+    keys = [[set(line_dedup.word_keys([x])[0].tolist()) for x in own] for own in (lines, others)]
+    assert all(a & b for a, b, n in zip(*keys, near) if n)
+
+    line = " ".join(names[:50])
+    texts = [line, line.replace("w7 ", "another ").replace("w30 ", "word "), "这是一行足够长的文字", "这是一行足够长的好文字", " ".join(names[25:75])]
+    got = [r.text for r in line_dedup.remove_repeated_lines(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [texts[0], "", texts[2], "", texts[4]]
+
+
 def test_languages_of_texts_not_learnt_from(spark):
     draw = random.Random(5)
     parts = {"aa": ["ba", "du", "ki", " "], "bb": ["st", "rö", "en", " "], "cc": ["ло", "ма", " "]}
