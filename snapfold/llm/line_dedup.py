@@ -12,8 +12,9 @@ their hash into two parts more than the edits can change, and the line is entere
 under what each part holds.  Parts of a word or none would bring many lines
 together, so they count in pairs.  Both ways miss no near pair.
 
-Of linked lines the first stays: the one in the document of smallest id, at the
-earliest place.  Lines under ``LEAST_BYTES`` bytes are never removed.
+Near lines are linked, and linked ones brought together in the order in which
+they first stood.  There a line goes only if it is near an earlier line that
+stays.  Lines under ``LEAST_BYTES`` bytes are never removed.
 
 Defined results: documents stay, also when no line of theirs is left; a NULL
 text stays NULL, and documents with a NULL id are left as they are.  Rows that
@@ -265,6 +266,51 @@ def _texts_of(lines: DataFrame, nodes: DataFrame) -> DataFrame:
     return lines.mapInArrow(run, "node long, value binary").groupBy("node").agg(F.min("value").alias("value"))
 
 
+def _near_first(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
+    """Whether each line is near the first of those it is linked with."""
+    for batch in (part for batch in batches for part in slices(batch, 3)):
+        label, node, first, value, lead, lead_value = batch.columns
+        near = near_lines(*(c.to_numpy(zero_copy_only=False) for c in (value, lead_value)), edits)
+        near &= node.to_numpy() != lead.to_numpy()
+        yield pa.RecordBatch.from_arrays([label, node, first, value, pa.array(near)], ["label", "node", "first", "value", "gone"])
+
+
+def _near_staying(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
+    """Lines near an earlier one that stays, from linked lines in their order; only those that stay are held."""
+    label, stay = None, defaultdict(list)
+    for batch in (part for batch in batches for part in slices(batch, 2)):
+        gone = []
+        for own, node, value in zip(*(c.to_pylist() for c in batch.columns)):
+            if own != label:
+                label, stay = own, defaultdict(list)
+            keys = line_keys(value, edits) | set(word_keys([value])[0].tolist())
+            others = {other for key in keys for other in stay.get(key, ())}
+            if others and near_lines(np.array([*others, None], object)[:-1], value, edits).any():
+                gone.append(node)
+            else:
+                for key in keys:
+                    stay[key].append(value)
+        yield pa.RecordBatch.from_arrays([pa.array(gone, pa.int64())], ["node"])
+
+
+def _near_earlier(members: DataFrame, edits: int, spool: Spool) -> DataFrame:
+    """``node`` of every line that is near an earlier one that stays.
+
+    ``members`` has columns label (equal for linked lines), node, first (where it
+    first stood) and value.  Most lines are near the first of their label, which
+    is told wherever they lie; only the others are put in order.
+    """
+    lead = members.groupBy("label").agg(F.min(F.struct("first", "node")).alias("lead")).select("label", "lead.node")
+    lead = lead.join(members.select("node", "value"), "node").select("label", F.col("node").alias("lead"), F.col("value").alias("lead_value"))
+    told = members.join(lead, "label").select("label", "node", "first", "value", "lead", "lead_value")
+    told = spool.write(told.mapInArrow(lambda b: _near_first(b, edits), T.StructType([*members.schema.fields, T.StructField("gone", T.BooleanType())])))
+    left = told.filter("not gone")
+    more = left.groupBy("label").count().filter("count > 1").select("label")
+    left = left.join(more, "label").repartition("label").sortWithinPartitions("label", "first", "node")
+    late = left.select("label", "node", "value").mapInArrow(lambda b: _near_staying(b, edits), "node long")
+    return told.filter("gone").select("node").unionByName(late)
+
+
 def repeated_lines(docs: DataFrame, doc: str = "doc_id", text: str = "text", edits: int = MOST_EDITS) -> DataFrame:
     """``doc``, ``place`` and ``node`` (hash) of every line that a line before it equals or nearly equals."""
     spool = Spool(docs.sparkSession)
@@ -279,11 +325,12 @@ def repeated_lines(docs: DataFrame, doc: str = "doc_id", text: str = "text", edi
     links = find_links(met.join(texts, "node"), lambda a, b: near_lines(a, b, edits), MOST_TOGETHER, spool)
     labels = connected_components(links)
 
-    places = lines.mapInArrow(_emit_places, "doc long, place int, node long")
-    places = spool.write(places.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node")))
-    first = places.groupBy("label").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n"))
-    first = first.filter("n > 1").select("label", "first")
-    return places.join(first, "label").filter(F.struct("doc", "place") != F.col("first")).select("doc", "place", "node")
+    places = spool.write(lines.mapInArrow(_emit_places, "doc long, place int, node long"))
+    first = spool.write(places.groupBy("node").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")))
+    members = spool.write(labels.join(first, "node").join(texts, "node").select("label", "node", "first", "value"))
+    near = _near_earlier(members, edits, spool).withColumn("near", F.lit(True))
+    first = first.join(near, "node", "left").filter("n > 1 OR near").select("node", "first", F.coalesce("near", F.lit(False)).alias("near"))
+    return places.join(first, "node").filter(F.col("near") | (F.struct("doc", "place") != F.col("first"))).select("doc", "place", "node")
 
 
 def remove_repeated_lines(docs: DataFrame, doc: str = "doc_id", text: str = "text", edits: int = MOST_EDITS) -> DataFrame:

@@ -192,6 +192,12 @@ def test_long_lines_may_differ_by_a_tenth_of_their_words(spark):
     assert got == [texts[0], "", texts[2], "", texts[4]]
 
 
+def test_a_line_goes_only_if_near_one_that_stays(spark):
+    texts = [f"a numbered line of a table {n}" for n in ("0000", "0011", "1111", "1122", "2222", "2223")]
+    got = [r.text for r in line_dedup.remove_repeated_lines(frame(spark, texts)).orderBy("doc_id").collect()]
+    assert got == [texts[0], "", texts[2], "", texts[4], ""]
+
+
 def test_languages_of_texts_not_learnt_from(spark):
     draw = random.Random(5)
     parts = {"aa": ["ba", "du", "ki", " "], "bb": ["st", "rö", "en", " "], "cc": ["ло", "ма", " "]}
