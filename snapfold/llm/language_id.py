@@ -8,7 +8,8 @@ characters of all labelled texts are counted by Spark; the model keeps the
 ``MOST_GRAMS`` most frequent (language, trigram) pairs, which bounds its size.
 
 A text gets the language whose model needs the fewest bits per character.  It
-is rejected if even that one needs far more than labelled texts do.
+is rejected if even that one needs far more than the texts labelled with that
+language do: a quantile over all of them, for each language its own.
 
 Only letters count, in small form; anything between two words reads as one
 space.  Defined results: NULL, empty and letterless texts are ``und`` with
@@ -29,7 +30,6 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from snapfold.llm.batches import annotate, free_name, slices
 
 MOST_GRAMS = 1_000_000
-CALIBRATION_TEXTS = 2_000
 DISCOUNT = 0.75
 SPARE_BITS = 20.0  # a short text may well be one rare word
 UNKNOWN = "und"
@@ -146,6 +146,15 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found), pa.array(n)], ["lang", "gram", "n"])
 
 
+def _usual_bits(batches: Iterator[pa.RecordBatch], models: LanguageModels) -> Iterator[pa.RecordBatch]:
+    """Bits per character of each labelled text that has letters, in the language that needs the fewest."""
+    for batch in batches:
+        for part in slices(batch, 1):
+            bits, n = models.bits(part.column(1).to_pylist())
+            own = n > 0
+            yield pa.RecordBatch.from_arrays([part.column(0).filter(pa.array(own)), pa.array(bits.min(1)[own] / n[own])], ["lang", "bits"])
+
+
 def learn(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModels:
     """Models of every language in column ``lang``, from all texts that have one."""
     labelled = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
@@ -153,11 +162,12 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageMo
     most = counted.orderBy(F.desc("n"), "lang", "gram").limit(MOST_GRAMS).toArrow()
     langs, grams, counts = (most.column(c).to_numpy() for c in ("lang", "gram", "n"))
     models = LanguageModels(langs, grams, counts)
-    usual = labelled.limit(CALIBRATION_TEXTS).toArrow().column("text").to_pylist()
-    if models.langs and usual:
-        bits, n = models.bits(usual)
-        least = bits.min(1)[n > 0] / n[n > 0]
-        models.most_bits[:] = 1.5 * np.quantile(least, 0.99) + 1 if len(least) else np.inf
+    if models.langs:
+        sent = docs.sparkSession.sparkContext.broadcast(models)
+        usual = labelled.mapInArrow(lambda b: _usual_bits(b, sent.value), "lang string, bits double")
+        for row in usual.groupBy("lang").agg(F.percentile_approx("bits", 0.99, F.lit(10_000)).alias("bits")).collect():
+            if row["lang"] in models.langs:
+                models.most_bits[models.langs.index(row["lang"])] = 1.5 * row["bits"] + 1
     return models
 
 

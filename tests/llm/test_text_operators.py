@@ -218,3 +218,13 @@ def test_languages_of_texts_not_learnt_from(spark):
     assert 0.99 < total <= 1
     nothing, found = language_id.identify(frame(spark, ["text"]), language_id.learn(labelled.limit(0)))
     assert nothing.select(F.col(found)["lang"]).first()[0] == "und"
+
+
+def test_each_language_has_its_own_limit(spark):
+    draw = random.Random(7)
+    few = [("aa", random_text(draw, ["ba", "ab", " "], 60) + "ba") for _ in range(2_100)]
+    many = [("zz", "".join(chr(0x4E00 + draw.randrange(40)) for _ in range(200))) for _ in range(300)]
+    models = language_id.learn(spark.createDataFrame([*few, *many], "lang string, text string").coalesce(1))
+    assert models.most_bits[0] < 4 < 7 < models.most_bits[1]
+    told, found = language_id.identify(frame(spark, [text for _, text in many]), models)
+    assert told.filter(F.col(found)["rejected"]).count() == 0
