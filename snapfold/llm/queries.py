@@ -15,6 +15,7 @@ from snapfold.llm.cover_tree import top_k
 from snapfold.llm.decontamination import find_passages
 from snapfold.llm.language_model import score_texts
 from snapfold.llm.line_dedup import remove_repeated_lines
+from snapfold.llm.private_data import KINDS, find_private_data
 from snapfold.llm.sharding import shard
 from snapfold.llm.simhash import near_duplicates
 
@@ -114,3 +115,13 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select(F.col("doc_id").cast("long"), "text")
     scores = score_texts(docs, ~held_out("doc_id", 7, 2))
     return scores.select("doc_id", held_out("doc_id", 7, 2).alias("held_out"), *scores.columns[1:])
+
+
+def private_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how much personal data of each kind it holds, and where that and the words revealing it stand."""
+    docs = table(spark, folder, "documents").select(F.col("doc_id").cast("long"), "text")
+    found, name = find_private_data(docs, keep_text=False)
+    written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    known = F.filter(name, lambda s: s["kind"].isin(*KINDS))
+    counts = [F.size(F.filter(name, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    return found.select("doc_id", *counts, F.sha2(written(known), 256).alias("base_sha256"), written(F.col(name)).alias("spans"))
