@@ -75,7 +75,7 @@ class Search:
         while waiting:
             q, c = waiting.pop()
             most = float(q.centre @ c.centre) + q.radius * c.length + c.radius * q.length + q.radius * c.radius
-            if most * (1 + 1e-12) + 1e-6 < self.scores[q.rows, -1].min():
+            if most + abs(most) * 1e-12 + 1e-6 < self.scores[q.rows, -1].min():
                 continue
             if not q.children and not c.children:
                 self._compare(q.rows, c.rows)

@@ -123,5 +123,6 @@ def private_data(spark: SparkSession, folder: str) -> DataFrame:
     found, name = find_private_data(docs, keep_text=False)
     written = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     known = F.filter(name, lambda s: s["kind"].isin(*KINDS))
-    counts = [F.size(F.filter(name, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS]
+    kinds = F.col(name)["kind"]
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(written(known), 256).alias("base_sha256"), written(F.col(name)).alias("spans"))

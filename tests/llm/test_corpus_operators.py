@@ -42,6 +42,17 @@ def test_clustered_vectors_are_not_all_compared():
         assert search.found[row].tolist() == [k for k in np.lexsort([ids, -scores]) if k != i][:5]
 
 
+def test_ties_among_large_negative_scores():
+    """The margin for rounding must widen the bound, whatever its sign."""
+    draw = np.random.default_rng(5)
+    for _ in range(20):
+        vectors = np.concatenate([np.tile(draw.integers(900, 1100, 8), (400, 1)), draw.integers(1500, 1600, (400, 8))]).astype(float)
+        ids = draw.permutation(len(vectors))
+        query = -draw.integers(150, 200, (1, 8)).astype(float)
+        search = cover_tree.Search(query, np.array([-1]), vectors, ids, 5).run()
+        assert search.found[0].tolist() == ids[np.lexsort([ids, -(vectors @ query[0])])][:5].tolist()
+
+
 def test_totals_follow_signed_changes(spark, scratch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     totals = token_counts.TokenTotals(spark, scratch)
