@@ -45,12 +45,12 @@ def test_clustered_vectors_are_not_all_compared():
 def test_ties_among_large_negative_scores():
     """The margin for rounding must widen the bound, whatever its sign."""
     draw = np.random.default_rng(5)
-    for _ in range(20):
-        vectors = np.concatenate([np.tile(draw.integers(900, 1100, 8), (400, 1)), draw.integers(1500, 1600, (400, 8))]).astype(float)
+    query = np.full((1, 8), -200.0)
+    for _ in range(20):  # groups far apart whose vectors all have the same sum
+        vectors = np.repeat([draw.permutation(np.arange(500.0, 1300.0, 100)) for _ in range(6)], 300, 0)
         ids = draw.permutation(len(vectors))
-        query = -draw.integers(150, 200, (1, 8)).astype(float)
         search = cover_tree.Search(query, np.array([-1]), vectors, ids, 5).run()
-        assert search.found[0].tolist() == ids[np.lexsort([ids, -(vectors @ query[0])])][:5].tolist()
+        assert search.found[0].tolist() == [0, 1, 2, 3, 4]
 
 
 def test_totals_follow_signed_changes(spark, scratch):
