@@ -48,6 +48,37 @@ def scd1_merge(current: DataFrame, updates: DataFrame, key: str, order: Sequence
     return merged.select(*cols)
 
 
+def rows_as_of(keyed: DataFrame, states: str, loads: Sequence[int]) -> DataFrame:
+    """Per load, the state each key is in: its last one at or before that load.
+
+    ``states`` is a column of (``load_no``, ``row``) structs in load order; keys
+    without a state yet are left out.  Returns the other columns of ``keyed``,
+    ``load_no`` and the fields of ``row``.
+    """
+    others = [c for c in keyed.columns if c != states]
+    each = keyed.select(*others, states, F.explode(F.array(*map(F.lit, loads))).alias("load_no"))
+    past = F.filter(states, lambda state: state["load_no"] <= F.col("load_no"))
+    return each.select(*others, "load_no", F.get(past, F.size(past) - 1).alias("_last")).filter("_last IS NOT NULL").select(*others, "load_no", "_last.row.*")
+
+
+def sent_in_order(stored: DataFrame, updates: DataFrame, key: str, order: Sequence[str], attrs: Sequence[str], before: int) -> DataFrame:
+    """``key`` and ``states``: its stored row, as of load ``before``, and the last row that each load sent."""
+    sent = latest_per_key(updates, [key, "load_no"], order, attrs)
+    every = stored.select(key, F.lit(before).alias("load_no"), *attrs).unionByName(sent.select(key, "load_no", *attrs))
+    state = F.struct("load_no", F.struct(*attrs).alias("row"))
+    return every.groupBy(key).agg(F.array_sort(F.collect_list(state), lambda a, b: a["load_no"] - b["load_no"]).alias("states"))
+
+
+def scd1_versions(current: DataFrame, updates: DataFrame, key: str, order: Sequence[str], loads: Sequence[int]) -> DataFrame:
+    """Type 1, for several loads at once: the table as each of ``loads`` leaves it, with ``load_no``.
+
+    ``updates`` has the rows of all these loads.  The same as merging one load
+    after the other, in one aggregation: a key is held once for each load that sent it.
+    """
+    attrs = [c for c in current.columns if c != key]
+    return rows_as_of(sent_in_order(current, updates, key, order, attrs, min(loads) - 1), "states", loads).select(*current.columns, "load_no")
+
+
 def _side(df: DataFrame, prefix: str, cols: Sequence[str]):
     return df.select(*[F.col(c).alias(prefix + c) for c in cols]), (lambda c: F.col(prefix + c))
 

@@ -10,6 +10,8 @@ what a job reads.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from snapfold.specs import ENTITIES, Entity
@@ -76,5 +78,9 @@ def load_is(load_no: int) -> Column:
     return F.col("load_no") == F.lit(load_no)
 
 
+def load_in(loads: Collection[int]) -> Column:
+    return F.col("load_no").isin(*loads)
+
+
 def load_at_most(load_no: int) -> Column:
     return F.col("load_no") <= F.lit(load_no)

@@ -5,6 +5,7 @@ destroys it, so a load job writes every table it changes to a new directory
 and then commits the load.  Layout under the warehouse root::
 
     <table>/load_no=<n>/attempt=<id>/   data written by one attempt at load n
+    <table>/attempt=<id>/load_no=<n>/   the same, of an attempt at several loads
     _loads/<job>/<n>.json               commit record of load n
 
 The commit record names the directory of each table the load changed and
@@ -146,6 +147,20 @@ class Warehouse:
             futures = {t: pool.submit(self.write, frames[t], t, load_no) for t in names}
         return {t: futures[t].result() for t in names}
 
+    def write_versions(self, df: DataFrame, table: str, loads: list[int]) -> dict[int, tuple[str, int]]:
+        """Write the table as each of ``loads`` leaves it (column ``load_no``); returns load -> (directory, rows)."""
+        path = f"{self.root}/{table}/attempt={uuid.uuid4().hex}"
+        df.write.partitionBy("load_no").parquet(path)
+        rows = {r["load_no"]: r["count"] for r in df.sparkSession.read.schema(df.schema).parquet(path).groupBy("load_no").count().collect()}
+        empty = self.spark.createDataFrame([], T.StructType([f for f in df.schema.fields if f.name != "load_no"]))
+        return {n: (f"{path}/load_no={n}", rows[n]) if n in rows else (self.write(empty, table, n), 0) for n in loads}
+
+    def write_all_versions(self, frames: dict[str, tuple[DataFrame, list[int]]]) -> dict[str, dict[int, tuple[str, int]]]:
+        """``write_versions`` for several tables, as concurrent Spark jobs."""
+        with ThreadPoolExecutor(max_workers=max(1, len(frames))) as pool:
+            futures = {t: pool.submit(self.write_versions, df, t, loads) for t, (df, loads) in frames.items()}
+        return {t: f.result() for t, f in futures.items()}
+
     def count_all(self, paths: dict[str, str]) -> dict[str, int]:
         """Row counts of written table directories, as concurrent jobs that read only Parquet footers."""
         if not paths:

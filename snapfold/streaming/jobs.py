@@ -19,7 +19,7 @@ from snapfold.operators.flatten import raw_text, typed
 from snapfold.operators.scd import latest_per_key
 from snapfold.plans.context import snapshot_time
 from snapfold.plans.products import SCD2_JOB, apply_scd2_load
-from snapfold.plans.star import JOB as STAR_JOB, apply_star_load
+from snapfold.plans.star import JOB as STAR_JOB, apply_loads
 from snapfold.sources.landed import PAGE_SCHEMA, PAGES_TABLE, object_schema
 from snapfold.sources.warehouse import Warehouse
 from snapfold.specs import CONTACTS, LINE_ITEMS, PRODUCTS, STAR_ENTITIES, Entity
@@ -204,6 +204,5 @@ def run_stream_star(spark: SparkSession, landing_root: str, state_root: str, str
     """The star load driven by streamed landings, each completed load processed once in order."""
     landed = land_streams(spark, landing_root, state_root, list(STAR_ENTITIES))
     root = f"{state_root}/warehouse"
-    for n in Warehouse(spark, root, STAR_JOB).pending(complete_loads(spark, landed, streams_ended)):
-        apply_star_load(spark, landed, root, n)
+    apply_loads(spark, landed, root, Warehouse(spark, root, STAR_JOB).pending(complete_loads(spark, landed, streams_ended)))
     return Warehouse(spark, root, STAR_JOB)

@@ -6,7 +6,8 @@ import pytest
 
 import model
 from tables import data_dir
-from snapfold.plans import product_history, star_tables
+from snapfold.plans import product_history, star, star_tables
+from snapfold.sources.warehouse import Warehouse
 
 ROOTS = ["sf0.001", "odd"]
 
@@ -54,6 +55,19 @@ def test_star_load_outcomes_and_tables(spark, landing):
         assert rows_of(query(spark, root), cols[entity]) == model_rows(tables[entity].values(), cols[entity]), entity
 
 
+def test_a_backlog_settled_in_pieces_has_the_same_outcomes(spark, landing, scratch, monkeypatch):
+    root, land = landing
+    expected, tables, _ = model.star_fold(land)
+    monkeypatch.setattr(star, "TOGETHER", 3)
+    got = star.apply_pending(spark, root, scratch)
+    cols = ["load_no", "table_name", "outcome", "rows_after"]
+    assert sorted(tuple(r[c] for c in cols) for r in got) == model_rows(expected, cols)
+    assert star.apply_pending(spark, root, scratch) == []
+    cols = ["line_item_id", "deal_id", "product_id", "quantity"]
+    final = star.read_table(Warehouse(spark, scratch, star.JOB), "fact_line_items")
+    assert rows_of(final, cols) == model_rows(tables["line_items"].values(), cols)
+
+
 def test_time_travel_reads_the_published_version(spark, landing):
     root, land = landing
     _, _, snapshots = model.star_fold(land)
