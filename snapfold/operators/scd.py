@@ -11,12 +11,15 @@ type 3 shifts only on change).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
 from snapfold.functions.compare import differs, differs_null_safe
+from snapfold.functions.time import ntz
 from snapfold.operators.sequence import number_rows
+from snapfold.sources.spool import Spool
 
 REFERENCE = "reference"
 STANDARD = "standard"
@@ -143,33 +146,80 @@ def scd2_merge(
     return new_history.unionByName(appended), appended
 
 
-def scd3_merge(current: DataFrame, staged: DataFrame, key: str, tracked: Sequence[str], mode: str = REFERENCE) -> DataFrame:
-    """Type 3: move current values into ``previous_*`` for every sent key.
+def _history_by_key(stored: DataFrame, staged: DataFrame, key: str, stored_columns: Sequence[str], sent_columns: Sequence[str]) -> DataFrame:
+    """``key``, its stored rows (``stored``) and its staged rows in load order (``sent``), in one shuffle for both."""
+    held = stored.select(key, F.struct(*stored_columns).alias("stored"))
+    sent = staged.select(key, F.struct("load_no", *sent_columns).alias("sent"))
+    both = held.unionByName(sent, allowMissingColumns=True).groupBy(key)
+    return both.agg(F.collect_list("stored").alias("stored"), F.array_sort(F.collect_list("sent")).alias("sent"))
 
-    New keys start with NULL previous values; keys not sent stay as they are.
-    In ``reference`` mode every sent key shifts, changed or not, and a sent
-    NULL replaces a stored value.  In ``standard`` mode a key shifts only when
-    some tracked value differs null-safely.
+
+def _fields(row: Column):
+    return lambda name: row[name]
+
+
+def scd2_versions(
+    history: DataFrame, staged: DataFrame, key: str, tracked: Sequence[str], load_ts: Mapping[int, dt.datetime], next_surrogate: int, mode: str = REFERENCE
+) -> DataFrame:
+    """Type 2, for several loads at once: the history as each load of ``load_ts`` leaves it, with ``load_no``.
+
+    ``staged`` holds one row per key and load.  Each key's staged rows are folded
+    into its versions in load order, by the rules of ``scd2_merge``.
     """
-    cols = current.columns
-    s, s_col = _side(staged.withColumn("_sent", F.lit(True)), "_s_", [key, *tracked, "_sent"])
-    c, c_col = _side(current.withColumn("_stored", F.lit(True)), "_c_", [*cols, "_stored"])
-    j = c.join(s, c[f"_c_{key}"] == s[f"_s_{key}"], "full_outer")
-    sent = F.coalesce(s_col("_sent"), F.lit(False))
-    stored = F.coalesce(c_col("_stored"), F.lit(False))
-    if mode == REFERENCE:
-        shift = sent
-    elif mode == STANDARD:
-        shift = sent & (~stored | differs_null_safe(c_col, s_col, tracked))
-    else:
+    if mode not in (REFERENCE, STANDARD):
+        raise ValueError(mode)
+    changed = differs if mode == REFERENCE else differs_null_safe
+    loads, before = sorted(load_ts), min(load_ts) - 1
+    stamp = F.create_map(*[x for n in loads for x in (F.lit(n), ntz(load_ts[n]))])
+    types = {f.name: f.dataType.simpleString() for f in history.schema.fields}
+    columns = ["surrogate_key", *tracked, "start_date", "end_date"]
+    kind = f"array<struct<{', '.join(f'{c}: {types[c]}' for c in columns)}, opened: int, closed: int>>"
+
+    def merge(versions: Column, sent: Column) -> Column:
+        def close(version: Column) -> Column:
+            hit = version["end_date"].isNull() & changed(_fields(version), _fields(sent), tracked)
+            kept = [version[c].alias(c) for c in ("surrogate_key", *tracked, "start_date")]
+            return F.struct(*kept, F.when(hit, sent["ts"]).otherwise(version["end_date"]), version["opened"], F.when(hit, sent["load_no"]).otherwise(version["closed"]))
+
+        def alike(version: Column) -> Column:
+            same = ~changed(_fields(sent), _fields(version), tracked)
+            return same if mode == REFERENCE else same & version["end_date"].isNull()
+
+        new = F.struct(F.lit(None), *[sent[c] for c in tracked], sent["ts"], F.lit(None), sent["load_no"], F.lit(None))
+        opened = F.when(F.exists(versions, alike), F.array().cast(kind)).otherwise(F.array(new).cast(kind))
+        return F.concat(F.transform(versions, close).cast(kind), opened)
+
+    stored = history.withColumns({"opened": F.lit(before), "closed": F.when(F.col("end_date").isNotNull(), before)})
+    keyed = _history_by_key(stored, staged.withColumn("ts", stamp[F.col("load_no")]), key, [*columns, "opened", "closed"], ["ts", *tracked])
+    folded = Spool(history.sparkSession).write(keyed.select(key, F.inline(F.aggregate("sent", F.col("stored").cast(kind), merge))))
+    new = number_rows(folded.filter("surrogate_key IS NULL").drop("surrogate_key"), ["opened", key], next_surrogate, "surrogate_key")
+    every = folded.filter("surrogate_key IS NOT NULL").unionByName(new).withColumn("load_no", F.explode(F.array(*map(F.lit, loads))))
+    end = F.when(F.col("closed") <= F.col("load_no"), F.col("end_date"))
+    return every.filter("opened <= load_no").withColumn("end_date", end).select(*history.columns, "load_no")
+
+
+def scd3_versions(current: DataFrame, staged: DataFrame, key: str, tracked: Sequence[str], loads: Sequence[int], mode: str = REFERENCE) -> DataFrame:
+    """Type 3, for several loads at once: the table as each of ``loads`` leaves it, with ``load_no``.
+
+    Current values move into ``previous_*`` for every sent key; new keys start
+    with NULL there, and keys not sent stay as they are.  In ``reference`` mode
+    every sent key shifts, changed or not, and a sent NULL replaces a stored
+    value.  In ``standard`` mode a key shifts only when some tracked value
+    differs null-safely.  ``staged`` holds one row per key and load.
+    """
+    if mode not in (REFERENCE, STANDARD):
         raise ValueError(mode)
-    out = [F.coalesce(c_col(key), s_col(key)).alias(key)]
-    for col in cols:
-        if col == key:
-            continue
-        if col.startswith("previous_"):
-            base = col[len("previous_"):]
-            out.append(F.when(shift, c_col(base)).otherwise(c_col(col)).alias(col))
-        else:
-            out.append(F.when(shift, s_col(col)).otherwise(c_col(col)).alias(col))
-    return j.select(*out).select(*cols)
+    attrs = [f for f in current.schema.fields if f.name != key]
+    kind = f"array<struct<load_no: int, row: struct<{', '.join(f'{f.name}: {f.dataType.simpleString()}' for f in attrs)}>>>"
+
+    def merge(states: Column, sent: Column) -> Column:
+        last = F.get(states, F.size(states) - 1)["row"]
+        moved = F.struct(*[(last[f.name.removeprefix("previous_")] if f.name.startswith("previous_") else sent[f.name]).alias(f.name) for f in attrs])
+        if mode == STANDARD:
+            moved = F.when(last.isNull() | differs_null_safe(_fields(last), _fields(sent), tracked), moved).otherwise(last)
+        return F.concat(states, F.array(F.struct(sent["load_no"], moved)).cast(kind))
+
+    keyed = _history_by_key(current, staged, key, [f.name for f in attrs], tracked)
+    start = F.transform("stored", lambda row: F.struct(F.lit(min(loads) - 1), row)).cast(kind)
+    states = keyed.select(key, F.aggregate("sent", start, merge).alias("states"))
+    return rows_as_of(states, "states", loads).select(*current.columns, "load_no")

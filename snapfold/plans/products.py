@@ -4,13 +4,15 @@ Each load is staged first: the load's product pages and lines are checked
 (bad responses, missing keys, values the columns cannot hold, a key on two
 lines), and only a clean load replaces the staging table.  The staged rows
 are then merged into the stored table, which is published as a new version.
-A rejected load writes nothing.
+A rejected load writes nothing.  A backlog of loads is checked in one Spark job
+and merged in one pass: each key's staged rows are folded in load order.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -22,17 +24,15 @@ from snapfold.operators.checks import (
     type_violations_of,
 )
 from snapfold.operators.flatten import typed
-from snapfold.operators.scd import REFERENCE, latest_per_key, scd2_merge, scd3_merge
-from snapfold.functions.time import ntz
-from snapfold.plans.star import found, summarize
-from snapfold.sources.landed import load_is, read_objects, read_pages
+from snapfold.operators.scd import REFERENCE, latest_per_key, scd2_versions, scd3_versions
+from snapfold.plans.star import TOGETHER
+from snapfold.sources.landed import load_in, read_objects, read_pages
 from snapfold.sources.warehouse import Warehouse
 from snapfold.specs import (
     DIM2_PRODUCTS_SCHEMA,
     DIM3_PRODUCTS_SCHEMA,
     PRODUCT_TRACKED,
     PRODUCTS,
-    STG_PRODUCTS_SCHEMA,
 )
 
 HISTORY = "dim2_products"
@@ -64,33 +64,18 @@ def product_load_problems(pages: DataFrame, lines: DataFrame) -> list[tuple[str,
     ]
 
 
-def _found(checks: list[tuple[str, DataFrame]]) -> set[str]:
-    return set(summarize([(f"{name}:{i}", found(df)) for i, (name, df) in enumerate(checks)]))
-
-
 def staged_rows(lines: DataFrame) -> DataFrame:
-    """The load's typed products, one row per key (repeated lines collapse)."""
-    return latest_per_key(typed(lines, PRODUCTS), [PRODUCTS.key], ["page_no", "pos"], list(PRODUCT_TRACKED))
-
+    """Each load's typed products, one row per key (repeated lines collapse)."""
+    return latest_per_key(typed(lines, PRODUCTS), [PRODUCTS.key, "load_no"], ["page_no", "pos"], list(PRODUCT_TRACKED))
 
-def stage_products(
-    spark: SparkSession, landing_root: str, wh: Warehouse, load_no: int, broken: Collection[str] = ()
-) -> tuple[str | None, str]:
-    """Write load ``load_no``'s products as the new staging table, if the load is clean.
 
-    Returns the written directory, or None and the reasons when the load is rejected
-    (nothing is written then).  The staging version becomes visible when the load
-    commits.  ``broken`` names entities already known to lack a required path.
-    """
-    only = load_is(load_no)
-    pages = read_pages(spark, landing_root, only)
-    lines = read_objects(spark, landing_root, PRODUCTS, only)
-    problems = {name.split(":")[0] for name in _found(product_load_problems(pages, lines))}
-    if PRODUCTS.name in broken:
-        problems.add("path")
-    if problems:
-        return None, ", ".join(sorted(problems))
-    return wh.write(staged_rows(lines), STAGING, load_no), ""
+def refused_loads(pages: DataFrame, lines: DataFrame, broken: Mapping[int, Collection[str]]) -> dict[int, str]:
+    """Why each load with a problem is refused, found in one Spark job for all loads."""
+    found = [df.select("load_no", F.lit(name).alias("problem")).distinct() for name, df in product_load_problems(pages, lines)]
+    problems: dict[int, set[str]] = {n: {"path"} for n, names in broken.items() if PRODUCTS.name in names}
+    for row in reduce(DataFrame.unionByName, found).collect():  # at most one row per load and check
+        problems.setdefault(row["load_no"], set()).add(row["problem"])
+    return {n: ", ".join(sorted(names)) for n, names in problems.items()}
 
 
 def _rows_after(wh: Warehouse) -> int:
@@ -99,81 +84,91 @@ def _rows_after(wh: Warehouse) -> int:
     return rows[0]["rows_after"] if rows else 0
 
 
-def _outcome(load_no: int, load_ts, outcome: str, rows_after: int, reason: str = "") -> dict:
-    return {
-        "load_no": load_no,
-        "load_ts": None if load_ts is None else load_ts.isoformat(sep=" "),
-        "outcome": outcome,
-        "rows_after": rows_after,
-        "reason": reason,
-    }
+Broken = Mapping[int, Collection[str]]
 
 
-def apply_scd2_load(
+def _apply_loads(
     spark: SparkSession,
     landing_root: str,
-    warehouse_root: str,
-    load_no: int,
-    load_ts: dt.datetime,
-    mode: str = REFERENCE,
-    broken: Collection[str] = (),
-) -> dict:
-    """Apply one product load to the version history, stamped ``load_ts``.
-
-    The staging table and the history (closed and opened versions together)
-    commit as one load.  A load already processed is skipped.
+    wh: Warehouse,
+    loads: Collection[int],
+    table: str,
+    schema: T.StructType,
+    merged: Callable[[DataFrame, DataFrame, list[int]], DataFrame],
+    load_ts: Mapping[int, dt.datetime],
+    broken: Broken,
+) -> list[dict]:
+    """Stage the loads and write the table as each of them leaves it; a load's staging table and version commit together."""
+    wh.create_tables({table: schema})
+    new = sorted(n for n in set(loads) if n not in wh.records())
+    for n in new:
+        wh.refuse_late(n)
+    for i in range(0, len(new), TOGETHER):
+        part = new[i : i + TOGETHER]
+        lines = read_objects(spark, landing_root, PRODUCTS, load_in(part))
+        refused = refused_loads(read_pages(spark, landing_root, load_in(part)), lines, {n: broken.get(n, ()) for n in part})
+        clean, rows, written = [n for n in part if n not in refused], _rows_after(wh), {}
+        if clean:
+            staged = staged_rows(lines.filter(load_in(clean)))
+            frames = {STAGING: (staged, clean), table: (merged(wh.read(table, schema), staged, clean), clean)}
+            written = wh.write_all_versions(frames)
+        for n in part:
+            rows = written[table][n][1] if n in clean else rows
+            row = {
+                "load_no": n,
+                "load_ts": load_ts[n].isoformat(sep=" ") if n in load_ts else None,
+                "outcome": ACCEPTED if n in clean else REJECTED,
+                "rows_after": rows,
+                "reason": refused.get(n, ""),
+            }
+            wh.commit(n, [row], {t: versions[n][0] for t, versions in written.items() if n in versions})
+    return wh.outcomes(list(loads))
+
+
+def apply_scd2_loads(
+    spark: SparkSession, landing_root: str, warehouse_root: str, load_ts: Mapping[int, dt.datetime], mode: str = REFERENCE, broken: Broken | None = None
+) -> list[dict]:
+    """Apply product loads to the version history, in load order, each stamped with its time in ``load_ts``.
+
+    A load already processed is skipped; its recorded outcome is returned.
     """
     wh = Warehouse(spark, warehouse_root, SCD2_JOB)
-    wh.create_tables({HISTORY: DIM2_PRODUCTS_SCHEMA})
-    if load_no in wh.records():
-        return wh.outcomes([load_no])[0]
-    wh.refuse_late(load_no)
-    history_before = wh.read(HISTORY, DIM2_PRODUCTS_SCHEMA)
-    # Surrogate keys run 1..N without gaps, so the next one follows the row count,
-    # which the last committed load recorded.
-    rows_before = _rows_after(wh)
-    staging, reason = stage_products(spark, landing_root, wh, load_no, broken)
-    if staging is None:
-        row = _outcome(load_no, load_ts, REJECTED, rows_before, reason)
-        wh.commit(load_no, [row], {})
-        return row
-    staged = spark.read.schema(STG_PRODUCTS_SCHEMA).parquet(staging)
-    new_history, appended = scd2_merge(history_before, staged, PRODUCTS.key, PRODUCT_TRACKED, ntz(load_ts), rows_before, mode)
-    path = wh.write(new_history, HISTORY, load_no)
-    row = _outcome(load_no, load_ts, ACCEPTED, spark.read.parquet(path).count())
-    wh.commit(load_no, [row], {STAGING: staging, HISTORY: path})
-    return row
 
+    def merged(current: DataFrame, staged: DataFrame, loads: list[int]) -> DataFrame:
+        # Surrogate keys run 1..N without gaps, so the next one follows the row count.
+        return scd2_versions(current, staged, PRODUCTS.key, PRODUCT_TRACKED, {n: load_ts[n] for n in loads}, _rows_after(wh), mode)
+
+    return _apply_loads(spark, landing_root, wh, load_ts, HISTORY, DIM2_PRODUCTS_SCHEMA, merged, load_ts, broken or {})
 
-def apply_scd3_load(
-    spark: SparkSession,
-    landing_root: str,
-    warehouse_root: str,
-    load_no: int,
-    mode: str = REFERENCE,
-    broken: Collection[str] = (),
-) -> dict:
-    """Apply one product load to the previous-value table.
+
+def apply_scd3_loads(
+    spark: SparkSession, landing_root: str, warehouse_root: str, loads: Collection[int], mode: str = REFERENCE, broken: Broken | None = None
+) -> list[dict]:
+    """Apply product loads to the previous-value table, in load order.
 
     A load number already committed is skipped, so re-running a day does not
     shift the previous values a second time.
     """
+
+    def merged(current: DataFrame, staged: DataFrame, loads: list[int]) -> DataFrame:
+        return scd3_versions(current, staged, PRODUCTS.key, PRODUCT_TRACKED, loads, mode)
+
     wh = Warehouse(spark, warehouse_root, SCD3_JOB)
-    wh.create_tables({PREVIOUS: DIM3_PRODUCTS_SCHEMA})
-    if load_no in wh.records():
-        return wh.outcomes([load_no])[0]
-    wh.refuse_late(load_no)
-    current = wh.read(PREVIOUS, DIM3_PRODUCTS_SCHEMA)
-    staging, reason = stage_products(spark, landing_root, wh, load_no, broken)
-    if staging is None:
-        row = _outcome(load_no, None, REJECTED, _rows_after(wh), reason)
-        wh.commit(load_no, [row], {})
-        return row
-    staged = spark.read.schema(STG_PRODUCTS_SCHEMA).parquet(staging)
-    path = wh.write(scd3_merge(current, staged, PRODUCTS.key, PRODUCT_TRACKED, mode), PREVIOUS, load_no)
-    row = _outcome(load_no, None, ACCEPTED, spark.read.parquet(path).count())
-    wh.commit(load_no, [row], {STAGING: staging, PREVIOUS: path})
-    return row
+    return _apply_loads(spark, landing_root, wh, loads, PREVIOUS, DIM3_PRODUCTS_SCHEMA, merged, {}, broken or {})
+
+
+def apply_scd2_load(
+    spark: SparkSession, landing_root: str, warehouse_root: str, load_no: int, load_ts: dt.datetime, mode: str = REFERENCE, broken: Collection[str] = ()
+) -> dict:
+    """Apply one product load to the version history, stamped ``load_ts``."""
+    return apply_scd2_loads(spark, landing_root, warehouse_root, {load_no: load_ts}, mode, {load_no: broken})[0]
+
+
+def apply_scd3_load(
+    spark: SparkSession, landing_root: str, warehouse_root: str, load_no: int, mode: str = REFERENCE, broken: Collection[str] = ()
+) -> dict:
+    """Apply one product load to the previous-value table."""
+    return apply_scd3_loads(spark, landing_root, warehouse_root, [load_no], mode, {load_no: broken})[0]
 
 
 def history(wh: Warehouse, as_of: int | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from snapfold.operators.scd import REFERENCE
 from snapfold.plans.context import snapshot_time, warehouse_root
-from snapfold.plans.products import SCD2_JOB, SCD3_JOB, apply_scd2_load, apply_scd3_load
+from snapfold.plans.products import SCD2_JOB, SCD3_JOB, apply_scd2_loads, apply_scd3_loads
 from snapfold.plans.star import JOB, apply_pending, landed_loads
 from snapfold.sources.warehouse import Warehouse
 
@@ -24,13 +24,12 @@ def star_run(spark: SparkSession, landing_root: str, job: str = "star") -> Wareh
 
 def scd2_run(spark: SparkSession, landing_root: str, mode: str = REFERENCE) -> Warehouse:
     root = warehouse_root(spark, landing_root, f"scd2_{mode}")
-    for n in Warehouse(spark, root, SCD2_JOB).pending(landed_loads(spark, landing_root)):
-        apply_scd2_load(spark, landing_root, root, n, snapshot_time(n), mode)
+    pending = Warehouse(spark, root, SCD2_JOB).pending(landed_loads(spark, landing_root))
+    apply_scd2_loads(spark, landing_root, root, {n: snapshot_time(n) for n in pending}, mode)
     return Warehouse(spark, root, SCD2_JOB)
 
 
 def scd3_run(spark: SparkSession, landing_root: str, mode: str = REFERENCE) -> Warehouse:
     root = warehouse_root(spark, landing_root, f"scd3_{mode}")
-    for n in Warehouse(spark, root, SCD3_JOB).pending(landed_loads(spark, landing_root)):
-        apply_scd3_load(spark, landing_root, root, n, mode)
+    apply_scd3_loads(spark, landing_root, root, Warehouse(spark, root, SCD3_JOB).pending(landed_loads(spark, landing_root)), mode)
     return Warehouse(spark, root, SCD3_JOB)

@@ -55,26 +55,6 @@ def read_table(wh: Warehouse, name: str, as_of: int | None = None) -> DataFrame:
     return wh.read(name, entity.table_schema(), as_of)
 
 
-def summarize(facts: list[tuple[str, DataFrame]]) -> dict[str, int]:
-    """Evaluate several small facts about a load in one Spark job.
-
-    Each fact is a DataFrame with one numeric column ``n`` and at most one
-    row; facts without a row are absent from the result.
-    """
-    if not facts:
-        return {}
-    union = None
-    for name, df in facts:
-        part = df.select(F.lit(name).alias("fact"), F.col("n").cast("bigint").alias("n"))
-        union = part if union is None else union.unionByName(part)
-    return {r["fact"]: r["n"] for r in union.collect()}
-
-
-def found(df: DataFrame) -> DataFrame:
-    """A fact that is present when ``df`` has any row."""
-    return df.select(F.lit(1).alias("n")).limit(1)
-
-
 def _checks(spark: SparkSession, landing_root: str, current: dict[str, DataFrame], rows: dict[str, DataFrame], loads: list[int]) -> DataFrame:
     """What decides the loads' outcomes, in a small table of (``load_no``, ``fact``, ``mask``).
 

@@ -18,7 +18,7 @@ from snapfold.operators.checks import OK_STATUS, type_violation_flag
 from snapfold.operators.flatten import raw_text, typed
 from snapfold.operators.scd import latest_per_key
 from snapfold.plans.context import snapshot_time
-from snapfold.plans.products import SCD2_JOB, apply_scd2_load
+from snapfold.plans.products import SCD2_JOB, apply_scd2_loads
 from snapfold.plans.star import JOB as STAR_JOB, apply_loads
 from snapfold.sources.landed import PAGE_SCHEMA, PAGES_TABLE, object_schema
 from snapfold.sources.warehouse import Warehouse
@@ -195,8 +195,8 @@ def run_stream_scd2(spark: SparkSession, landing_root: str, state_root: str, str
     """Type-2 product history fed by streamed landings, each load applied once in order."""
     landed = land_streams(spark, landing_root, state_root, [PRODUCTS])
     root = f"{state_root}/warehouse"
-    for n in Warehouse(spark, root, SCD2_JOB).pending(complete_loads(spark, landed, streams_ended)):
-        apply_scd2_load(spark, landed, root, n, snapshot_time(n))
+    pending = Warehouse(spark, root, SCD2_JOB).pending(complete_loads(spark, landed, streams_ended))
+    apply_scd2_loads(spark, landed, root, {n: snapshot_time(n) for n in pending})
     return Warehouse(spark, root, SCD2_JOB)
 
 
