@@ -4,13 +4,19 @@ Two lines are near if two character edits turn one into the other, or word edits
 for up to a tenth of the shorter one's words: a long line may have more changed.
 In scripts that put no spaces between words each character counts as a word.
 
-Equal lines meet by a 64-bit hash.  For character edits each line is cut into
-three segments: two edits leave one of them whole.  A line is entered under its
-own segments and looks for the segments of lines up to two characters shorter at
-the few places where they can stand.  For word edits a line's words are dealt by
-their hash into two parts more than the edits can change, and the line is entered
-under what each part holds.  Parts of a word or none would bring many lines
-together, so they count in pairs.  Both ways miss no near pair.
+Equal lines meet by a 64-bit hash.  Near lines meet by segments: cut into one
+more than the edits allowed, the shorter line has a segment that stands whole in
+the other.  For character edits a line is entered under its own three segments
+and looks for those of lines up to two characters shorter at the few places where
+they can stand.  For word edits the segments of a long line can stand almost
+anywhere.  There each stretch of a segment's length is entered under the least
+hash of the runs of words in it: neighbouring stretches mostly share it, and equal
+ones always do.  Lines meet under these keys only if their lengths are close.
+Neither way misses a near pair.  From ``CHARACTERS_BELOW`` words on two character
+edits are within the word edits, so the second way is enough.
+
+Most lines that meet are not near.  A map of 256 bits of a line's words rules
+these out, as each edit changes few words; the others are told by edit distance.
 
 Near lines are linked, and linked ones brought together in the order in which
 they first stood.  There a line goes only if it is near an earlier line that
@@ -35,7 +41,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window, functions as F, types as T
 
-from snapfold.llm.batches import slices, text_bytes
+from snapfold.llm.batches import free_name, slices, text_bytes
 from snapfold.llm.crowds import find_links
 from snapfold.operators.components import connected_components
 from snapfold.sources.spool import Spool
@@ -48,9 +54,13 @@ SIFT_BITS = 24
 _CELLS = 2_000_000
 _WORD = re.compile(rb"[\xe0-\xff][\x80-\xbf]*|[^\s\xe0-\xff]+")  # characters of three bytes or more stand alone
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
-#: Lines from one of these numbers of words up to the next have equally many parts.
+#: Lines from one of these numbers of words up to the next meet each other.
 _SIZES = WORDS_AN_EDIT * np.array([1, 2, 3, *(n << i for i in range(1, 40) for n in (2, 3))], np.int64)
-_PAIRED = 160  # words; longer lines are few, and their small parts many
+#: Words of the shortest segment in the lines of each size (the last holds for all longer ones), and of the runs hashed in it.
+_SEGMENT, _RUN = (5, 6, 7, 8), (4, 4, 5, 5)
+CHARACTERS_BELOW = 70
+_WORDS_A_CHARACTER = 3  # that one character edit can change: a letter in a word may become a character that stands alone
+_HEAD = 40  # bytes before a line's text: its map, and its numbers of words and characters
 
 
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
@@ -77,41 +87,60 @@ def line_keys(line: bytes, edits: int = MOST_EDITS) -> set[int]:
     return out
 
 
-def word_keys(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Keys, and the position of the line that each is for: lines near by their words have one in common."""
+def _word_hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all lines in a row, and how many each line has."""
     words = [_WORD.findall(line) for line in lines]
     n = np.fromiter(map(len, words), np.int64, len(words))
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(words)), np.uint64, n.sum())
+    return np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(words)), np.uint64, n.sum()), n
+
+
+def word_keys(hashes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys, and the position of the line that each is for: lines near by their words have one in common."""
     size = np.searchsorted(_SIZES, n, "right") - 1
-    # The shorter of two near lines sets the number of parts; it may be of the size below.
+    # The shorter of two near lines sets the size; it may be the one below.
     below = np.where(size > 0, _SIZES[size] - 1, 0)
-    found = [_parts(hashes, n, size, size >= 0), _parts(hashes, n, size - 1, (size > 0) & (n - below <= below // WORDS_AN_EDIT))]
-    return tuple(np.concatenate(x) for x in zip(*found))
-
-
-def _parts(hashes: np.ndarray, n: np.ndarray, size: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the lines in ``own``, dealt into the parts of ``size``, and their positions."""
-    hashes, at = hashes[np.repeat(own, n)], np.flatnonzero(own)
-    n, size = n[at], size[at]
-    parts = (_SIZES[size + 1] - 1) // WORDS_AN_EDIT * 2 + 2  # an edit changes two parts at most
-    start = np.cumsum(parts) - parts
-    slot = np.repeat(start, n) + ((hashes >> np.uint64(40)) % np.repeat(parts, n).astype(np.uint64)).astype(np.int64)
-    total = int(parts.sum())
-    low, high = (np.bincount(slot, (hashes >> np.uint64(k) & np.uint64((1 << 30) - 1)).astype(float), total).astype(np.uint64) for k in (0, 30))
-    held, line = np.bincount(slot, minlength=total), np.repeat(np.arange(len(at)), parts)
-    part = np.arange(total) - start[line]
-    keys = low * _MIX[0] + high * _MIX[1] + (part + (size[line] << 40) + 1).astype(np.uint64) * _MIX[2]
-    keys = (keys ^ keys >> np.uint64(31)) * _MIX[3]
-    small = (held < 2) & (_SIZES[size[line]] < _PAIRED)
-    few = np.flatnonzero(small)
-    pairs, pair_of = [keys[~small]], [line[~small]]
-    for apart in range(1, len(few)):
-        same = line[few[apart:]] == line[few[:-apart]]
-        if not same.any():
-            break
-        pairs.append(keys[few[apart:][same]] * _MIX[0] + keys[few[:-apart][same]])
-        pair_of.append(line[few[apart:][same]])
-    return np.concatenate(pairs), at[np.concatenate(pair_of)]
+    also = (size > 0) & (n - below <= below // WORDS_AN_EDIT)
+    start, found = np.cumsum(n) - n, []
+    for i, (segment, run) in enumerate(zip(_SEGMENT, _RUN)):
+        last = i == len(_SEGMENT) - 1
+        for own, sizes in (((size >= i) if last else (size == i), size), (also & ((size > i) if last else (size == i + 1)), size - 1)):
+            at = np.flatnonzero(own)
+            if len(at):
+                keys, line = _least_runs(hashes, start[at], n[at], segment, run)
+                found.append(((keys ^ sizes[at[line]].astype(np.uint64)) * _MIX[2], at[line]))
+    if not found:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _least_runs(hashes: np.ndarray, start: np.ndarray, n: np.ndarray, segment: int, run: int) -> tuple[np.ndarray, np.ndarray]:
+    """The least hash of ``run`` words in each stretch of ``segment`` words, once for neighbours that share it, and its line."""
+    first = np.cumsum(n) - n
+    own = hashes[np.arange(n.sum()) + np.repeat(start - first, n)]
+    own = np.append(own, np.zeros(segment, np.uint64))
+    runs = np.zeros(len(own) - run + 1, np.uint64)
+    for k in range(run):
+        runs = (runs ^ own[k : k + len(runs)]) * _MIX[k % 2]
+        runs ^= runs >> np.uint64(29)
+    total, stretches = len(own) - segment, segment - run + 1
+    least = runs[:total]
+    for k in range(1, stretches):
+        least = np.minimum(least, runs[k : k + total])
+    line = np.repeat(np.arange(len(n)), n)
+    whole = np.arange(total) - first[line] <= n[line] - segment
+    new = np.append(True, (least[1:] != least[:-1]) | (line[1:] != line[:-1]))
+    at = np.flatnonzero(whole & new)
+    return least[at], line[at]
+
+
+def with_heads(lines: list[bytes]) -> list[bytes]:
+    """Each line after a map of its words and its numbers of words and characters."""
+    hashes, n = _word_hashes(lines)
+    bits = np.zeros((len(lines), 256), bool)
+    bits[np.repeat(np.arange(len(lines)), n), (hashes >> np.uint64(50) & np.uint64(255)).astype(int)] = True
+    characters = np.fromiter((len(line.decode()) for line in lines), np.int64, len(lines))
+    heads = np.concatenate([np.packbits(bits, 1), np.stack([n, characters], 1).astype(np.int32).view(np.uint8)], 1)
+    return [head.tobytes() + line for head, line in zip(heads, lines)]
 
 
 def distance(a: Sequence, b: Sequence) -> int:
@@ -147,21 +176,30 @@ def near_by_words(line: bytes, other: bytes) -> bool:
     return distance(a, b) <= most
 
 
+def _heads(values: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    heads = np.frombuffer(b"".join([v[:_HEAD] for v in values]), np.uint8).reshape(-1, _HEAD)
+    return heads[:, :32].copy().view(np.uint64), *np.ascontiguousarray(heads[:, 32:]).view(np.int32).T.astype(np.int64)
+
+
 def near_lines(lines: np.ndarray, others: np.ndarray | bytes, edits: int = MOST_EDITS) -> np.ndarray:
-    """Which of the lines are near their counterpart (or the one given), with ``edits`` characters changed or by words."""
-    if isinstance(others, bytes):
-        others = np.full(len(lines), others, object)
-    x, y = (np.array([line.decode() for line in own] + [None], object)[:-1] for own in (lines, others))
-    a, b = (np.fromiter(map(len, own), np.int64, len(own)) for own in (x, y))
-    out = np.abs(a - b) <= edits
-    order = np.flatnonzero(out)
+    """Which of the lines (with heads) are near their counterpart (or the one given), with ``edits`` characters changed or by words."""
+    one = isinstance(others, bytes)
+    (words, n, a), (other_words, m, b) = _heads(lines), _heads([others] if one else others)
+    unlike = np.maximum(np.bitwise_count(words & ~other_words).sum(1), np.bitwise_count(other_words & ~words).sum(1)).astype(int)
+    most, (m, b) = np.minimum(n, m) // WORDS_AN_EDIT, np.broadcast_arrays(m, b, n)[:2]
+    out = np.zeros(len(lines), bool)
+    by_characters = (np.abs(a - b) <= edits) & (unlike <= edits * _WORDS_A_CHARACTER)
+    by_words = (most > 0) & (np.abs(n - m) <= most) & (unlike <= most)
+    text = lambda i: (others if one else others[i])[_HEAD:]
+    order = np.flatnonzero(by_characters)
     order = order[np.argsort(b[order], kind="stable")]
     while len(order):
-        n = max(1, min(len(order), _CELLS // (int(b[order[-1]]) + edits + 1)))
-        own, order = order[-n:], order[:-n]
-        out[own] = _within(x[own], a[own], y[own], b[own], edits)
-    for i in np.flatnonzero(~out).tolist():
-        out[i] = near_by_words(lines[i], others[i])
+        k = max(1, min(len(order), _CELLS // (int(b[order[-1]]) + edits + 1)))
+        own, order = order[-k:], order[:-k]
+        x, y = (np.array([v.decode() for v in held] + [None], object)[:-1] for held in ([lines[i][_HEAD:] for i in own], map(text, own)))
+        out[own] = _within(x, a[own], y, b[own], edits)
+    for i in np.flatnonzero(by_words & ~out).tolist():
+        out[i] = near_by_words(lines[i][_HEAD:], text(i))
     return out
 
 
@@ -220,13 +258,15 @@ def _emit_keys(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.Rec
     for batch in batches:
         for part in slices(batch, 1):
             lines = {h: line for text in text_bytes(part.column(1)) for _, line, h in _lines(text)}
+            hashes, n = _word_hashes(list(lines.values()))
             keys, nodes = [], []
-            for h, line in lines.items():
-                own = line_keys(line, edits)
-                keys.extend(own)
-                nodes.extend([h] * len(own))
+            for (h, line), words in zip(lines.items(), n.tolist()):
+                if words < CHARACTERS_BELOW:
+                    own = line_keys(line, edits)
+                    keys.extend(own)
+                    nodes.extend([h] * len(own))
             yield pa.RecordBatch.from_arrays([_signed(keys), _signed(nodes)], ["key", "node"])
-            keys, owner = word_keys(list(lines.values()))
+            keys, owner = word_keys(hashes, n)
             yield pa.RecordBatch.from_arrays([_signed(keys), _signed(np.array(list(lines), np.uint64)[owner])], ["key", "node"])
 
 
@@ -242,7 +282,7 @@ def _emit_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _texts_of(lines: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node`` and ``value`` (its text) of at least the lines in ``nodes``.
+    """``node`` and ``value`` (its text, after its head) of at least the lines in ``nodes``.
 
     A map of 2^SIFT_BITS bits says which hashes are wanted, so that few other
     lines leave the tasks, whatever the number of lines.
@@ -260,7 +300,7 @@ def _texts_of(lines: DataFrame, nodes: DataFrame) -> DataFrame:
             found = {h: line for text in text_bytes(batch.column(1)) for _, line, h in _lines(text)}
             at = np.array(list(found), np.uint64)
             own = wanted[(at & np.uint64((1 << SIFT_BITS) - 1)) >> np.uint64(6)] >> (at & np.uint64(63)).astype(np.int64) & 1 == 1
-            values = [found[h] for h in at[own].tolist()]
+            values = with_heads([found[h] for h in at[own].tolist()])
             yield pa.RecordBatch.from_arrays([_signed(at[own]), pa.array(values, pa.binary())], ["node", "value"])
 
     return lines.mapInArrow(run, "node long, value binary").groupBy("node").agg(F.min("value").alias("value"))
@@ -283,7 +323,7 @@ def _near_staying(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.
         for own, node, value in zip(*(c.to_pylist() for c in batch.columns)):
             if own != label:
                 label, stay = own, defaultdict(list)
-            keys = line_keys(value, edits) | set(word_keys([value])[0].tolist())
+            keys = line_keys(value[_HEAD:], edits) | set(word_keys(*_word_hashes([value[_HEAD:]]))[0].tolist())
             others = {other for key in keys for other in stay.get(key, ())}
             if others and near_lines(np.array([*others, None], object)[:-1], value, edits).any():
                 gone.append(node)
@@ -335,10 +375,10 @@ def repeated_lines(docs: DataFrame, doc: str = "doc_id", text: str = "text", edi
 
 def remove_repeated_lines(docs: DataFrame, doc: str = "doc_id", text: str = "text", edits: int = MOST_EDITS) -> DataFrame:
     """``docs`` with the repeated lines taken out of column ``text``."""
-    gone = repeated_lines(docs, doc, text, edits).groupBy("doc").agg(F.collect_list(F.struct("place", "node")).alias("gone"))
-    at, columns = docs.columns.index(text), docs.columns
+    at, columns, name = docs.columns.index(text), docs.columns, free_name(docs, "gone")
+    gone = repeated_lines(docs, doc, text, edits).groupBy("doc").agg(F.collect_list(F.struct("place", "node")).alias(name))
     own = docs.select(F.struct(*columns).alias("row"), F.col(doc).cast("long").alias("doc"))
-    joined = own.join(gone, "doc", "left").select("row.*", "gone")
+    joined = own.join(gone, "doc", "left").select("row.*", name)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for batch in batches for part in slices(batch, at)):

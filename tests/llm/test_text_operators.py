@@ -157,7 +157,8 @@ def test_lines_two_edits_apart_meet_and_are_told_from_others():
     lines = [bytes(draw.choice(b"abc") for _ in range(draw.randint(8, 50))) for _ in range(1500)]
     others = [changed(draw, line, draw.randint(0, 4)) for line in lines]
     near = [distance(a, b) <= 2 for a, b in zip(lines, others)]
-    assert line_dedup.near_lines(np.array(lines, object), np.array(others, object)).tolist() == near
+    headed = [np.array(line_dedup.with_heads(own) + [None], object)[:-1] for own in (lines, others)]
+    assert line_dedup.near_lines(*headed).tolist() == near
     assert all(line_dedup.line_keys(a) & line_dedup.line_keys(b) for a, b, n in zip(lines, others, near) if n)
 
 
@@ -183,7 +184,7 @@ def test_long_lines_may_differ_by_a_tenth_of_their_words(spark):
     lines, others = (np.array([" ".join(p[k]).encode() for p in pairs], object) for k in (0, 1))
     assert 50 < sum(near) < 350
     assert [line_dedup.near_by_words(a, b) for a, b in zip(lines, others)] == near
-    keys = [[set(line_dedup.word_keys([x])[0].tolist()) for x in own] for own in (lines, others)]
+    keys = [[set(line_dedup.word_keys(*line_dedup._word_hashes([x]))[0].tolist()) for x in own] for own in (lines, others)]
     assert all(a & b for a, b, n in zip(*keys, near) if n)
 
     line = " ".join(names[:50])
@@ -192,6 +193,41 @@ def test_long_lines_may_differ_by_a_tenth_of_their_words(spark):
     assert got == [texts[0], "", texts[2], "", texts[4]]
 
 
+def test_whole_documents_as_by_comparing_all_lines(spark):
+    draw = random.Random(8)
+    names = [f"n{i}" for i in range(40)]
+    kinds = [" ".join(draw.choices(names, k=n)) for n in (5, 9, 12, 19, 21, 33, 45, 61, 75, 90, 130, 250)]
+    kinds += ["", "short", "no blanks: 这是一行足够长的文字"]
+
+    def line():
+        words = draw.choice(kinds).split(" ")
+        for _ in range(draw.choice([0, 0, 1, 1, 2, 4, len(words) // 10])):
+            at = draw.randrange(len(words) + 1)
+            words[at : at + draw.randint(0, 1)] = draw.choice([[], [draw.choice(names)]])
+        return " ".join(words)
+
+    texts = ["\n".join(line() for _ in range(draw.randint(0, 6))) for _ in range(60)]
+    seen, stay, want = {}, [], []
+    for text in texts:
+        kept = []
+        for own in text.split("\n"):
+            goes = own in seen
+            if len(own.encode()) >= line_dedup.LEAST_BYTES and not goes:
+                words = line_dedup._WORD.findall(own.encode())
+                goes = seen[own] = any(
+                    distance(own, other) <= 2 or min(len(words), len(w)) >= 10 and distance(words, w) <= min(len(words), len(w)) // 10 for other, w in stay
+                )
+                if not goes:
+                    stay.append((own, words))
+            if not goes:
+                kept.append(own)
+        want.append("\n".join(kept))
+    docs = frame(spark, texts).withColumn("gone", F.lit("other"))
+    found = line_dedup.remove_repeated_lines(docs).orderBy("doc_id").collect()
+    assert [r.text for r in found] == want and len("".join(want)) < 0.5 * len("".join(texts)) and found[0].gone == "other"
+    assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
+
+
 def test_a_line_goes_only_if_near_one_that_stays(spark):
     texts = [f"a numbered line of a table {n}" for n in ("0000", "0011", "1111", "1122", "2222", "2223")]
     got = [r.text for r in line_dedup.remove_repeated_lines(frame(spark, texts)).orderBy("doc_id").collect()]
