@@ -4,8 +4,9 @@ Each language has a character model of order three, smoothed by interpolated
 Kneser-Ney: a trigram's count is discounted, and what is taken off is spread
 by how many different characters precede the shorter context.  A trigram packs
 into one 64-bit number, so the counts are sorted arrays of such numbers.  All
-characters of all labelled texts are counted by Spark; the model keeps the
-``MOST_GRAMS`` most frequent (language, trigram) pairs, which bounds its size.
+characters of all labelled texts are counted by Spark; each language keeps its
+own ``MOST_GRAMS`` most frequent trigrams, so a large one takes no room from a
+small one, and the models' size is bounded by the number of languages.
 
 A text gets the language whose model needs the fewest bits per character.  It
 is rejected if even that one needs far more than the texts labelled with that
@@ -25,11 +26,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F, types as T
+from pyspark.sql import DataFrame, Window, functions as F, types as T
 
 from snapfold.llm.batches import annotate, free_name, slices
 
-MOST_GRAMS = 1_000_000
+MOST_GRAMS = 500_000
 DISCOUNT = 0.75
 SPARE_BITS = 20.0  # a short text may well be one rare word
 UNKNOWN = "und"
@@ -159,7 +160,8 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageMo
     """Models of every language in column ``lang``, from all texts that have one."""
     labelled = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
     counted = labelled.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    most = counted.orderBy(F.desc("n"), "lang", "gram").limit(MOST_GRAMS).toArrow()
+    order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
+    most = counted.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= MOST_GRAMS).toArrow()
     langs, grams, counts = (most.column(c).to_numpy() for c in ("lang", "gram", "n"))
     models = LanguageModels(langs, grams, counts)
     if models.langs:

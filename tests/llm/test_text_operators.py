@@ -256,6 +256,19 @@ def test_languages_of_texts_not_learnt_from(spark):
     assert nothing.select(F.col(found)["lang"]).first()[0] == "und"
 
 
+def test_a_large_language_leaves_room_for_a_small_one(spark, monkeypatch):
+    draw = random.Random(9)
+    large = [("aa", "".join(chr(0x4E00 + draw.randrange(2_000)) for _ in range(80))) for _ in range(400)]
+    labelled = spark.createDataFrame([*large, ("fr", "un petit texte en une langue rare")], "lang string, text string")
+    tests = frame(spark, ["une langue", large[0][1], "un texte"])
+    told = []
+    for most in (language_id.MOST_GRAMS, 100):
+        monkeypatch.setattr(language_id, "MOST_GRAMS", most)
+        found, name = language_id.identify(tests, language_id.learn(labelled))
+        told.append([r[name].lang for r in found.orderBy("doc_id").collect()])
+    assert told == [["fr", "aa", "fr"]] * 2
+
+
 def test_each_language_has_its_own_limit(spark):
     draw = random.Random(7)
     few = [("aa", random_text(draw, ["ba", "ab", " "], 60) + "ba") for _ in range(2_100)]
