@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, functions as F
 
 from snapfold.sources.spool import Spool
 
+SMALL = 64  # rows of a group that is compared together with others
+
 #: (values, value or as many values) -> which of them are near.
 Near = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -35,14 +37,35 @@ def links_within(values: np.ndarray, near: Near) -> list[tuple[int, int]]:
     return out
 
 
+def links_in_groups(groups: np.ndarray, values: np.ndarray, near: Near) -> tuple[np.ndarray, np.ndarray]:
+    """The same for many small groups (equal neighbours in ``groups``), one circle of each at a time."""
+    rows, reached, links = np.arange(len(groups)), np.zeros(len(groups), bool), []
+    while len(rows):
+        # A group goes on from a row that is reached, or else from its first.
+        rows = rows[np.lexsort([~reached[rows], groups[rows]])]
+        start = np.append(True, groups[rows[1:]] != groups[rows[:-1]])
+        lead, others = rows[start][np.cumsum(start) - 1], ~start & ~reached[rows]
+        a, b = lead[others], rows[others]
+        close = near(values[b], values[a]) if len(b) else np.zeros(0, bool)
+        links.append((a[close], b[close]))
+        reached[b[close]] = True
+        left = np.unique(groups[b[~close]])  # the groups that have rows to reach
+        rows = rows[~start]
+        rows = rows[np.isin(groups[rows], left)]
+    return tuple(np.concatenate(x).astype(int) for x in zip(*links)) if links else (np.zeros(0, int),) * 2
+
+
 def _link(keys: np.ndarray, nodes: np.ndarray, values: np.ndarray, near: Near) -> tuple[np.ndarray, np.ndarray]:
     start = np.flatnonzero(keys[1:] != keys[:-1]) + 1
     start = np.concatenate([[0], start]) if len(keys) else start
     size = np.diff(start, append=len(keys))
     two = start[size == 2]
     two = two[near(values[two], values[two + 1])] if len(two) else two
-    a, b = [], []
-    for i, n in zip(start[size > 2].tolist(), size[size > 2].tolist()):
+    small = (size > 2) & (size <= SMALL)
+    own = np.repeat(small, size)
+    at = np.flatnonzero(own)
+    a, b = (at[x].tolist() for x in links_in_groups(np.repeat(np.arange(len(size)), size)[own], values[own], near))
+    for i, n in zip(start[size > SMALL].tolist(), size[size > SMALL].tolist()):
         for x, y in links_within(values[i : i + n], near):
             a.append(i + x)
             b.append(i + y)
