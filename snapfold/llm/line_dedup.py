@@ -173,7 +173,11 @@ def near_by_words(line: bytes, other: bytes) -> bool:
     most = min(len(a), len(b)) // WORDS_AN_EDIT
     if not most or abs(len(a) - len(b)) > most or len(in_a - in_b) > most:
         return False
-    return distance(a, b) <= most
+    # Near lines mostly have long equal ends, which cost no edits.
+    start = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+    a, b = a[start:], b[start:]
+    end = next((i for i, (x, y) in enumerate(zip(reversed(a), reversed(b))) if x != y), min(len(a), len(b)))
+    return distance(a[: len(a) - end], b[: len(b) - end]) <= most
 
 
 def _heads(values: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
