@@ -34,7 +34,6 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +52,9 @@ MOST_TOGETHER = 20_000
 SIFT_BITS = 24
 _CELLS = 2_000_000
 _WORD = re.compile(rb"[\xe0-\xff][\x80-\xbf]*|[^\s\xe0-\xff]+")  # characters of three bytes or more stand alone
+_GAP = re.compile(rb"\s")
+_SPACE = np.isin(np.arange(256), list(b" \t\n\r\f\v"))
+_BLOCK = 1 << 19  # bytes whose words are hashed together
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 #: Lines from one of these numbers of words up to the next meet each other.
 _SIZES = WORDS_AN_EDIT * np.array([1, 2, 3, *(n << i for i in range(1, 40) for n in (2, 3))], np.int64)
@@ -60,7 +62,8 @@ _SIZES = WORDS_AN_EDIT * np.array([1, 2, 3, *(n << i for i in range(1, 40) for n
 _SEGMENT, _RUN = (5, 6, 7, 8), (4, 4, 5, 5)
 CHARACTERS_BELOW = 70
 _WORDS_A_CHARACTER = 3  # that one character edit can change: a letter in a word may become a character that stands alone
-_HEAD = 40  # bytes before a line's text: its map, and its numbers of words and characters
+_HEAD = 40  # bytes of a line's map and its numbers of words and characters
+_BAND = 31  # most word edits whose band of diagonals fits 64 bits
 
 
 def segments(length: int, edits: int) -> list[tuple[int, int]]:
@@ -87,11 +90,49 @@ def line_keys(line: bytes, edits: int = MOST_EDITS) -> set[int]:
     return out
 
 
+@lru_cache(4)
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of an odd number and of its inverse, modulo 2^64."""
+    base = int(_MIX[0])
+    out = np.empty((2, size), np.uint64)
+    for row, factor in zip(out, (base, pow(base, -1, 1 << 64))):
+        row[0], row[1:] = 1, factor
+        np.multiply.accumulate(row, out=row)
+    return tuple(out)
+
+
+def _hash_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of a text that ends in a space starts, and its hash, taken from running sums over the bytes."""
+    own = np.frombuffer(text, np.uint8)
+    space, before = _SPACE[own], np.append(True, _SPACE[own[:-1]])
+    begins = before & ~space
+    wide = own >= 0xE0
+    if wide.any():
+        lead = np.maximum.accumulate(np.where(own & 0xC0 != 0x80, np.arange(len(own)), 0))
+        inside = wide[lead]
+        begins = wide | (~inside & ~space & (before | np.append(False, inside[:-1])))
+    cuts = np.flatnonzero(begins | space)
+    first = np.flatnonzero(begins[cuts[:-1]])
+    start, end = cuts[first], cuts[first + 1]
+    powers, inverse = _powers(1 << len(own).bit_length())
+    sums = np.append(np.uint64(0), np.cumsum((own + np.uint64(1)) * powers[: len(own)]))
+    hashes = (sums[end] - sums[start]) * inverse[start]
+    for mix in _MIX[1:3]:
+        hashes = (hashes ^ hashes >> np.uint64(32)) * mix
+    return start, hashes ^ hashes >> np.uint64(29)
+
+
 def _word_hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all lines in a row, and how many each line has."""
-    words = [_WORD.findall(line) for line in lines]
-    n = np.fromiter(map(len, words), np.int64, len(words))
-    return np.fromiter(map(xxhash.xxh64_intdigest, chain.from_iterable(words)), np.uint64, n.sum()), n
+    text, at, found = b"\n".join([*lines, b""]), 0, [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    while at < len(text):
+        cut = _GAP.search(text, min(at + _BLOCK, len(text) - 1)).end()
+        start, hashes = _hash_words(text[at:cut])
+        found.append((start + at, hashes))
+        at = cut
+    start, hashes = map(np.concatenate, zip(*found))
+    ends = np.cumsum(np.fromiter((len(line) + 1 for line in lines), np.int64, len(lines)))
+    return hashes, np.diff(np.searchsorted(start, ends), prepend=0)
 
 
 def word_keys(hashes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,13 +175,25 @@ def _least_runs(hashes: np.ndarray, start: np.ndarray, n: np.ndarray, segment: i
 
 
 def with_heads(lines: list[bytes]) -> list[bytes]:
-    """Each line after a map of its words and its numbers of words and characters."""
+    """What lines are compared by: a map of the words, their number and that of characters, a code for each word, and short lines' text."""
     hashes, n = _word_hashes(lines)
     bits = np.zeros((len(lines), 256), bool)
     bits[np.repeat(np.arange(len(lines)), n), (hashes >> np.uint64(50) & np.uint64(255)).astype(int)] = True
     characters = np.fromiter((len(line.decode()) for line in lines), np.int64, len(lines))
-    heads = np.concatenate([np.packbits(bits, 1), np.stack([n, characters], 1).astype(np.int32).view(np.uint8)], 1)
-    return [head.tobytes() + line for head, line in zip(heads, lines)]
+    heads = np.concatenate([np.packbits(bits, 1), np.stack([n, characters], 1).astype(np.int32).view(np.uint8)], 1).tobytes()
+    codes, ends = (hashes & np.uint64(0x7FFFFFFF)).astype(np.int32).tobytes(), (4 * np.cumsum(n)).tolist()
+    return [
+        heads[i * _HEAD : (i + 1) * _HEAD] + codes[end - 4 * m : end] + (line if m < CHARACTERS_BELOW else b"")
+        for i, (line, end, m) in enumerate(zip(lines, ends, n.tolist()))
+    ]
+
+
+def _codes(value: bytes) -> np.ndarray:
+    return np.frombuffer(value, np.int32, int.from_bytes(value[32:36], "little"), _HEAD)
+
+
+def _text(value: bytes) -> bytes:
+    return value[_HEAD + 4 * int.from_bytes(value[32:36], "little") :]
 
 
 def distance(a: Sequence, b: Sequence) -> int:
@@ -162,22 +215,59 @@ def distance(a: Sequence, b: Sequence) -> int:
     return out
 
 
-@lru_cache(1024)
-def _words(line: bytes) -> tuple[list[bytes], frozenset[bytes]]:
-    words = _WORD.findall(line)
-    return words, frozenset(words)
+def _without_equal_ends(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[int]]:
+    for _ in range(2):
+        n = min(len(a), len(b))
+        unlike = np.flatnonzero(a[:n] != b[:n])
+        n = unlike[0] if len(unlike) else n
+        a, b = a[n:][::-1], b[n:][::-1]
+    return a.tolist(), b.tolist()
+
 
+def _word_distance(x: list[np.ndarray], y: list[np.ndarray], most: int) -> np.ndarray:
+    """Edit distance of pairs of lines, right where it is at most ``most``, which their lengths must not differ by more than.
 
-def near_by_words(line: bytes, other: bytes) -> bool:
-    (a, in_a), (b, in_b) = _words(line), _words(other)
-    most = min(len(a), len(b)) // WORDS_AN_EDIT
-    if not most or abs(len(a) - len(b)) > most or len(in_a - in_b) > most:
-        return False
-    # Near lines mostly have long equal ends, which cost no edits.
-    start = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-    a, b = a[start:], b[start:]
-    end = next((i for i, (x, y) in enumerate(zip(reversed(a), reversed(b))) if x != y), min(len(a), len(b)))
-    return distance(a[: len(a) - end], b[: len(b) - end]) <= most
+    Bit ``d`` stands for the diagonal ``d - most`` of the table.  ``up`` and ``down``
+    say where a column rises and falls from one row to the next, ``level`` where a
+    cell costs no more than the one before it on its diagonal.
+    """
+    nx, ny = (np.fromiter(map(len, own), np.int64, len(own)) for own in (x, y))
+    width = int(ny.max())
+    a, b = np.full((len(x), width + 2 * most), -1, np.int32), np.full((len(y), width), -2, np.int32)
+    a[:, most:][np.arange(width + most) < nx[:, None]] = np.concatenate(x)
+    b[np.arange(width) < ny[:, None]] = np.concatenate(y)
+    a, b = np.ascontiguousarray(a.T), np.ascontiguousarray(b.T)
+    same = np.zeros(b.shape, np.uint64)
+    for d in range(2 * most + 1):
+        same |= (a[d : d + width] == b).astype(np.uint64) << np.uint64(d)
+    one, goal = np.uint64(1), (nx - ny + most).astype(np.uint64)
+    up, down = np.full(len(x), (1 << 64) - (1 << most), np.uint64), np.zeros(len(x), np.uint64)
+    out = np.maximum(nx - ny, 0)
+    for column, match in enumerate(same):
+        level = ((match & up) + up ^ up) | match | down
+        right_up, right_down = down | ~(level | up), level & up
+        out += (level >> goal & one == 0) & (column < ny)
+        level >>= one
+        up, down = right_down | ~(level | right_up), level & right_up
+    return out
+
+
+def _near_by_words(x: list[np.ndarray], y: list[np.ndarray], most: np.ndarray) -> np.ndarray:
+    """Which pairs of lines, given by codes of their words, are at most ``most`` words apart."""
+    out = np.zeros(len(x), bool)
+    order = np.argsort(most, kind="stable")
+    for i in order[most[order] > _BAND].tolist():
+        a, b = x[i], y[i]
+        if max(np.isin(a, b, invert=True).sum(), np.isin(b, a, invert=True).sum()) <= most[i]:
+            out[i] = distance(*_without_equal_ends(a, b)) <= most[i]
+    order = order[most[order] <= _BAND]
+    while len(order):
+        # Pairs of like length together, as the longest sets the width of the band.
+        top = int(most[order[-1]])
+        start = max(np.searchsorted(most[order], top * 3 // 4), len(order) - 1 - _CELLS // (WORDS_AN_EDIT * (top + 2)), 0)
+        order, own = order[:start], order[start:]
+        out[own] = _word_distance([x[i] for i in own], [y[i] for i in own], top) <= most[own]
+    return out
 
 
 def _heads(values: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -192,18 +282,18 @@ def near_lines(lines: np.ndarray, others: np.ndarray | bytes, edits: int = MOST_
     unlike = np.maximum(np.bitwise_count(words & ~other_words).sum(1), np.bitwise_count(other_words & ~words).sum(1)).astype(int)
     most, (m, b) = np.minimum(n, m) // WORDS_AN_EDIT, np.broadcast_arrays(m, b, n)[:2]
     out = np.zeros(len(lines), bool)
-    by_characters = (np.abs(a - b) <= edits) & (unlike <= edits * _WORDS_A_CHARACTER)
+    by_characters = (np.abs(a - b) <= edits) & (unlike <= edits * _WORDS_A_CHARACTER) & (np.maximum(n, m) < CHARACTERS_BELOW)
     by_words = (most > 0) & (np.abs(n - m) <= most) & (unlike <= most)
-    text = lambda i: (others if one else others[i])[_HEAD:]
+    other = lambda i: others if one else others[i]
     order = np.flatnonzero(by_characters)
     order = order[np.argsort(b[order], kind="stable")]
     while len(order):
         k = max(1, min(len(order), _CELLS // (int(b[order[-1]]) + edits + 1)))
         own, order = order[-k:], order[:-k]
-        x, y = (np.array([v.decode() for v in held] + [None], object)[:-1] for held in ([lines[i][_HEAD:] for i in own], map(text, own)))
+        x, y = (np.array([v.decode() for v in held] + [None], object)[:-1] for held in ([_text(lines[i]) for i in own], [_text(other(i)) for i in own]))
         out[own] = _within(x, a[own], y, b[own], edits)
-    for i in np.flatnonzero(by_words & ~out).tolist():
-        out[i] = near_by_words(lines[i][_HEAD:], text(i))
+    own = np.flatnonzero(by_words & ~out)
+    out[own] = _near_by_words([_codes(lines[i]) for i in own], [_codes(other(i)) for i in own], most[own])
     return out
 
 
@@ -286,7 +376,7 @@ def _emit_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _texts_of(lines: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node`` and ``value`` (its text, after its head) of at least the lines in ``nodes``.
+    """``node`` and ``value`` (what it is compared by) of at least the lines in ``nodes``.
 
     A map of 2^SIFT_BITS bits says which hashes are wanted, so that few other
     lines leave the tasks, whatever the number of lines.
@@ -327,7 +417,10 @@ def _near_staying(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.
         for own, node, value in zip(*(c.to_pylist() for c in batch.columns)):
             if own != label:
                 label, stay = own, defaultdict(list)
-            keys = line_keys(value[_HEAD:], edits) | set(word_keys(*_word_hashes([value[_HEAD:]]))[0].tolist())
+            words = _codes(value)
+            keys = set(word_keys(words.astype(np.uint64), np.array([len(words)]))[0].tolist())
+            if len(words) < CHARACTERS_BELOW:
+                keys |= line_keys(_text(value), edits)
             others = {other for key in keys for other in stay.get(key, ())}
             if others and near_lines(np.array([*others, None], object)[:-1], value, edits).any():
                 gone.append(node)

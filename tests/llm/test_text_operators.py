@@ -169,21 +169,33 @@ def test_repeated_lines_go_and_the_first_stays(spark):
     assert got == {0: None, 1: "", 2: texts[2], 3: "short", 4: "short", 5: texts[5], 6: ""}
 
 
+def test_words_are_hashed_alike_wherever_they_stand(monkeypatch):
+    draw = random.Random(9)
+    lines = ["".join(draw.choices("ab  \té中文ü。\r😀", k=draw.randint(0, 40))).encode() for _ in range(2000)]
+    words = [line_dedup._WORD.findall(line) for line in lines]
+    hashes, n = line_dedup._word_hashes(lines)
+    assert n.tolist() == [len(own) for own in words]
+    pairs = set(zip(hashes.tolist(), (word for own in words for word in own)))
+    assert len(pairs) == len({h for h, _ in pairs}) == len({word for _, word in pairs})
+    monkeypatch.setattr(line_dedup, "_BLOCK", 50)
+    assert (line_dedup._word_hashes(lines)[0] == hashes).all()
+
+
 def test_long_lines_may_differ_by_a_tenth_of_their_words(spark):
     draw = random.Random(6)
     names = [f"w{i}" for i in range(300)]
     pairs = []
     for _ in range(400):
-        line = [draw.choice(names) for _ in range(draw.randint(10, 80))]
+        line = [draw.choice(names) for _ in range(draw.choice([draw.randint(10, 80), draw.randint(300, 400)]))]
         other = list(line)
-        for _ in range(draw.randint(1, 9)):
+        for _ in range(draw.randint(1, len(line) // 6 + 2)):
             at = draw.randrange(len(other))
             other[at : at + draw.randint(0, 1)] = draw.choice([[], [draw.choice(names) + "changed"]])
         pairs.append((line, other))
     near = [distance(a, b) <= min(len(a), len(b)) // 10 for a, b in pairs]
     lines, others = (np.array([" ".join(p[k]).encode() for p in pairs], object) for k in (0, 1))
     assert 50 < sum(near) < 350
-    assert [line_dedup.near_by_words(a, b) for a, b in zip(lines, others)] == near
+    assert line_dedup.near_lines(*(np.array(line_dedup.with_heads(own), object) for own in (lines.tolist(), others.tolist()))).tolist() == near
     keys = [[set(line_dedup.word_keys(*line_dedup._word_hashes([x]))[0].tolist()) for x in own] for own in (lines, others)]
     assert all(a & b for a, b, n in zip(*keys, near) if n)
 
