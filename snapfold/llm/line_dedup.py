@@ -455,9 +455,8 @@ def repeated_lines(docs: DataFrame, doc: str = "doc_id", text: str = "text", edi
     keys = lines.mapInArrow(lambda b: _emit_keys(b, edits), "key long, node long")
     together = Window.partitionBy("key")
     met = keys.withColumn("low", F.min("node").over(together)).withColumn("high", F.max("node").over(together))
-    met = met.withColumn("all", F.bit_xor(F.xxhash64("node")).over(together)).filter("low != high")
-    # Near lines have many keys in common; one for the same lines is enough.
-    met = spool.write(met.select(F.xxhash64("low", "high", "all").alias("key"), "node").distinct())
+    # Near lines have many keys in common, each with some of the others; those with the same least line meet once.
+    met = spool.write(met.filter("low != high").select(F.col("low").alias("key"), "node").distinct())
     texts = spool.write(_texts_of(lines, met.select("node")))
     links = find_links(met.join(texts, "node"), lambda a, b: near_lines(a, b, edits), MOST_TOGETHER, spool)
     labels = connected_components(links)
