@@ -66,6 +66,10 @@ def test_totals_follow_signed_changes(spark, scratch):
     assert apply(2, (None, a), (None, a), (None, b), (None, c))
     assert not apply(2, (None, a))
     assert apply(1, (a, ("t", "en", "one two")), (b, None))
+    texts = spark.createDataFrame([(1, *c), (2, *b)], "doc_id int, source string, lang string, text string")
+    counted = token_counts.count_documents(texts, path).select(F.struct("source", "lang", "n_tokens").alias("before"))
+    gone = counted.withColumn("after", F.when(F.col("before.lang") == "none", F.col("before")))
+    assert totals.apply(3, gone, path, "v1") and totals.apply(4, gone.select(F.col("after").alias("before"), F.col("before").alias("after")), path, "v1")
     n = {t: len(bpe.Vocabulary.read(path).encode([t])[0][0]) // 4 for t in ("one two three", "one two", "four")}
     got = {(r.source, r.lang, r.tokenizer): (r.docs, r.tokens) for r in totals.totals().collect()}
     assert got == {("s", "en", "v1"): (1, n["one two three"]), ("t", "en", "v1"): (2, n["one two"] + n["four"])}
