@@ -18,18 +18,20 @@ from snapfold.sources.spool import Spool
 
 SMALL = 64  # rows of a group that is compared together with others
 
-#: (values, value or as many values) -> which of them are near.
+#: From the positions of rows, and of as many others, which of them are near.
 Near = Callable[[np.ndarray, np.ndarray], np.ndarray]
+#: Gets the values of rows ready and returns what compares them.
+Comparer = Callable[[np.ndarray], Near]
 
 
-def links_within(values: np.ndarray, near: Near) -> list[tuple[int, int]]:
-    """Positions of near values: enough links to connect whatever is connected."""
-    left, out = np.arange(len(values)), []
+def links_within(rows: np.ndarray, near: Near) -> list[tuple[int, int]]:
+    """Pairs of near rows: enough links to connect whatever is connected."""
+    left, out = rows, []
     while len(left):
         reached, left = [left[0]], left[1:]
         while reached and len(left):
             at = reached.pop()
-            close = near(values[left], values[at])
+            close = near(left, np.full(len(left), at))
             if close.any():
                 out.extend((at, other) for other in left[close].tolist())
                 reached.extend(left[close].tolist())
@@ -37,42 +39,44 @@ def links_within(values: np.ndarray, near: Near) -> list[tuple[int, int]]:
     return out
 
 
-def links_in_groups(groups: np.ndarray, values: np.ndarray, near: Near) -> tuple[np.ndarray, np.ndarray]:
+def links_in_groups(groups: np.ndarray, rows: np.ndarray, near: Near) -> tuple[np.ndarray, np.ndarray]:
     """The same for many small groups (equal neighbours in ``groups``), one circle of each at a time."""
-    rows, reached, links = np.arange(len(groups)), np.zeros(len(groups), bool), []
+    reached, links = np.zeros(len(rows), bool), []
     while len(rows):
         # A group goes on from a row that is reached, or else from its first.
-        rows = rows[np.lexsort([~reached[rows], groups[rows]])]
-        start = np.append(True, groups[rows[1:]] != groups[rows[:-1]])
-        lead, others = rows[start][np.cumsum(start) - 1], ~start & ~reached[rows]
-        a, b = lead[others], rows[others]
-        close = near(values[b], values[a]) if len(b) else np.zeros(0, bool)
+        order = np.lexsort([~reached, groups])
+        groups, rows, reached = groups[order], rows[order], reached[order]
+        start = np.append(True, groups[1:] != groups[:-1])
+        others = np.flatnonzero(~start & ~reached)
+        a, b = rows[start][np.cumsum(start) - 1][others], rows[others]
+        close = near(b, a)
         links.append((a[close], b[close]))
-        reached[b[close]] = True
-        left = np.unique(groups[b[~close]])  # the groups that have rows to reach
-        rows = rows[~start]
-        rows = rows[np.isin(groups[rows], left)]
+        reached[others[close]] = True
+        unreached = np.zeros(int(groups[-1]) + 1, bool)
+        unreached[groups[others[~close]]] = True
+        stay = ~start & unreached[groups]
+        groups, rows, reached = groups[stay], rows[stay], reached[stay]
     return tuple(np.concatenate(x).astype(int) for x in zip(*links)) if links else (np.zeros(0, int),) * 2
 
 
-def _link(keys: np.ndarray, nodes: np.ndarray, values: np.ndarray, near: Near) -> tuple[np.ndarray, np.ndarray]:
+def _link(keys: np.ndarray, nodes: np.ndarray, values: np.ndarray, comparer: Comparer) -> tuple[np.ndarray, np.ndarray]:
+    near = comparer(values)
     start = np.flatnonzero(keys[1:] != keys[:-1]) + 1
     start = np.concatenate([[0], start]) if len(keys) else start
     size = np.diff(start, append=len(keys))
     two = start[size == 2]
-    two = two[near(values[two], values[two + 1])] if len(two) else two
+    two = two[near(two, two + 1)]
     small = (size > 2) & (size <= SMALL)
-    own = np.repeat(small, size)
-    at = np.flatnonzero(own)
-    a, b = (at[x].tolist() for x in links_in_groups(np.repeat(np.arange(len(size)), size)[own], values[own], near))
+    own = np.flatnonzero(np.repeat(small, size))
+    a, b = (x.tolist() for x in links_in_groups(np.repeat(np.arange(len(size)), size)[own], own, near))
     for i, n in zip(start[size > SMALL].tolist(), size[size > SMALL].tolist()):
-        for x, y in links_within(values[i : i + n], near):
-            a.append(i + x)
-            b.append(i + y)
+        for x, y in links_within(np.arange(i, i + n), near):
+            a.append(x)
+            b.append(y)
     return nodes[np.append(two, a).astype(int)], nodes[np.append(two + 1, b).astype(int)]
 
 
-def _groups(batches: Iterator[pa.RecordBatch], near: Near, most: int) -> Iterator[pa.RecordBatch]:
+def _groups(batches: Iterator[pa.RecordBatch], comparer: Comparer, most: int) -> Iterator[pa.RecordBatch]:
     """Links (a, b) among rows in order of their keys; rows of groups beyond ``most`` come back with their key and value."""
     held: list[np.ndarray] | None = None
     passing = None
@@ -95,17 +99,17 @@ def _groups(batches: Iterator[pa.RecordBatch], near: Near, most: int) -> Iterato
         passing = None
         held = rows if held is None else [np.concatenate(x) for x in zip(held, rows)]
         whole = np.searchsorted(held[0], held[0][-1])
-        yield out(kind, *_link(*(h[:whole] for h in held), near))
+        yield out(kind, *_link(*(h[:whole] for h in held), comparer))
         held = [h[whole:] for h in held]
         if len(held[0]) > most:
             passing = held[0][0]
             yield out(kind, held[1], held[1], held[0], held[2])
             held = None
     if held is not None:
-        yield out(kind, *_link(*held, near))
+        yield out(kind, *_link(*held, comparer))
 
 
-def find_links(rows: DataFrame, near: Near, most: int, spool: Spool) -> DataFrame:
+def find_links(rows: DataFrame, comparer: Comparer, most: int, spool: Spool) -> DataFrame:
     """``rows`` has columns key, node (both long) and value.  Returns links ``a``, ``b`` between nodes.
 
     Two rows of equal key whose values are near are linked, directly or through others.
@@ -113,7 +117,7 @@ def find_links(rows: DataFrame, near: Near, most: int, spool: Spool) -> DataFram
     kind, links = rows.schema["value"].dataType.simpleString(), None
     while True:
         met = rows.select("key", "node", "value").repartition("key").sortWithinPartitions("key")
-        found = spool.write(met.mapInArrow(lambda b: _groups(b, near, most), f"a long, b long, key long, value {kind}"))
+        found = spool.write(met.mapInArrow(lambda b: _groups(b, comparer, most), f"a long, b long, key long, value {kind}"))
         own = found.filter("key IS NULL").select("a", "b")
         links = own if links is None else links.unionByName(own)
         late = found.filter("key IS NOT NULL").select("key", F.col("a").alias("node"), "value")

@@ -38,10 +38,10 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window, functions as F, types as T
+from pyspark.sql import DataFrame, functions as F, types as T
 
 from snapfold.llm.batches import free_name, slices, text_bytes
-from snapfold.llm.crowds import find_links
+from snapfold.llm.crowds import Near, find_links
 from snapfold.operators.components import connected_components
 from snapfold.sources.spool import Spool
 
@@ -50,6 +50,10 @@ WORDS_AN_EDIT = 10
 LEAST_BYTES = 20
 MOST_TOGETHER = 20_000
 SIFT_BITS = 24
+BLOCK_BYTES = 8 << 20  # of text whose keys are brought together, on average
+MOST_HELD = 4_000_000  # keys of a block
+_FREQUENT = 1_000  # lines that have a key
+_PACKED = 1_000_000  # keys
 _CELLS = 2_000_000
 _WORD = re.compile(rb"[\xe0-\xff][\x80-\xbf]*|[^\s\xe0-\xff]+")  # characters of three bytes or more stand alone
 _GAP = re.compile(rb"\s")
@@ -66,30 +70,6 @@ _HEAD = 40  # bytes of a line's map and its numbers of words and characters
 _BAND = 31  # most word edits whose band of diagonals fits 64 bits
 
 
-def segments(length: int, edits: int) -> list[tuple[int, int]]:
-    """Start and length of ``edits`` + 1 segments of nearly equal length."""
-    cuts = [length * i // (edits + 1) for i in range(edits + 2)]
-    return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
-
-
-def line_keys(line: bytes, edits: int = MOST_EDITS) -> set[int]:
-    """Keys of a line: any two lines at most ``edits`` characters apart have one in common."""
-    out = set()
-    at = range(len(line) + 1)
-    if not line.isascii():
-        at = [i for i, byte in enumerate(line) if byte & 0xC0 != 0x80] + [len(line)]
-    size = len(at) - 1
-    for shorter in range(min(edits, size) + 1):
-        length = size - shorter
-        for i, (start, n) in enumerate(segments(length, edits)):
-            # A segment with i others before it moves by i edits at most, and as many as are left after it.
-            first = max(start - i, start + shorter - (edits - i), 0)
-            last = min(start + i, start + shorter + (edits - i), size - n)
-            seed = length * (edits + 1) + i
-            out.update(xxhash.xxh64_intdigest(line[at[a] : at[a + n]], seed) for a in range(first, last + 1))
-    return out
-
-
 @lru_cache(4)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2^64."""
@@ -135,6 +115,43 @@ def _word_hashes(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.diff(np.searchsorted(start, ends), prepend=0)
 
 
+def line_keys(lines: list[bytes], edits: int = MOST_EDITS) -> tuple[np.ndarray, np.ndarray]:
+    """Keys, and the position of the line that each is for: lines at most ``edits`` characters apart have one in common."""
+    found, at = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))], 0
+    while at < len(lines):
+        # Running sums over some lines at a time, or over a single long one.
+        end, held = at + 1, len(lines[at])
+        while end < len(lines) and held + len(lines[end]) <= _BLOCK:
+            held, end = held + len(lines[end]), end + 1
+        keys, owner = _segment_keys(lines[at:end], edits)
+        found.append((keys, owner + at))
+        at = end
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _segment_keys(lines: list[bytes], edits: int) -> tuple[np.ndarray, np.ndarray]:
+    own = np.frombuffer(b"".join(lines), np.uint8)
+    powers, inverse = _powers(1 << len(own).bit_length())
+    sums = np.append(np.uint64(0), np.cumsum((own + np.uint64(1)) * powers[: len(own)]))
+    cuts = np.append(np.flatnonzero(own & 0xC0 != 0x80), len(own))  # where characters start
+    ends = np.searchsorted(cuts, np.cumsum(np.fromiter(map(len, lines), np.int64, len(lines))))
+    size = np.diff(ends, prepend=0)
+    begin, keys, owners = ends - size, [], []
+    for shorter in range(edits + 1):
+        length = size - shorter
+        for i in range(edits + 1):
+            start, end = length * i // (edits + 1), length * (i + 1) // (edits + 1)
+            # A segment with i others before it moves by i edits at most, and as many as are left after it.
+            for moved in range(max(-i, shorter - (edits - i)), min(i, shorter + edits - i) + 1):
+                line = np.flatnonzero((length >= 0) & (start + moved >= 0) & (end + moved <= size))
+                a, b = (cuts[(begin + x + moved)[line]] for x in (start, end))
+                key = (sums[b] - sums[a]) * inverse[a] ^ (length[line] * (edits + 1) + i).astype(np.uint64) * _MIX[3]
+                key = (key ^ key >> np.uint64(32)) * _MIX[1]
+                keys.append(key ^ key >> np.uint64(29))
+                owners.append(line)
+    return np.concatenate(keys), np.concatenate(owners)
+
+
 def word_keys(hashes: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Keys, and the position of the line that each is for: lines near by their words have one in common."""
     size = np.searchsorted(_SIZES, n, "right") - 1
@@ -224,15 +241,16 @@ def _without_equal_ends(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[i
     return a.tolist(), b.tolist()
 
 
-def _word_distance(x: list[np.ndarray], y: list[np.ndarray], most: int) -> np.ndarray:
-    """Edit distance of pairs of lines, right where it is at most ``most``, which their lengths must not differ by more than.
+def _within_words(x: list[np.ndarray], y: list[np.ndarray], limit: np.ndarray) -> np.ndarray:
+    """Which pairs of lines are at most ``limit`` words apart; their lengths must not differ by more.
 
-    Bit ``d`` stands for the diagonal ``d - most`` of the table.  ``up`` and ``down``
+    Pairs that one inserted or deleted run and some replaced words explain are told
+    at once, the others by their table of edit distances in a band of diagonals.  Bit ``d`` stands for the diagonal ``d - most`` of the table.  ``up`` and ``down``
     say where a column rises and falls from one row to the next, ``level`` where a
     cell costs no more than the one before it on its diagonal.
     """
     nx, ny = (np.fromiter(map(len, own), np.int64, len(own)) for own in (x, y))
-    width = int(ny.max())
+    width, most = int(ny.max()), int(limit.max())
     a, b = np.full((len(x), width + 2 * most), -1, np.int32), np.full((len(y), width), -2, np.int32)
     a[:, most:][np.arange(width + most) < nx[:, None]] = np.concatenate(x)
     b[np.arange(width) < ny[:, None]] = np.concatenate(y)
@@ -241,14 +259,25 @@ def _word_distance(x: list[np.ndarray], y: list[np.ndarray], most: int) -> np.nd
     for d in range(2 * most + 1):
         same |= (a[d : d + width] == b).astype(np.uint64) << np.uint64(d)
     one, goal = np.uint64(1), (nx - ny + most).astype(np.uint64)
-    up, down = np.full(len(x), (1 << 64) - (1 << most), np.uint64), np.zeros(len(x), np.uint64)
-    out = np.maximum(nx - ny, 0)
+    inside = np.arange(width)[:, None] < ny
+    first, last = ((same >> diagonal & one == 0) & inside for diagonal in (np.uint64(most), goal))
+    replaced = first.cumsum(0, np.int32) + last.sum(0, np.int32) - last.cumsum(0, np.int32)
+    out = np.minimum(replaced.min(0), last.sum(0)) + np.abs(nx - ny) <= limit
+    left = np.flatnonzero(~out)
+    if not len(left):
+        return out
+    same, inside, goal, limit = same[:, left], inside[:, left], goal[left], limit[left]
+    up, down = np.full(len(left), (1 << 64) - (1 << most), np.uint64), np.zeros(len(left), np.uint64)
+    cost = np.maximum(nx - ny, 0)[left]
     for column, match in enumerate(same):
         level = ((match & up) + up ^ up) | match | down
         right_up, right_down = down | ~(level | up), level & up
-        out += (level >> goal & one == 0) & (column < ny)
+        cost += (level >> goal & one == 0) & inside[column]
+        if column % 16 == 0 and (cost > limit).all():  # costs never fall along a diagonal
+            break
         level >>= one
         up, down = right_down | ~(level | right_up), level & right_up
+    out[left] = cost <= limit
     return out
 
 
@@ -266,35 +295,42 @@ def _near_by_words(x: list[np.ndarray], y: list[np.ndarray], most: np.ndarray) -
         top = int(most[order[-1]])
         start = max(np.searchsorted(most[order], top * 3 // 4), len(order) - 1 - _CELLS // (WORDS_AN_EDIT * (top + 2)), 0)
         order, own = order[:start], order[start:]
-        out[own] = _word_distance([x[i] for i in own], [y[i] for i in own], top) <= most[own]
+        out[own] = _within_words([x[i] for i in own], [y[i] for i in own], most[own])
     return out
 
 
-def _heads(values: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    heads = np.frombuffer(b"".join([v[:_HEAD] for v in values]), np.uint8).reshape(-1, _HEAD)
-    return heads[:, :32].copy().view(np.uint64), *np.ascontiguousarray(heads[:, 32:]).view(np.int32).T.astype(np.int64)
-
-
-def near_lines(lines: np.ndarray, others: np.ndarray | bytes, edits: int = MOST_EDITS) -> np.ndarray:
-    """Which of the lines (with heads) are near their counterpart (or the one given), with ``edits`` characters changed or by words."""
-    one = isinstance(others, bytes)
-    (words, n, a), (other_words, m, b) = _heads(lines), _heads([others] if one else others)
-    unlike = np.maximum(np.bitwise_count(words & ~other_words).sum(1), np.bitwise_count(other_words & ~words).sum(1)).astype(int)
-    most, (m, b) = np.minimum(n, m) // WORDS_AN_EDIT, np.broadcast_arrays(m, b, n)[:2]
-    out = np.zeros(len(lines), bool)
-    by_characters = (np.abs(a - b) <= edits) & (unlike <= edits * _WORDS_A_CHARACTER) & (np.maximum(n, m) < CHARACTERS_BELOW)
-    by_words = (most > 0) & (np.abs(n - m) <= most) & (unlike <= most)
-    other = lambda i: others if one else others[i]
-    order = np.flatnonzero(by_characters)
-    order = order[np.argsort(b[order], kind="stable")]
-    while len(order):
-        k = max(1, min(len(order), _CELLS // (int(b[order[-1]]) + edits + 1)))
-        own, order = order[-k:], order[:-k]
-        x, y = (np.array([v.decode() for v in held] + [None], object)[:-1] for held in ([_text(lines[i]) for i in own], [_text(other(i)) for i in own]))
-        out[own] = _within(x, a[own], y, b[own], edits)
-    own = np.flatnonzero(by_words & ~out)
-    out[own] = _near_by_words([_codes(lines[i]) for i in own], [_codes(other(i)) for i in own], most[own])
-    return out
+def comparer(lines: np.ndarray, edits: int = MOST_EDITS) -> Near:
+    """Tells which of the lines (with heads) are near others of them, with ``edits`` characters changed or by words."""
+    heads = np.frombuffer(b"".join([line[:_HEAD] for line in lines]), np.uint8).reshape(-1, _HEAD)
+    maps, (words, characters) = heads[:, :32].copy().view(np.uint64), np.ascontiguousarray(heads[:, 32:]).view(np.int32).T.astype(np.int64)
+
+    def near(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        out = np.zeros(len(x), bool)
+        n, m = words[x], words[y]
+        most = np.minimum(n, m) // WORDS_AN_EDIT
+        by_characters = (np.abs(characters[x] - characters[y]) <= edits) & (np.maximum(n, m) < CHARACTERS_BELOW)
+        by_words = (most > 0) & (np.abs(n - m) <= most)
+        own = np.flatnonzero(by_characters | by_words)
+        a, b = maps[x[own]], maps[y[own]]
+        unlike = np.maximum(np.bitwise_count(a & ~b).sum(1), np.bitwise_count(b & ~a).sum(1)).astype(int)
+        order = own[by_characters[own] & (unlike <= edits * _WORDS_A_CHARACTER)]
+        order = order[np.argsort(characters[y[order]], kind="stable")]
+        while len(order):
+            k = max(1, min(len(order), _CELLS // (int(characters[y[order[-1]]]) + edits + 1)))
+            at, order = order[-k:], order[:-k]
+            texts = [np.array([_text(lines[i]).decode() for i in side[at]] + [None], object)[:-1] for side in (x, y)]
+            out[at] = _within(texts[0], characters[x[at]], texts[1], characters[y[at]], edits)
+        own = own[by_words[own] & (unlike <= most[own]) & ~out[own]]
+        out[own] = _near_by_words(*([_codes(lines[i]) for i in side[own]] for side in (x, y)), most[own])
+        return out
+
+    return near
+
+
+def near_lines(lines: Sequence[bytes], others: Sequence[bytes], edits: int = MOST_EDITS) -> np.ndarray:
+    """Which of the lines (with heads) are near their counterpart."""
+    at = np.arange(len(lines))
+    return comparer([*lines, *others], edits)(at, at + len(lines))
 
 
 def _matrix(lines: np.ndarray, width: int, before: int, filler: int) -> np.ndarray:
@@ -348,20 +384,91 @@ def _signed(numbers: list[int]) -> pa.Array:
     return pa.array(np.array(numbers, np.uint64).view(np.int64))
 
 
-def _emit_keys(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.RecordBatch]:
+def _keys_of(lines: list[bytes], hashes: np.ndarray, n: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
+    """All keys of lines with ``n`` words each, and the position of the line that each is for."""
+    short = np.flatnonzero(n < CHARACTERS_BELOW)
+    keys, owner = line_keys([lines[i] for i in short.tolist()], edits)
+    more, others = word_keys(hashes, n)
+    return np.concatenate([keys, more]), np.concatenate([short[owner], others])
+
+
+def _emit_keys(batches: Iterator[pa.RecordBatch], edits: int, blocks: int) -> Iterator[pa.RecordBatch]:
+    """Keys and the lines that have them, packed by block: nearly all keys meet no other line, so they get no rows of their own."""
+    held, size = [], 0
+
+    def packed() -> pa.RecordBatch:
+        keys, nodes = map(np.concatenate, zip(*held))
+        block = ((keys >> np.uint64(16)) % np.uint64(blocks)).astype(np.min_scalar_type(blocks))
+        order = np.argsort(block, kind="stable")
+        found, start = np.unique(block[order], return_index=True)
+        packs = [[own.tobytes() for own in np.split(x[order], start[1:])] for x in (keys, nodes)]
+        return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), *(pa.array(x, pa.binary()) for x in packs)], ["block", "keys", "nodes"])
+
+    for batch in (part for batch in batches for part in slices(batch, 1)):
+        lines = {h: line for text in text_bytes(batch.column(1)) for _, line, h in _lines(text)}
+        keys, owner = _keys_of(list(lines.values()), *_word_hashes(list(lines.values())), edits)
+        if len(keys):
+            held.append((keys, np.array(list(lines), np.uint64)[owner]))
+            size += len(keys)
+        if size > _PACKED:
+            yield packed()
+            held, size = [], 0
+    if held:
+        yield packed()
+
+
+def _meet(keys: np.ndarray, nodes: np.ndarray, leads: dict[int, int], least: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The least line of each key that ``least`` lines have, with all of them; and the keys and lines left.
+
+    ``leads`` remembers the line chosen for a key, for lines that are still to come.
+    """
+    order = np.lexsort([nodes, keys])
+    keys, nodes = keys[order], nodes[order]
+    new = np.append(True, (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1]))
+    keys, nodes = keys[new], nodes[new]
+    start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    size, lead = np.diff(start, append=len(keys)), nodes[start]
+    met = size >= least
+    if leads:
+        for i in np.flatnonzero(np.isin(keys[start], np.array(list(leads), np.uint64))).tolist():
+            lead[i], met[i] = leads[int(keys[start[i]])], True
+    leads.update(zip(keys[start[met]].tolist(), lead[met].tolist()) if least > 2 else ())
+    own = np.repeat(met, size)
+    return [np.repeat(lead, size)[own], nodes[own]], [keys[~own], nodes[~own]]
+
+
+def _meetings(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Lines that share a key, from packs in order of their blocks, each under the least line that has the key.
+
+    Where more than ``most`` keys of a block are held, the lines of frequent keys leave at once.
+    """
+    block, held, size, limit, leads = None, [], 0, most, {}
+    out = lambda met: pa.RecordBatch.from_arrays([_signed(x) for x in met], ["key", "node"])
     for batch in batches:
-        for part in slices(batch, 1):
-            lines = {h: line for text in text_bytes(part.column(1)) for _, line, h in _lines(text)}
-            hashes, n = _word_hashes(list(lines.values()))
-            keys, nodes = [], []
-            for (h, line), words in zip(lines.items(), n.tolist()):
-                if words < CHARACTERS_BELOW:
-                    own = line_keys(line, edits)
-                    keys.extend(own)
-                    nodes.extend([h] * len(own))
-            yield pa.RecordBatch.from_arrays([_signed(keys), _signed(nodes)], ["key", "node"])
-            keys, owner = word_keys(hashes, n)
-            yield pa.RecordBatch.from_arrays([_signed(keys), _signed(np.array(list(lines), np.uint64)[owner])], ["key", "node"])
+        for i, own in enumerate(batch.column(0).to_pylist()):
+            if own != block:
+                if held:
+                    yield out(_meet(*map(np.concatenate, zip(*held)), leads, 2)[0])
+                block, held, size, limit, leads = own, [], 0, most, {}
+            held.append([np.frombuffer(batch.column(k)[i].as_buffer(), np.uint64) for k in (1, 2)])
+            size += len(held[-1][0])
+            if size > limit:
+                met, left = _meet(*map(np.concatenate, zip(*held)), leads, _FREQUENT)
+                yield out(met)
+                held, size = [left], len(left[0])
+                limit = max(most, 2 * size)
+    if held:
+        yield out(_meet(*map(np.concatenate, zip(*held)), leads, 2)[0])
+
+
+def lines_that_meet(lines: DataFrame, edits: int = MOST_EDITS, block_bytes: int = BLOCK_BYTES, most: int = MOST_HELD) -> DataFrame:
+    """``key`` and ``node`` of lines that share a key with another; lines of one key get one ``key`` here, its least line."""
+    total = lines.agg(F.sum(F.octet_length(lines.columns[1]))).first()[0] or 0
+    blocks = total // block_bytes + 1
+    packs = lines.mapInArrow(lambda b: _emit_keys(b, edits, blocks), "block long, keys binary, nodes binary")
+    packs = packs.repartition("block").sortWithinPartitions("block")
+    # Near lines have many keys in common, each with some of the others; those with the same least line meet once.
+    return packs.mapInArrow(lambda b: _meetings(b, most), "key long, node long").distinct()
 
 
 def _emit_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -413,16 +520,16 @@ def _near_staying(batches: Iterator[pa.RecordBatch], edits: int) -> Iterator[pa.
     """Lines near an earlier one that stays, from linked lines in their order; only those that stay are held."""
     label, stay = None, defaultdict(list)
     for batch in (part for batch in batches for part in slices(batch, 2)):
-        gone = []
-        for own, node, value in zip(*(c.to_pylist() for c in batch.columns)):
+        gone, values = [], batch.column(2).to_pylist()
+        words, keys_of = [_codes(value) for value in values], [set() for _ in values]
+        n = np.fromiter(map(len, words), np.int64, len(words))
+        for key, i in zip(*(x.tolist() for x in _keys_of([_text(v) for v in values], np.concatenate(words).astype(np.uint64), n, edits))):
+            keys_of[i].add(key)
+        for own, node, value, keys in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), values, keys_of):
             if own != label:
                 label, stay = own, defaultdict(list)
-            words = _codes(value)
-            keys = set(word_keys(words.astype(np.uint64), np.array([len(words)]))[0].tolist())
-            if len(words) < CHARACTERS_BELOW:
-                keys |= line_keys(_text(value), edits)
             others = {other for key in keys for other in stay.get(key, ())}
-            if others and near_lines(np.array([*others, None], object)[:-1], value, edits).any():
+            if others and near_lines([*others], [value] * len(others), edits).any():
                 gone.append(node)
             else:
                 for key in keys:
@@ -452,13 +559,9 @@ def repeated_lines(docs: DataFrame, doc: str = "doc_id", text: str = "text", edi
     """``doc``, ``place`` and ``node`` (hash) of every line that a line before it equals or nearly equals."""
     spool = Spool(docs.sparkSession)
     lines = docs.select(F.col(doc).cast("long"), text).filter(F.col(doc).isNotNull())
-    keys = lines.mapInArrow(lambda b: _emit_keys(b, edits), "key long, node long")
-    together = Window.partitionBy("key")
-    met = keys.withColumn("low", F.min("node").over(together)).withColumn("high", F.max("node").over(together))
-    # Near lines have many keys in common, each with some of the others; those with the same least line meet once.
-    met = spool.write(met.filter("low != high").select(F.col("low").alias("key"), "node").distinct())
+    met = spool.write(lines_that_meet(lines, edits))
     texts = spool.write(_texts_of(lines, met.select("node")))
-    links = find_links(met.join(texts, "node"), lambda a, b: near_lines(a, b, edits), MOST_TOGETHER, spool)
+    links = find_links(met.join(texts, "node"), lambda values: comparer(values, edits), MOST_TOGETHER, spool)
     labels = connected_components(links)
 
     places = spool.write(lines.mapInArrow(_emit_places, "doc long, place int, node long"))

@@ -124,7 +124,8 @@ def near_duplicates(docs: DataFrame, doc: str = "doc_id", text: str = "text", sh
                 yield pa.RecordBatch.from_arrays([*map(pa.array, (found, first[i + at], prints[i + at]))], ["key", "node", "value"])
 
     met = distinct.mapInArrow(spread, "key long, node long, value long")
-    edges = find_links(met, lambda a, b: np.bitwise_count((a ^ b).view(np.uint64)) <= most_bits, most_together, spool)
+    near = lambda prints: lambda a, b: np.bitwise_count((prints[a] ^ prints[b]).view(np.uint64)) <= most_bits
+    edges = find_links(met, near, most_together, spool)
     same_id = own.select(F.col("doc_id").alias("b"), "fingerprint").join(distinct, "fingerprint")
     repeated = own.groupBy("doc_id").agg(F.min("fingerprint").alias("x"), F.max("fingerprint").alias("y")).filter("x != y")
     edges = edges.unionByName(same_id.join(repeated.select(F.col("doc_id").alias("b")), "b", "left_semi").select(F.col("first").alias("a"), "b"))

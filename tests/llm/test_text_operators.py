@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import regex
 import tiktoken
@@ -159,7 +160,24 @@ def test_lines_two_edits_apart_meet_and_are_told_from_others():
     near = [distance(a, b) <= 2 for a, b in zip(lines, others)]
     headed = [np.array(line_dedup.with_heads(own) + [None], object)[:-1] for own in (lines, others)]
     assert line_dedup.near_lines(*headed).tolist() == near
-    assert all(line_dedup.line_keys(a) & line_dedup.line_keys(b) for a, b, n in zip(lines, others, near) if n)
+    keys = [set(zip(*(x.tolist() for x in line_dedup.line_keys(own)))) for own in (lines, others)]
+    assert {i for _, i in keys[0] & keys[1]} >= {i for i, n in enumerate(near) if n}
+
+
+def test_lines_of_frequent_keys_meet_in_any_number_of_parts(monkeypatch):
+    monkeypatch.setattr(line_dedup, "_FREQUENT", 5)
+    draw = np.random.default_rng(1)
+    keys, nodes = draw.integers(0, 40, 600).astype(np.uint64), draw.integers(0, 90, 600).astype(np.uint64)
+    keys[::3] = 7  # a third of all rows
+    packs = [(k // 300, keys[k : k + 20].tobytes(), nodes[k : k + 20].tobytes()) for k in range(0, 600, 20)]
+    batch = pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*packs)], ["block", "keys", "nodes"])
+    for most in (30, 1000):
+        met = [set(zip(b.column(0).to_pylist(), b.column(1).to_pylist())) for b in line_dedup._meetings(iter([batch]), most)]
+        met = set().union(*met)
+        for half in (slice(0, 300), slice(300, 600)):
+            for key in range(40):
+                own = set(nodes[half][keys[half] == key].tolist())
+                assert len(own) < 2 or any(own <= {n for k, n in met if k == lead} for lead in own)
 
 
 def test_repeated_lines_go_and_the_first_stays(spark):
