@@ -68,6 +68,7 @@ CHARACTERS_BELOW = 70
 _WORDS_A_CHARACTER = 3  # that one character edit can change: a letter in a word may become a character that stands alone
 _HEAD = 40  # bytes of a line's map and its numbers of words and characters
 _BAND = 31  # most word edits whose band of diagonals fits 64 bits
+_FEW = 12  # pairs that are told sooner one by one
 
 
 @lru_cache(4)
@@ -264,7 +265,8 @@ def _within_words(x: list[np.ndarray], y: list[np.ndarray], limit: np.ndarray) -
     replaced = first.cumsum(0, np.int32) + last.sum(0, np.int32) - last.cumsum(0, np.int32)
     out = np.minimum(replaced.min(0), last.sum(0)) + np.abs(nx - ny) <= limit
     left = np.flatnonzero(~out)
-    if not len(left):
+    if len(left) < _FEW:
+        out[left] = [distance(*_without_equal_ends(x[i], y[i])) <= limit[i] for i in left.tolist()]
         return out
     same, inside, goal, limit = same[:, left], inside[:, left], goal[left], limit[left]
     up, down = np.full(len(left), (1 << 64) - (1 << most), np.uint64), np.zeros(len(left), np.uint64)
