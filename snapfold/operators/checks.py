@@ -151,16 +151,12 @@ def orphan_references(lines_by_entity: Mapping[str, DataFrame]) -> DataFrame:
     for name in sorted(parents):
         part = first_sent(lines_by_entity[name], ENTITIES[name])
         firsts = part if firsts is None else firsts.unionByName(part)
-    joined = refs.join(
-        firsts,
-        (refs["parent_entity"] == firsts["parent_entity"]) & (refs["ref_key"] == firsts["key"]),
-        "left",
-    )
-    return (
-        joined.filter(firsts["first_load"].isNull() | (firsts["first_load"] > refs["load_no"]))
-        .select("child_entity", refs["load_no"], "record_id", "fk_name", "ref_key")
-        .distinct()
-    )
+    # Each key is looked up once a load, however many lines refer to it; only those without a parent return to the lines.
+    wanted = ["parent_entity", "ref_key", "load_no"]
+    keys = refs.select(*wanted).distinct()
+    sent = firsts.withColumnRenamed("key", "ref_key")
+    lost = keys.join(sent, ["parent_entity", "ref_key"], "left").filter("first_load IS NULL OR first_load > load_no").select(*wanted)
+    return refs.join(lost, wanted, "left_semi").select("child_entity", "load_no", "record_id", "fk_name", "ref_key").distinct()
 
 
 def orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:

@@ -107,7 +107,8 @@ def quarantined_lines(wh: Warehouse) -> DataFrame:
     return wh.spark.read.schema(QUARANTINE_SCHEMA).parquet(*paths)
 
 
-def _run(spark: SparkSession, landing_root: str) -> Warehouse:
+def quarantine_run(spark: SparkSession, landing_root: str) -> Warehouse:
+    """Apply every landed load that is still pending; the warehouse with their tables."""
     root = warehouse_root(spark, landing_root, JOB)
     for n in Warehouse(spark, root, JOB).pending(landed_loads(spark, landing_root)):
         apply_quarantine_load(spark, landing_root, root, n)
@@ -115,9 +116,9 @@ def _run(spark: SparkSession, landing_root: str) -> Warehouse:
 
 
 def star_load_quarantine(spark: SparkSession, landing_root: str) -> DataFrame:
-    return quarantined_lines(_run(spark, landing_root))
+    return quarantined_lines(quarantine_run(spark, landing_root))
 
 
 def contact_history(spark: SparkSession, landing_root: str) -> DataFrame:
     """Versions of contacts' names and emails over all loads; a bad line keeps only itself out."""
-    return _run(spark, landing_root).read(CONTACT_HISTORY, CONTACT_HISTORY_SCHEMA)
+    return quarantine_run(spark, landing_root).read(CONTACT_HISTORY, CONTACT_HISTORY_SCHEMA)
