@@ -27,7 +27,6 @@ OBJECT_TYPE = (
     + ", ".join(f"{kind}: struct<results: array<struct<id: string>>>" for kind in KINDS.values())
     + ">"
 )
-PAGE_OBJECTS = 1 << 20  # record ids leave room for so many objects on a page
 
 
 def read_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -73,19 +72,17 @@ def land_responses(spark: SparkSession, responses: DataFrame, root: str) -> Data
     """Write ``responses`` as landed tables into the new folder ``root``; returns the parsed rows as stored.
 
     Bodies are parsed once.  Pages and objects are then cut from the stored
-    rows without a shuffle.  A ``record_id`` is made from page and position, so
-    a task that runs again gives the same ids.
+    rows without a shuffle.  A ``record_id`` is given as a row is stored, so it
+    is the row's own whatever the page ids are, and every later reading finds the same.
     """
     parsed = parse_responses(responses)
+    numbered = parsed.withColumn("record_id", F.monotonically_increasing_id())
     path = f"{root}/parsed_responses"
-    parsed.write.partitionBy("entity").parquet(path)
-    stored = spark.read.schema(parsed.schema).parquet(path).select(parsed.columns)
+    numbered.write.partitionBy("entity").parquet(path)
+    stored = spark.read.schema(numbered.schema).parquet(path)
     pages = stored.filter(F.coalesce("pos", F.lit(0)) == 0).select(PAGE_SCHEMA.fieldNames())
     pages.write.partitionBy("load_no").parquet(table_path(root, PAGES_TABLE))
-    record = F.col("page_id") * PAGE_OBJECTS + F.when(F.col("pos") < PAGE_OBJECTS, F.col("pos")).otherwise(
-        F.raise_error(F.lit("a page has too many objects to number"))
-    )
     for e in STAR_ENTITIES:
-        own = stored.filter((F.col("entity") == e.name) & F.col("pos").isNotNull()).withColumn("record_id", record)
+        own = stored.filter((F.col("entity") == e.name) & F.col("pos").isNotNull())
         own.select(object_schema(e).fieldNames()).write.partitionBy("load_no").parquet(table_path(root, e.objects_table))
-    return stored
+    return stored.select(parsed.columns)

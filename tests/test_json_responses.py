@@ -67,6 +67,16 @@ def test_landed_tables_written_as_json_read_back(spark, scratch):
     assert back.select(columns).exceptAll(lines.select(columns)).isEmpty()
 
 
+def test_objects_of_pages_with_large_ids_get_a_record_id_of_their_own(spark, scratch):
+    body = json.dumps({"results": [{"id": "1"}, {"id": "2"}]})
+    sent = responses(spark, *(("deals", 1, body) for _ in range(3)))
+    sent = sent.withColumn("page_id", F.lit(2**63 - 1) - F.col("page_id") * 2**61)
+    land_responses(spark, sent, f"{scratch}/landed")
+    rows = read_objects(spark, f"{scratch}/landed", DEALS).collect()
+    assert sorted((r.page_id, r.pos) for r in rows) == [(p, i) for p in (2**62 - 1, 2**63 - 1 - 2**61, 2**63 - 1) for i in (0, 1)]
+    assert len({r.record_id for r in rows}) == 6
+
+
 def test_a_missing_or_null_id_is_refused_by_each_job_in_its_way(spark, scratch):
     product = {"name": "pin", "description": None, "price": "1.5"}
     bodies = [
