@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from snapfold.plans.context import snapshot_time
 from snapfold.plans.deal_stages import deal_stage_movement
-from snapfold.plans.json_loads import apply_daily_load
+from snapfold.plans.json_loads import apply_daily_load, daily_load_from_json
 from snapfold.plans.quarantine import contact_history, star_load_quarantine
-from snapfold.sources.landed import object_schema, read_objects, read_pages
-from snapfold.sources.responses import RESPONSE_SCHEMA, land_responses, parse_responses
+from snapfold.sources.landed import object_schema, read_objects, read_pages, table_path
+from snapfold.sources.responses import RESPONSES_TABLE, RESPONSE_SCHEMA, land_responses, parse_responses
 from snapfold.specs import DEALS, STAR_ENTITIES
 from tables import data_dir
 
@@ -127,3 +127,12 @@ def test_contact_history_follows_the_quarantining_load(spark):
     for own in versions.values():
         for a, b in zip(own, own[1:]):
             assert a.end_date == b.start_date and tuple(a)[1:4] != tuple(b)[1:4]
+
+
+def test_the_daily_load_takes_pages_with_large_ids(spark, scratch):
+    body = json.dumps({"results": [{"id": "1", "properties": {"name": "pin", "description": None, "price": "1.5"}}]})
+    sent = responses(spark, ("products", 1, body)).withColumn("page_id", F.lit(2**63 - 1))
+    sent.write.parquet(table_path(scratch, RESPONSES_TABLE))
+    got = {r.table_name: (r.outcome, r.rows_after) for r in daily_load_from_json(spark, scratch).collect()}
+    empty = dict.fromkeys((e.dimension for e in STAR_ENTITIES), ("applied", 0))
+    assert got == empty | dict.fromkeys(("dim_products", "dim2_products", "dim3_products"), ("applied", 1))
