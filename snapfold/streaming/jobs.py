@@ -149,13 +149,12 @@ def run_line_items_upsert(spark: SparkSession, landing_root: str, state_root: st
         wh.refresh()
         if batch_id + 1 in wh.records():
             return
-        batch = batch.persist()
+        # Both tables read the batch from its files: kept in memory it is many times as large.
         good = typed(batch.filter(~F.col("_bad")), LINE_ITEMS, keep=LINE_ORDER)
         rejected = batch.filter(F.col("_bad")).select("record_id", "load_no").distinct()
         current = wh.read("fact_line_items", schema)
         written = wh.write_all({"fact_line_items": merge(current, good), "rejects": rejected}, batch_id + 1)
         wh.commit(batch_id + 1, [], written)
-        batch.unpersist()
 
     return _run(flagged.writeStream.foreachBatch(sink), f"{state_root}/checkpoint", once)
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 from snapfold.sources.landed import PAGE_SCHEMA, object_schema
 from snapfold.sources.warehouse import Warehouse
-from snapfold.specs import CONTACTS
+from snapfold.specs import CONTACTS, LINE_ITEMS
 from snapfold.streaming import jobs
 
 
@@ -34,6 +34,27 @@ def test_contact_upsert_keeps_highest_line_across_batches_and_restarts(spark, sc
     assert len(wh.processed_loads()) == 3
 
 
+def test_line_items_are_read_from_their_files_not_held_in_memory(spark, scratch, monkeypatch):
+    def line(record_id, load_no, pos, id_, deals, quantity):
+        # Made-up line items for the test.
+        props = [("hs_product_id", "7"), ("quantity", quantity)]
+        return (record_id, 1, load_no, 1, pos, id_, props, deals, ["7"], dt.datetime(2026, 6, load_no))
+
+    def refuse(*_):
+        raise AssertionError("the batch is held in memory")
+
+    rows = [line(1, 1, 0, "01", ["5"], "2"), line(2, 2, 0, "1", ["6", "5"], "3"), line(2, 2, 0, "1", ["6", "5"], "3")]
+    rows += [line(3, 2, 1, "1", ["6"], "many"), line(4, 2, 2, "2", [], "1"), line(4, 2, 2, "2", [], "1")]
+    spark.createDataFrame(rows, object_schema(LINE_ITEMS)).write.parquet(f"{scratch}/landing/line_item_objects.parquet")
+    for name in ("persist", "cache"):
+        monkeypatch.setattr(type(spark.range(0)), name, refuse)
+    jobs.run_line_items_upsert(spark, f"{scratch}/landing", f"{scratch}/state")
+    wh = Warehouse(spark, f"{scratch}/state/tables", "line_items_upsert")
+    fact = wh.read("fact_line_items", jobs.upsert_schema(LINE_ITEMS)).select("line_item_id", "deal_id", "product_id", "quantity")
+    assert [tuple(r) for r in fact.collect()] == [(1, 6, 7, 3)]
+    assert sorted(tuple(r) for r in jobs.read_rejects(wh).collect()) == [(3, 2), (4, 2)]
+
+
 def test_bad_page_alerts_are_written_once(spark, scratch):
     landing, state = f"{scratch}/landing", f"{scratch}/state"
     t = dt.datetime(2026, 6, 1, 2)
