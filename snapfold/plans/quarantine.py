@@ -6,10 +6,15 @@ missing, a value cannot be stored, or a foreign key names no parent key after
 the parent's remaining lines of the same load were applied.  The five tables,
 the load's quarantined lines and a type-2 history of the remaining contacts
 commit together.
+
+Tables that grow with the source are joined by merging, never sent whole to
+every executor through the driver.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from snapfold.operators.checks import OK_STATUS, missing_path_flag, type_violation_flag
@@ -19,6 +24,7 @@ from snapfold.operators.scd import STANDARD, latest_per_key, scd1_merge, scd2_me
 from snapfold.plans.context import snapshot_time, warehouse_root
 from snapfold.plans.star import ARRIVAL, landed_loads
 from snapfold.sources.landed import distinct_lines, load_is, read_objects, read_pages
+from snapfold.sources.spool import Spool
 from snapfold.sources.warehouse import Warehouse
 from snapfold.specs import CONTACTS, ENTITIES, STAR_ENTITIES
 
@@ -54,7 +60,7 @@ def _reasoned(lines: DataFrame, pages: DataFrame, entity) -> DataFrame:
 
 def _contact_versions(wh: Warehouse, rows: DataFrame, load_no: int) -> DataFrame:
     """The contact history after this load's remaining contact lines."""
-    sent = latest_per_key(rows, [CONTACTS.key], ARRIVAL, CONTACTS.attributes)
+    sent = latest_per_key(rows, [CONTACTS.key], ARRIVAL, CONTACTS.attributes).hint("merge")
     history = wh.read(CONTACT_HISTORY, CONTACT_HISTORY_SCHEMA)
     return scd2_merge(history, sent, CONTACTS.key, CONTACTS.attributes, ntz(snapshot_time(load_no)), None, STANDARD)[0]
 
@@ -67,36 +73,30 @@ def apply_quarantine_load(spark: SparkSession, landing_root: str, warehouse_root
     wh.refuse_late(load_no)
     only = load_is(load_no)
     pages = read_pages(spark, landing_root, only)
-    merged, quarantined, kept = {}, [], []
+    spool, merged, written, quarantined = Spool(spark), {}, {}, []
     for e in STAR_ENTITIES:
         current = wh.read(e.dimension, e.table_schema())
         rows = _reasoned(distinct_lines(read_objects(spark, landing_root, e, only)), pages, e)
         for fk in e.foreign_keys:
             parent = ENTITIES[fk.parent]
             keys = merged[parent.name].select(F.col(parent.key).alias(f"_pk_{fk.column}")).withColumn(f"_has_{fk.column}", F.lit(True))
-            rows = rows.join(keys, rows[fk.column] == keys[f"_pk_{fk.column}"], "left")
+            rows = rows.join(keys.hint("merge"), rows[fk.column] == keys[f"_pk_{fk.column}"], "left")
             orphan = F.col(fk.column).isNotNull() & F.col(f"_has_{fk.column}").isNull()
             rows = rows.withColumn("_reason", F.coalesce(F.col("_reason"), F.when(orphan, F.lit("foreign_key"))))
             rows = rows.drop(f"_pk_{fk.column}", f"_has_{fk.column}")
-        rows = rows.persist()
+        rows = spool.write(rows)
         remaining = rows.filter(F.col("_reason").isNull()).drop("_reason", "record_id", "load_no")
-        merged[e.name] = scd1_merge(current, remaining, e.key, ARRIVAL).persist()
+        written[e.dimension] = wh.write(scd1_merge(current, remaining, e.key, ARRIVAL), e.dimension, load_no)
+        merged[e.name] = spark.read.schema(e.table_schema()).parquet(written[e.dimension])
         if e is CONTACTS:
             history = _contact_versions(wh, remaining, load_no)
-        kept += [rows, merged[e.name]]
         quarantined.append(
             rows.filter(F.col("_reason").isNotNull()).select(
                 F.lit(e.name).alias("entity"), "load_no", "record_id", F.col("_reason").alias("reason")
             )
         )
-    bad = quarantined[0]
-    for q in quarantined[1:]:
-        bad = bad.unionByName(q)
-    frames = {e.dimension: merged[e.name] for e in STAR_ENTITIES}
-    frames |= {QUARANTINE: bad, CONTACT_HISTORY: history}
-    wh.commit(load_no, [], wh.write_all(frames, load_no))
-    for df in kept:
-        df.unpersist()
+    written |= wh.write_all({QUARANTINE: reduce(DataFrame.unionByName, quarantined), CONTACT_HISTORY: history}, load_no)
+    wh.commit(load_no, [], written)
 
 
 def quarantined_lines(wh: Warehouse) -> DataFrame:

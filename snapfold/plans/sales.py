@@ -45,10 +45,11 @@ def revenue_changes(facts: DataFrame, deals: DataFrame, products: DataFrame) ->
 
     The three tables hold a column ``load_no`` and all rows as each load left them.
     A line item once loaded stays, so its row before is that of the load before.
+    Deals and products are merged in, as all their versions are too many to send to every executor.
     """
     items = (
-        facts.join(deals.select("load_no", "deal_id", "company_id"), ["load_no", "deal_id"], "left")
-        .join(products.select("load_no", "product_id", "price"), ["load_no", "product_id"], "left")
+        facts.join(deals.select("load_no", "deal_id", "company_id").hint("merge"), ["load_no", "deal_id"], "left")
+        .join(products.select("load_no", "product_id", "price").hint("merge"), ["load_no", "product_id"], "left")
         .select(
             "load_no", "line_item_id", "company_id",
             F.coalesce("quantity", F.lit(0)).cast("decimal(11,0)").alias("quantity"), price_in_cents(F.col("price")).alias("price"),

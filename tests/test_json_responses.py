@@ -2,16 +2,19 @@
 
 import datetime as dt
 import json
+import re
 
 from pyspark.sql import functions as F
 
 from snapfold.plans.context import snapshot_time
 from snapfold.plans.deal_stages import deal_stage_movement
 from snapfold.plans.json_loads import apply_daily_load, daily_load_from_json
-from snapfold.plans.quarantine import contact_history, star_load_quarantine
+from snapfold.plans.quarantine import JOB, apply_quarantine_load, contact_history, quarantined_lines, star_load_quarantine
 from snapfold.sources.landed import object_schema, read_objects, read_pages, table_path
 from snapfold.sources.responses import RESPONSES_TABLE, RESPONSE_SCHEMA, land_responses, parse_responses
-from snapfold.specs import DEALS, STAR_ENTITIES
+from snapfold.sources.spool import Spool
+from snapfold.sources.warehouse import Warehouse
+from snapfold.specs import DEALS, LINE_ITEMS, STAR_ENTITIES
 from tables import data_dir
 
 
@@ -110,8 +113,6 @@ def test_stage_moves_span_skipped_loads(spark, scratch):
 
 def test_contact_history_follows_the_quarantining_load(spark):
     from snapfold.plans.context import warehouse_root
-    from snapfold.plans.quarantine import JOB
-    from snapfold.sources.warehouse import Warehouse
     from snapfold.specs import CONTACTS
 
     folder = data_dir("sf0.001")
@@ -136,3 +137,35 @@ def test_the_daily_load_takes_pages_with_large_ids(spark, scratch):
     got = {r.table_name: (r.outcome, r.rows_after) for r in daily_load_from_json(spark, scratch).collect()}
     empty = dict.fromkeys((e.dimension for e in STAR_ENTITIES), ("applied", 0))
     assert got == empty | dict.fromkeys(("dim_products", "dim2_products", "dim3_products"), ("applied", 1))
+
+
+def test_references_are_checked_without_sending_tables_to_every_executor(spark, scratch, monkeypatch):
+    def sent(entity, *objects):
+        return (entity, 1, json.dumps({"results": list(objects)}))
+
+    def ids(**kinds):
+        return {kind: {"results": [{"id": i}]} for kind, i in kinds.items()}
+
+    person, product = dict.fromkeys(("firstname", "lastname", "email")), {"name": "pin", "description": None, "price": "1"}
+    sold = {"quantity": "1", "hs_product_id": "4"}
+    bodies = [
+        sent("contacts", {"id": "1", "properties": person}), sent("companies", {"id": "2", "properties": {"name": "Ox"}}),
+        sent("deals", {"id": "3", "properties": {}, "associations": ids(contacts="01", companies="2")}, {"id": "8", "properties": {}, "associations": ids(contacts="1", companies="9")}),
+        sent("products", {"id": "4", "properties": product}),
+        sent("line_items", {"id": "5", "properties": sold, "associations": ids(deals="3")}, {"id": "6", "properties": sold, "associations": ids(deals="8")}),
+    ]
+    land_responses(spark, responses(spark, *bodies), f"{scratch}/landed")
+    plans, write = [], Spool.write
+
+    def seen(self, df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(self, df)
+
+    monkeypatch.setattr(Spool, "write", seen)
+    apply_quarantine_load(spark, f"{scratch}/landed", f"{scratch}/tables", 1)
+    wh = Warehouse(spark, f"{scratch}/tables", JOB)
+    assert sorted((r.entity, r.reason) for r in quarantined_lines(wh).collect()) == [("deals", "foreign_key"), ("line_items", "foreign_key")]
+    assert [r.line_item_id for r in wh.read("fact_line_items", LINE_ITEMS.table_schema()).collect()] == [5]
+    joins = [re.search(r"(\w+) \[(\w+)#", line).groups() for plan in plans for line in plan.splitlines() if "Join [" in line]
+    assert {column for kind, column in joins if kind == "SortMergeJoin"} >= {"contact_id", "company_id", "deal_id", "product_id"}
+    assert {column for kind, column in joins if kind != "SortMergeJoin"} <= {"page_id"}
