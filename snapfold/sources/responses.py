@@ -10,6 +10,8 @@ list.  Any other body (NULL, cut off, an error message) is a page without result
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from snapfold.sources.landed import PAGE_SCHEMA, PAGES_TABLE, object_schema, table_path
@@ -45,9 +47,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     ``lacks_id`` tells an object without an ``id`` from one whose id is null.
     """
     # In brackets, anything beside the one object makes the whole text unreadable or longer than one.
-    parsed = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), BODY_TYPE)
-    body = F.when(F.size(parsed) == 1, F.get(parsed, 0))
-    pages = responses.withColumn("_body", body).select(
+    parsed = responses.withColumn("_parsed", F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), BODY_TYPE))
+    pages = parsed.withColumn("_body", F.when(F.size("_parsed") == 1, F.get("_parsed", F.lit(0)))).select(
         *RESPONSE_SCHEMA.fieldNames()[:-1],
         F.col("_body.results").isNotNull().alias("has_results"),
         F.col("_body.paging.next.after").alias("next_after"),
@@ -71,18 +72,20 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 def land_responses(spark: SparkSession, responses: DataFrame, root: str) -> DataFrame:
     """Write ``responses`` as landed tables into the new folder ``root``; returns the parsed rows as stored.
 
-    Bodies are parsed once.  Pages and objects are then cut from the stored
-    rows without a shuffle.  A ``record_id`` is given as a row is stored, so it
+    Bodies are dealt out by page before they are parsed, as a single task reads
+    all responses that lie in one row group of a file.  They are parsed once.
+    Pages and objects are then cut from the stored rows without a shuffle, as concurrent jobs.  A ``record_id`` is given as a row is stored, so it
     is the row's own whatever the page ids are, and every later reading finds the same.
     """
-    parsed = parse_responses(responses)
+    parsed = parse_responses(responses.repartition("page_id"))
     numbered = parsed.withColumn("record_id", F.monotonically_increasing_id())
     path = f"{root}/parsed_responses"
     numbered.write.partitionBy("entity").parquet(path)
     stored = spark.read.schema(numbered.schema).parquet(path)
-    pages = stored.filter(F.coalesce("pos", F.lit(0)) == 0).select(PAGE_SCHEMA.fieldNames())
-    pages.write.partitionBy("load_no").parquet(table_path(root, PAGES_TABLE))
+    tables = {PAGES_TABLE: stored.filter(F.coalesce("pos", F.lit(0)) == 0).select(PAGE_SCHEMA.fieldNames())}
     for e in STAR_ENTITIES:
         own = stored.filter((F.col("entity") == e.name) & F.col("pos").isNotNull())
-        own.select(object_schema(e).fieldNames()).write.partitionBy("load_no").parquet(table_path(root, e.objects_table))
+        tables[e.objects_table] = own.select(object_schema(e).fieldNames())
+    with ThreadPoolExecutor(len(tables)) as pool:
+        list(pool.map(lambda table: tables[table].write.partitionBy("load_no").parquet(table_path(root, table)), tables))
     return stored.select(parsed.columns)

@@ -11,7 +11,7 @@ from snapfold.plans.deal_stages import deal_stage_movement
 from snapfold.plans.json_loads import apply_daily_load, daily_load_from_json
 from snapfold.plans.quarantine import JOB, apply_quarantine_load, contact_history, quarantined_lines, star_load_quarantine
 from snapfold.sources.landed import object_schema, read_objects, read_pages, table_path
-from snapfold.sources.responses import RESPONSES_TABLE, RESPONSE_SCHEMA, land_responses, parse_responses
+from snapfold.sources.responses import RESPONSES_TABLE, RESPONSE_SCHEMA, land_responses, parse_responses, read_responses
 from snapfold.sources.spool import Spool
 from snapfold.sources.warehouse import Warehouse
 from snapfold.specs import DEALS, LINE_ITEMS, STAR_ENTITIES
@@ -80,6 +80,19 @@ def test_objects_of_pages_with_large_ids_get_a_record_id_of_their_own(spark, scr
     assert len({r.record_id for r in rows}) == 6
 
 
+def test_responses_in_one_file_are_parsed_by_several_tasks(spark, scratch):
+    body = json.dumps({"results": [{"id": "1"}]})
+    responses(spark, *(("deals", 1, body) for _ in range(64))).coalesce(1).write.parquet(table_path(scratch, RESPONSES_TABLE))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"  # so little text would else go to one task
+    spark.conf.set(setting, "false")
+    try:
+        stored = land_responses(spark, read_responses(spark, scratch), f"{scratch}/landed")
+    finally:
+        spark.conf.unset(setting)
+    assert stored.count() == 64
+    assert len(stored.inputFiles()) > 1
+
+
 def test_a_missing_or_null_id_is_refused_by_each_job_in_its_way(spark, scratch):
     product = {"name": "pin", "description": None, "price": "1.5"}
     bodies = [
