@@ -1,4 +1,22 @@
+import time
+
 import corpus_pipeline
+from snapfold.sources.spool import Spool
+
+
+def shuffle_files(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return {name for i in range(files.size()) if (name := files.apply(i).getName()).startswith("shuffle_")}
+
+
+def test_shuffled_rows_leave_the_disk_once_a_table_is_stored(spark):
+    before = shuffle_files(spark)
+    stored = Spool(spark).write(spark.range(10_000).repartition(4, "id"))
+    until = time.time() + 10
+    while (left := shuffle_files(spark) - before) and time.time() < until:
+        time.sleep(0.1)
+    assert not left
+    assert stored.count() == 10_000
 
 
 def test_tokens_are_made_and_read_back_by_one_python_process_at_a_time(spark):
