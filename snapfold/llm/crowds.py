@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from snapfold.sources.spool import Spool
 
-SMALL = 64  # rows of a group that is compared together with others
+SMALL = 1_000  # rows of a group that is compared together with others
 
 #: From the positions of rows, and of as many others, which of them are near.
 Near = Callable[[np.ndarray, np.ndarray], np.ndarray]

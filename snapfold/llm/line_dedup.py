@@ -16,7 +16,9 @@ Neither way misses a near pair.  From ``CHARACTERS_BELOW`` words on two characte
 edits are within the word edits, so the second way is enough.
 
 Most lines that meet are not near.  A map of 256 bits of a line's words rules
-these out, as each edit changes few words; the others are told by edit distance.
+these out, as each edit changes few words, and in long lines so does how often
+words occur.  Most near lines differ by replaced words and one inserted or deleted
+run; only what is left is told by edit distance.
 
 Near lines are linked, and linked ones brought together in the order in which
 they first stood.  There a line goes only if it is near an earlier line that
@@ -58,7 +60,7 @@ _CELLS = 2_000_000
 _WORD = re.compile(rb"[\xe0-\xff][\x80-\xbf]*|[^\s\xe0-\xff]+")  # characters of three bytes or more stand alone
 _GAP = re.compile(rb"\s")
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\f\v"))
-_BLOCK = 1 << 19  # bytes whose words are hashed together
+_BLOCK = 1 << 17  # bytes whose words are hashed together
 _MIX = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
 #: Lines from one of these numbers of words up to the next meet each other.
 _SIZES = WORDS_AN_EDIT * np.array([1, 2, 3, *(n << i for i in range(1, 40) for n in (2, 3))], np.int64)
@@ -69,6 +71,7 @@ _WORDS_A_CHARACTER = 3  # that one character edit can change: a letter in a word
 _HEAD = 40  # bytes of a line's map and its numbers of words and characters
 _BAND = 31  # most word edits whose band of diagonals fits 64 bits
 _FEW = 12  # pairs that are told sooner one by one
+_BINS = 256
 
 
 @lru_cache(4)
@@ -82,10 +85,20 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(out)
 
 
+def _running_sums(own: np.ndarray, powers: np.ndarray) -> np.ndarray:
+    """Sums of the bytes before each place, each times a power of its own."""
+    sums = np.zeros(len(own) + 1, np.uint64)
+    terms = own + np.uint64(1)
+    terms *= powers[: len(own)]
+    np.cumsum(terms, out=sums[1:])
+    return sums
+
+
 def _hash_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Where each word of a text that ends in a space starts, and its hash, taken from running sums over the bytes."""
     own = np.frombuffer(text, np.uint8)
-    space, before = _SPACE[own], np.append(True, _SPACE[own[:-1]])
+    space = _SPACE[own]
+    before = np.append(True, space[:-1])
     begins = before & ~space
     wide = own >= 0xE0
     if wide.any():
@@ -96,7 +109,7 @@ def _hash_words(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     first = np.flatnonzero(begins[cuts[:-1]])
     start, end = cuts[first], cuts[first + 1]
     powers, inverse = _powers(1 << len(own).bit_length())
-    sums = np.append(np.uint64(0), np.cumsum((own + np.uint64(1)) * powers[: len(own)]))
+    sums = _running_sums(own, powers)
     hashes = (sums[end] - sums[start]) * inverse[start]
     for mix in _MIX[1:3]:
         hashes = (hashes ^ hashes >> np.uint64(32)) * mix
@@ -133,7 +146,7 @@ def line_keys(lines: list[bytes], edits: int = MOST_EDITS) -> tuple[np.ndarray,
 def _segment_keys(lines: list[bytes], edits: int) -> tuple[np.ndarray, np.ndarray]:
     own = np.frombuffer(b"".join(lines), np.uint8)
     powers, inverse = _powers(1 << len(own).bit_length())
-    sums = np.append(np.uint64(0), np.cumsum((own + np.uint64(1)) * powers[: len(own)]))
+    sums = _running_sums(own, powers)
     cuts = np.append(np.flatnonzero(own & 0xC0 != 0x80), len(own))  # where characters start
     ends = np.searchsorted(cuts, np.cumsum(np.fromiter(map(len, lines), np.int64, len(lines))))
     size = np.diff(ends, prepend=0)
@@ -242,14 +255,20 @@ def _without_equal_ends(a: np.ndarray, b: np.ndarray) -> tuple[list[int], list[i
     return a.tolist(), b.tolist()
 
 
+def _pieces(codes: np.ndarray, start: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The codes of ``n`` words from each ``start``, in a row."""
+    return codes[np.arange(n.sum()) + np.repeat(start - np.cumsum(n) + n, n)]
+
+
 def _within_words(x: list[np.ndarray], y: list[np.ndarray], limit: np.ndarray) -> np.ndarray:
     """Which pairs of lines are at most ``limit`` words apart; their lengths must not differ by more.
 
-    Pairs that one inserted or deleted run and some replaced words explain are told
-    at once, the others by their table of edit distances in a band of diagonals.  Bit ``d`` stands for the diagonal ``d - most`` of the table.  ``up`` and ``down``
+    Only a band of diagonals of the table of edit distances is made.  Bit ``d`` stands for the diagonal ``d - most`` of the table.  ``up`` and ``down``
     say where a column rises and falls from one row to the next, ``level`` where a
     cell costs no more than the one before it on its diagonal.
     """
+    if len(x) < _FEW:
+        return np.array([distance(*_without_equal_ends(a, b)) <= most for a, b, most in zip(x, y, limit.tolist())], bool)
     nx, ny = (np.fromiter(map(len, own), np.int64, len(own)) for own in (x, y))
     width, most = int(ny.max()), int(limit.max())
     a, b = np.full((len(x), width + 2 * most), -1, np.int32), np.full((len(y), width), -2, np.int32)
@@ -261,16 +280,8 @@ def _within_words(x: list[np.ndarray], y: list[np.ndarray], limit: np.ndarray) -
         same |= (a[d : d + width] == b).astype(np.uint64) << np.uint64(d)
     one, goal = np.uint64(1), (nx - ny + most).astype(np.uint64)
     inside = np.arange(width)[:, None] < ny
-    first, last = ((same >> diagonal & one == 0) & inside for diagonal in (np.uint64(most), goal))
-    replaced = first.cumsum(0, np.int32) + last.sum(0, np.int32) - last.cumsum(0, np.int32)
-    out = np.minimum(replaced.min(0), last.sum(0)) + np.abs(nx - ny) <= limit
-    left = np.flatnonzero(~out)
-    if len(left) < _FEW:
-        out[left] = [distance(*_without_equal_ends(x[i], y[i])) <= limit[i] for i in left.tolist()]
-        return out
-    same, inside, goal, limit = same[:, left], inside[:, left], goal[left], limit[left]
-    up, down = np.full(len(left), (1 << 64) - (1 << most), np.uint64), np.zeros(len(left), np.uint64)
-    cost = np.maximum(nx - ny, 0)[left]
+    up, down = np.full(len(x), (1 << 64) - (1 << most), np.uint64), np.zeros(len(x), np.uint64)
+    cost = np.maximum(nx - ny, 0)
     for column, match in enumerate(same):
         level = ((match & up) + up ^ up) | match | down
         right_up, right_down = down | ~(level | up), level & up
@@ -279,25 +290,52 @@ def _within_words(x: list[np.ndarray], y: list[np.ndarray], limit: np.ndarray) -
             break
         level >>= one
         up, down = right_down | ~(level | right_up), level & right_up
-    out[left] = cost <= limit
-    return out
+    return cost <= limit
 
 
-def _near_by_words(x: list[np.ndarray], y: list[np.ndarray], most: np.ndarray) -> np.ndarray:
-    """Which pairs of lines, given by codes of their words, are at most ``most`` words apart."""
-    out = np.zeros(len(x), bool)
-    order = np.argsort(most, kind="stable")
-    for i in order[most[order] > _BAND].tolist():
-        a, b = x[i], y[i]
-        if max(np.isin(a, b, invert=True).sum(), np.isin(b, a, invert=True).sum()) <= most[i]:
-            out[i] = distance(*_without_equal_ends(a, b)) <= most[i]
+def _replaced(codes: np.ndarray, x: np.ndarray, nx: np.ndarray, y: np.ndarray, ny: np.ndarray) -> np.ndarray:
+    """The fewest edits that turn each line x into the shorter line y by one deleted run and replaced words."""
+    own, start = _pieces(codes, y, ny), np.cumsum(ny) - ny
+    before, after = (_pieces(codes, at, ny) != own for at in (x, x + nx - ny))
+    steps = np.cumsum(before.astype(np.int8) - after.astype(np.int8), dtype=np.int64)
+    least = np.minimum.reduceat(steps, start) - np.append(0, steps)[start]
+    return np.minimum(least, 0) + np.add.reduceat(after, start, dtype=np.int64) + nx - ny
+
+
+def _unlike(codes: np.ndarray, x: np.ndarray, nx: np.ndarray, y: np.ndarray, ny: np.ndarray) -> np.ndarray:
+    """No more than the edits between lines: how often words, dealt into ``_BINS`` bins, occur in one line only."""
+    bins = [
+        np.bincount(np.repeat(np.arange(len(n)) * _BINS, n) + (_pieces(codes, at, n) & _BINS - 1), minlength=len(n) * _BINS)
+        for at, n in ((x, nx), (y, ny))
+    ]
+    return np.maximum(bins[0] - bins[1], 0).reshape(-1, _BINS).sum(1)
+
+
+def _near_by_words(codes: np.ndarray, x: np.ndarray, nx: np.ndarray, y: np.ndarray, ny: np.ndarray) -> np.ndarray:
+    """Which pairs of lines, given by where their codes start and how many they are, have up to a tenth of the words changed.
+
+    Replaced words and one inserted or deleted run explain most near pairs, and the words alone rule out most others.
+    """
+    longer = nx >= ny
+    x, nx, y, ny = np.where(longer, x, y), np.maximum(nx, ny), np.where(longer, y, x), np.minimum(nx, ny)
+    most, out, left = ny // WORDS_AN_EDIT, np.zeros(len(x), bool), [np.zeros(0, np.int64)]
+    for own in np.split(np.arange(len(x)), np.flatnonzero(np.diff(np.cumsum(nx + _BINS) // _CELLS)) + 1):
+        if len(own):
+            out[own] = _replaced(codes, x[own], nx[own], y[own], ny[own]) <= most[own]
+            own = own[~out[own]]
+            left.append(own[_unlike(codes, x[own], nx[own], y[own], ny[own]) <= most[own]])
+    order = np.concatenate(left)
+    order = order[np.argsort(most[order], kind="stable")]
+    pieces = lambda start, n, own: [codes[a : a + k] for a, k in zip(start[own].tolist(), n[own].tolist())]
+    for own in order[most[order] > _BAND]:
+        out[own] = distance(*_without_equal_ends(codes[x[own] : x[own] + nx[own]], codes[y[own] : y[own] + ny[own]])) <= most[own]
     order = order[most[order] <= _BAND]
     while len(order):
         # Pairs of like length together, as the longest sets the width of the band.
         top = int(most[order[-1]])
         start = max(np.searchsorted(most[order], top * 3 // 4), len(order) - 1 - _CELLS // (WORDS_AN_EDIT * (top + 2)), 0)
         order, own = order[:start], order[start:]
-        out[own] = _within_words([x[i] for i in own], [y[i] for i in own], most[own])
+        out[own] = _within_words(pieces(x, nx, own), pieces(y, ny, own), most[own])
     return out
 
 
@@ -305,6 +343,8 @@ def comparer(lines: np.ndarray, edits: int = MOST_EDITS) -> Near:
     """Tells which of the lines (with heads) are near others of them, with ``edits`` characters changed or by words."""
     heads = np.frombuffer(b"".join([line[:_HEAD] for line in lines]), np.uint8).reshape(-1, _HEAD)
     maps, (words, characters) = heads[:, :32].copy().view(np.uint64), np.ascontiguousarray(heads[:, 32:]).view(np.int32).T.astype(np.int64)
+    codes = np.frombuffer(b"".join([line[_HEAD : _HEAD + 4 * n] for line, n in zip(lines, words.tolist())]), np.int32)
+    begin = np.cumsum(words) - words
 
     def near(x: np.ndarray, y: np.ndarray) -> np.ndarray:
         out = np.zeros(len(x), bool)
@@ -313,17 +353,20 @@ def comparer(lines: np.ndarray, edits: int = MOST_EDITS) -> Near:
         by_characters = (np.abs(characters[x] - characters[y]) <= edits) & (np.maximum(n, m) < CHARACTERS_BELOW)
         by_words = (most > 0) & (np.abs(n - m) <= most)
         own = np.flatnonzero(by_characters | by_words)
+        if not len(own):
+            return out
         a, b = maps[x[own]], maps[y[own]]
         unlike = np.maximum(np.bitwise_count(a & ~b).sum(1), np.bitwise_count(b & ~a).sum(1)).astype(int)
-        order = own[by_characters[own] & (unlike <= edits * _WORDS_A_CHARACTER)]
+        at = own[by_words[own] & (unlike <= most[own])]
+        if len(at):
+            out[at] = _near_by_words(codes, begin[x[at]], n[at], begin[y[at]], m[at])
+        order = own[by_characters[own] & (unlike <= edits * _WORDS_A_CHARACTER) & ~out[own]]
         order = order[np.argsort(characters[y[order]], kind="stable")]
         while len(order):
             k = max(1, min(len(order), _CELLS // (int(characters[y[order[-1]]]) + edits + 1)))
             at, order = order[-k:], order[:-k]
             texts = [np.array([_text(lines[i]).decode() for i in side[at]] + [None], object)[:-1] for side in (x, y)]
             out[at] = _within(texts[0], characters[x[at]], texts[1], characters[y[at]], edits)
-        own = own[by_words[own] & (unlike <= most[own]) & ~out[own]]
-        out[own] = _near_by_words(*([_codes(lines[i]) for i in side[own]] for side in (x, y)), most[own])
         return out
 
     return near
@@ -424,6 +467,16 @@ def _meet(keys: np.ndarray, nodes: np.ndarray, leads: dict[int, int], least: int
 
     ``leads`` remembers the line chosen for a key, for lines that are still to come.
     """
+    order = np.argsort(keys)
+    keys, nodes = keys[order], nodes[order]
+    same = keys[1:] == keys[:-1]
+    shared = np.append(same, False) | np.append(False, same)
+    if leads:
+        shared |= np.isin(keys, np.array(list(leads), np.uint64))
+    # Nearly all keys have one line; only the others are put in order.
+    alone, keys, nodes = [keys[~shared], nodes[~shared]], keys[shared], nodes[shared]
+    if not len(keys):
+        return [nodes, nodes], alone
     order = np.lexsort([nodes, keys])
     keys, nodes = keys[order], nodes[order]
     new = np.append(True, (keys[1:] != keys[:-1]) | (nodes[1:] != nodes[:-1]))
@@ -436,7 +489,7 @@ def _meet(keys: np.ndarray, nodes: np.ndarray, leads: dict[int, int], least: int
             lead[i], met[i] = leads[int(keys[start[i]])], True
     leads.update(zip(keys[start[met]].tolist(), lead[met].tolist()) if least > 2 else ())
     own = np.repeat(met, size)
-    return [np.repeat(lead, size)[own], nodes[own]], [keys[~own], nodes[~own]]
+    return [np.repeat(lead, size)[own], nodes[own]], [np.concatenate(x) for x in zip(alone, (keys[~own], nodes[~own]))]
 
 
 def _meetings(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
@@ -463,10 +516,12 @@ def _meetings(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.Recor
         yield out(_meet(*map(np.concatenate, zip(*held)), leads, 2)[0])
 
 
-def lines_that_meet(lines: DataFrame, edits: int = MOST_EDITS, block_bytes: int = BLOCK_BYTES, most: int = MOST_HELD) -> DataFrame:
-    """``key`` and ``node`` of lines that share a key with another; lines of one key get one ``key`` here, its least line."""
-    total = lines.agg(F.sum(F.octet_length(lines.columns[1]))).first()[0] or 0
-    blocks = total // block_bytes + 1
+def lines_that_meet(lines: DataFrame, size: int, edits: int = MOST_EDITS, block_bytes: int = BLOCK_BYTES, most: int = MOST_HELD) -> DataFrame:
+    """``key`` and ``node`` of lines that share a key with another; lines of one key get one ``key`` here, its least line.
+
+    ``size`` is how many bytes the lines have in all.
+    """
+    blocks = size // block_bytes + 1
     packs = lines.mapInArrow(lambda b: _emit_keys(b, edits, blocks), "block long, keys binary, nodes binary")
     packs = packs.repartition("block").sortWithinPartitions("block")
     # Near lines have many keys in common, each with some of the others; those with the same least line meet once.
@@ -475,13 +530,15 @@ def lines_that_meet(lines: DataFrame, edits: int = MOST_EDITS, block_bytes: int
 
 def _emit_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (part for batch in batches for part in slices(batch, 1)):
-        docs, places, nodes = [], [], []
+        docs, places, nodes, sizes = [], [], [], []
         for doc, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
-            for place, _, h in _lines(text):
+            for place, line, h in _lines(text):
                 docs.append(doc)
                 places.append(place)
                 nodes.append(h)
-        yield pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(places, pa.int32()), _signed(nodes)], ["doc", "place", "node"])
+                sizes.append(len(line))
+        arrays = [pa.array(docs, pa.int64()), pa.array(places, pa.int32()), _signed(nodes), pa.array(sizes, pa.int32())]
+        yield pa.RecordBatch.from_arrays(arrays, ["doc", "place", "node", "size"])
 
 
 def _texts_of(lines: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -561,12 +618,11 @@ def repeated_lines(docs: DataFrame, doc: str = "doc_id", text: str = "text", edi
     """``doc``, ``place`` and ``node`` (hash) of every line that a line before it equals or nearly equals."""
     spool = Spool(docs.sparkSession)
     lines = docs.select(F.col(doc).cast("long"), text).filter(F.col(doc).isNotNull())
-    met = spool.write(lines_that_meet(lines, edits))
+    places = spool.write(lines.mapInArrow(_emit_places, "doc long, place int, node long, size int"))
+    met = spool.write(lines_that_meet(lines, places.agg(F.sum("size")).first()[0] or 0, edits))
     texts = spool.write(_texts_of(lines, met.select("node")))
     links = find_links(met.join(texts, "node"), lambda values: comparer(values, edits), MOST_TOGETHER, spool)
     labels = connected_components(links)
-
-    places = spool.write(lines.mapInArrow(_emit_places, "doc long, place int, node long"))
     first = spool.write(places.groupBy("node").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")))
     members = spool.write(labels.join(first, "node").join(texts, "node").select("label", "node", "first", "value"))
     near = _near_earlier(members, edits, spool).withColumn("near", F.lit(True))

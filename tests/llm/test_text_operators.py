@@ -223,6 +223,19 @@ def test_long_lines_may_differ_by_a_tenth_of_their_words(spark):
     assert got == [texts[0], "", texts[2], "", texts[4]]
 
 
+def test_most_long_lines_are_told_without_a_table_of_distances(monkeypatch):
+    draw = random.Random(3)
+    names = [f"w{i}" for i in range(2000)]
+    lines = [draw.choices(names, k=n) for n in (60, 200, 400, 900) for _ in range(20)]
+    near = [[*line[:20], *line[23:-9], "other", *line[-8:]] for line in lines]
+    unlike = [draw.choices(names, k=len(line)) for line in lines]
+    heads = lambda own: line_dedup.with_heads([" ".join(line).encode() for line in own])
+    monkeypatch.setattr(line_dedup, "distance", None)
+    monkeypatch.setattr(line_dedup, "_within_words", lambda x, y, limit: 1 / (len(x) == 0))
+    assert line_dedup.near_lines(heads(lines * 2), heads(near + unlike)).tolist() == [True] * 80 + [False] * 80
+    assert line_dedup.near_lines(heads(near), heads(lines)).all()
+
+
 def test_whole_documents_as_by_comparing_all_lines(spark):
     draw = random.Random(8)
     names = [f"n{i}" for i in range(40)]
