@@ -30,6 +30,11 @@ def pack(lengths: np.ndarray, lanes: int = LANES) -> tuple[np.ndarray, np.ndarra
     return lane, first
 
 
+def by_number(numbers: np.ndarray) -> np.ndarray:
+    """Stable order of the numbers, in the smallest type that holds them: numpy sorts short ones much faster."""
+    return np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
+
+
 class Recurrent:
     """``inputs`` and ``targets`` are word numbers under ``shortlist``, or ``shortlist`` + the number of a rare class."""
 
@@ -57,57 +62,78 @@ class Recurrent:
         for k, w in self.weights.items():
             self.weights[k], flat = flat[: w.size].reshape(w.shape).astype(np.float32), flat[w.size :]
 
+    def _by_gate(self, name: str) -> np.ndarray:
+        """A copy of these weights with the gates first, so that the numbers of one gate lie together."""
+        return self.weights[name].reshape(-1, 3, HIDDEN).transpose(1, 0, 2).copy()
+
     def _forward(self, inputs, starts, state, kept=None):
         """States after each step; ``starts`` marks steps at which a text begins with an empty state."""
-        given = self.weights["input"][inputs]
-        out = np.empty((*inputs.shape, HIDDEN), np.float32)
+        of_input, of_state = self._by_gate("input"), self._by_gate("state")
+        of_input[:2] /= 2  # a gate is 1 / (1 + exp(-x)), which is (1 + tanh(x / 2)) / 2
+        of_state[:2] /= 2
+        out, begins = np.empty((*inputs.shape, HIDDEN), np.float32), starts.any(1).tolist()
         for t in range(len(inputs)):
-            if starts[t].any():
+            if begins[t]:
                 state = state * ~starts[t][:, None]
-            own = state @ self.weights["state"]
-            gates = 1 / (1 + np.exp(-(given[t, :, : 2 * HIDDEN] + own[:, : 2 * HIDDEN])))
-            keep, reset = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            new = np.tanh(given[t, :, 2 * HIDDEN :] + reset * own[:, 2 * HIDDEN :])
+            own = state @ of_state
+            given = of_input.take(inputs[t], 1)
+            gates = given[:2]
+            gates += own[:2]
+            np.tanh(gates, gates)
+            gates += 1
+            gates *= 0.5
+            keep, reset = gates
+            new = given[2]
+            new += reset * own[2]
+            np.tanh(new, new)
             if kept is not None:
-                kept.append((state, keep, reset, new, own[:, 2 * HIDDEN :]))
-            out[t] = state = new + keep * (state - new)
+                kept.append((state, keep, reset, new, own[2]))
+            step = state - new
+            step *= keep
+            state = np.add(new, step, out[t])
         return out
 
     def _tell(self, states, targets, grads=None):
         """Log-probability of each target; with ``grads``, also the slope of their negative sum for the states."""
         w = self.weights
         group = np.where(targets < self.shortlist, targets // CLASS_SIZE, targets - self.shortlist + self.classes)
-        scores = states @ w["class"] + w["class_bias"]
-        scores -= scores.max(1, keepdims=True)
-        p = np.exp(scores)
-        total = p.sum(1, keepdims=True)
-        rows = np.arange(len(targets))
-        out = scores[rows, group] - np.log(total[:, 0])
+        order = by_number(group)
+        states, targets, group = states.take(order, 0), targets[order], group[order]
+        ends = np.searchsorted(group, np.arange(self.classes + 1)).tolist()
+        out, p = self._choose(states, group, w["class"], w["class_bias"], grads is not None)
         back = None
         if grads is not None:
-            p /= total
-            p[rows, group] -= 1
-            grads["class"], grads["class_bias"] = states.T @ p, p.sum(0)
+            grads["class"], grads["class_bias"] = (p @ states).T, p.sum(1)
             grads["word"], grads["word_bias"] = np.zeros_like(w["word"]), np.zeros_like(w["word_bias"])
-            back = p @ w["class"].T
-        order = np.argsort(group, kind="stable")
-        ends = np.searchsorted(group[order], np.arange(self.classes + 1))
+            back = p.T @ w["class"].T
         for c in range(self.classes):
-            own = order[ends[c] : ends[c + 1]]
-            if not len(own):
+            own = slice(ends[c], ends[c + 1])
+            if own.start == own.stop:
                 continue
-            scores = states[own] @ w["word"][c] + w["word_bias"][c]
-            scores -= scores.max(1, keepdims=True)
-            p = np.exp(scores)
-            total = p.sum(1, keepdims=True)
-            rows, member = np.arange(len(own)), targets[own] - c * CLASS_SIZE
-            out[own] += scores[rows, member] - np.log(total[:, 0])
+            found, p = self._choose(states[own], targets[own] - c * CLASS_SIZE, w["word"][c], w["word_bias"][c], grads is not None)
+            out[own] += found
             if grads is not None:
-                p /= total
-                p[rows, member] -= 1
-                grads["word"][c], grads["word_bias"][c] = states[own].T @ p, p.sum(0)
-                back[own] += p @ w["word"][c].T
-        return out, back
+                grads["word"][c], grads["word_bias"][c] = (p @ states[own]).T, p.sum(1)
+                back[own] += p.T @ w["word"][c].T
+        place = np.empty_like(order)
+        place[order] = np.arange(len(order))
+        return out[place], None if back is None else back.take(place, 0)
+
+    @staticmethod
+    def _choose(states, chosen, weights, bias, slopes):
+        """Log-probability of each choice and, if asked for, the slopes of the negative sum for its scores, in a column."""
+        p = weights.T @ states.T
+        p += bias[:, None]
+        p -= p.max(0)
+        at = chosen, np.arange(len(chosen))
+        out = p[at]
+        np.exp(p, p)
+        total = p.sum(0)
+        out -= np.log(total)
+        if slopes:
+            p /= total
+            p[at] -= 1
+        return out, p
 
     def _lay_out(self, texts: list[np.ndarray], end: int):
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
@@ -152,27 +178,38 @@ class Recurrent:
             self._step(grads, seen, real.sum())
 
     def _backward(self, inputs, starts, kept, slope, grads):
-        later = np.zeros(slope.shape[1:], np.float32)
+        later, begins = np.zeros(slope.shape[1:], np.float32), starts.any(1).tolist()
         given = np.empty((*inputs.shape, 3 * HIDDEN), np.float32)
         grads["state"] = np.zeros_like(self.weights["state"])
-        turned = np.ascontiguousarray(self.weights["state"].T)
+        turned = np.ascontiguousarray(self._by_gate("state").transpose(0, 2, 1))
+        by_gate = np.zeros((3, HIDDEN, HIDDEN), np.float32)
+        g = np.empty((3, *slope.shape[1:]), np.float32)
         for t in range(len(inputs) - 1, -1, -1):
             state, keep, reset, new, own = kept[t]
             d = slope[t] + later
-            d_new = d * (1 - keep) * (1 - new * new)
-            g = given[t]
-            g[:, :HIDDEN] = d * (state - new) * keep * (1 - keep)
-            g[:, HIDDEN : 2 * HIDDEN] = d_new * own * reset * (1 - reset)
-            g[:, 2 * HIDDEN :] = d_new * reset
-            grads["state"] += state.T @ g
-            later = d * keep + g @ turned
-            g[:, 2 * HIDDEN :] = d_new
-            if starts[t].any():
+            later = d * keep
+            d -= later
+            d_new = d * (1 - new * new)
+            np.multiply(d, state - new, g[0])
+            g[0] *= keep
+            np.multiply(d_new, reset, g[2])
+            np.multiply(g[2], own, g[1])
+            g[1] *= 1 - reset
+            by_gate += state.T @ g
+            later += (g @ turned).sum(0)
+            given[t, :, :HIDDEN], given[t, :, HIDDEN : 2 * HIDDEN], given[t, :, 2 * HIDDEN :] = g[0], g[1], d_new
+            if begins[t]:
                 later *= ~starts[t][:, None]
+        grads["state"] = by_gate.transpose(1, 0, 2).reshape(HIDDEN, 3 * HIDDEN)
         flat, given = inputs.ravel(), given.reshape(-1, 3 * HIDDEN)
-        order = np.argsort(flat, kind="stable")
+        order = by_number(flat)
         rows, first = np.unique(flat[order], return_index=True)
-        grads["input"] = rows, np.add.reduceat(given[order], first, 0)
+        given, total = given.take(order, 0), np.empty((len(rows), 3 * HIDDEN), np.float32)
+        ones, ends = np.ones(len(given), np.float32), [*first.tolist(), len(given)]
+        for i in range(len(rows)):  # sums as products, which take half the time of ``np.add.reduceat``
+            own = given[ends[i] : ends[i + 1]]
+            np.dot(ones[: len(own)], own, total[i])
+        grads["input"] = rows, total
 
     def _step(self, grads, seen, n):
         for name, slope in grads.items():

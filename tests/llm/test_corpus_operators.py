@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from snapfold.llm import bpe, chat, cover_tree, language_model, sharding, token_counts
+from snapfold.llm import bpe, chat, cover_tree, language_model, recurrent, sharding, token_counts
 
 
 @pytest.mark.parametrize("block", [7, 100_000])
@@ -132,6 +132,29 @@ def test_scores_are_probabilities_that_beat_word_counts(spark):
     assert all(r.score < 0 for r in got.values())
 
 
+def test_slopes_of_the_network_match_small_changes():
+    draw = np.random.default_rng(3)
+    network = recurrent.Recurrent(40, 5, np.ones(40), np.ones(5))
+    network.load(network.flat() + draw.normal(0, 0.2, len(network.flat())))
+    texts = [draw.integers(0, 45, n) for n in draw.integers(1, 14, 200)]  # some texts follow others in a lane
+    steps = []
+    network._step = lambda grads, seen, n: steps.append(grads)
+    network.train(texts, 0, {})
+    assert len(steps) == 1
+    for name, slope in steps[0].items():
+        start = network.weights[name]
+        if name == "input":  # only of the words that were read
+            rows, slope = slope
+            slope = np.array([slope[rows == i].sum(0) for i in range(len(start))])
+        change = (0.005 * np.sign(slope)).astype(np.float32)
+        network.weights[name] = start + change
+        more = network.score(texts, 0).sum()
+        network.weights[name] = start - change
+        less = network.score(texts, 0).sum()
+        network.weights[name] = start
+        assert math.isclose(less - more, 2 * (slope * change).sum(), rel_tol=0.05), name
+
+
 def test_next_words_share_one():
     words = [f"w{i}".encode() for i in range(1500)]
     part = np.bincount([language_model.rare_class(w) for w in words], minlength=language_model.RARE_CLASSES) * 0
