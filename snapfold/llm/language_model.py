@@ -24,16 +24,15 @@ texts every word counts as never seen.  Repeated rows are scored alike.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from snapfold.llm.batches import annotate, slices, text_bytes
+from snapfold.llm.batches import annotate, slices
 from snapfold.llm.recurrent import Recurrent
 from snapfold.sources.spool import Spool
 
@@ -43,12 +42,19 @@ COMMON = 200_000
 ROUNDS = (1, 3, 12)  # shares of the training texts in the rounds
 LONGEST_COMMON = 64  # bytes
 TOGETHER = 32 << 20  # bytes of text that one run of the network takes
+SPLIT = 8 << 20  # bytes of text that are split into words at once
 BLOCK = 4_096
 END = b"\n"  # no word holds white space
 
 
-def tokens(text: bytes) -> list[bytes]:
-    return [*text.lower().split(), END]
+def split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words of all texts, one after the other, and how many each text has."""
+    texts = texts.view(pa.string()) if pa.types.is_binary(texts.type) else texts
+    found = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    words = found.flatten()
+    real = pc.greater(pc.binary_length(words), 0)  # white space at either end leaves an empty word
+    owner = pc.list_parent_indices(found).filter(real).to_numpy()
+    return words.filter(real).cast(pa.binary()), np.bincount(owner, minlength=len(texts))
 
 
 def rare_class(word: bytes) -> int:
@@ -60,17 +66,18 @@ class Words:
     """Counts of the most frequent training words, and what is known of all others together."""
 
     def __init__(self, words: list[bytes], counts: np.ndarray, total: int, distinct: int, rare: np.ndarray, rare_kinds: np.ndarray):
-        self.number = {w: i for i, w in enumerate(words)}
-        self.end = self.number.setdefault(END, len(words))
-        counts = np.append(counts, 0)[: len(self.number)].astype(float)
+        number = {w: i for i, w in enumerate(words)}
+        self.end = number.setdefault(END, len(words))
+        counts = np.append(counts, 0)[: len(number)].astype(float)
         self.total, self.distinct = total, distinct
-        self.shortlist = min(SHORTLIST, len(self.number))
+        self.shortlist = min(SHORTLIST, len(number))
         if self.end >= self.shortlist:  # the end of a text is always told as a word
-            last = list(self.number)[self.shortlist - 1]
-            self.number[last], self.number[END] = self.end, self.shortlist - 1
+            last = list(number)[self.shortlist - 1]
+            number[last], number[END] = self.end, self.shortlist - 1
             counts[[self.end, self.shortlist - 1]] = counts[[self.shortlist - 1, self.end]]
             self.end = self.shortlist - 1
-        listed = sorted(self.number, key=self.number.get)
+        listed = sorted(number, key=number.get)
+        self.listed = pa.array(listed, pa.binary())
         self.target = np.arange(len(listed), dtype=np.int32)
         self.target[self.shortlist :] = [self.shortlist + rare_class(w) for w in listed[self.shortlist :]]
         group = self.target[self.shortlist :] - self.shortlist
@@ -84,31 +91,32 @@ class Words:
     def network(self, seed: int = 1) -> Recurrent:
         return Recurrent(self.shortlist, RARE_CLASSES, *self.share, seed)
 
-    def read(self, text: bytes) -> tuple[np.ndarray, np.ndarray, list[bytes]]:
-        """Numbers of the text's words (-1: not among the common), their targets, and the words that are not."""
-        own = tokens(text)
-        at = np.fromiter(map(self.number.get, own, repeat(-1)), np.int64, len(own))
-        others = np.flatnonzero(at < 0)
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
+        """Numbers of the texts' words (-1: not among the common), their targets, where texts begin, and the words not common."""
+        own, n = split(texts)
+        first = np.append(0, np.cumsum(n + 1))
+        at = np.full(first[-1], self.end)
+        is_word = np.ones(len(at), bool)
+        is_word[first[1:] - 1] = False
+        found = pc.index_in(own, self.listed)
+        at[is_word] = pc.fill_null(found, -1).to_numpy()
+        rare = own.filter(found.is_null()).to_pylist()
         targets = self.target[at]
-        rare = [own[i] for i in others.tolist()]
-        targets[others] = [self.shortlist + rare_class(w) for w in rare]
-        return at, targets, rare
+        targets[at < 0] = [self.shortlist + rare_class(w) for w in rare]
+        return at, targets, first, rare
 
+    def targets(self, texts: pa.Array) -> list[np.ndarray]:
+        _, targets, first, _ = self.read(texts)
+        return np.split(targets, first[1:-1])
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: Counter[bytes] = Counter()
-
-    def out():
-        batch = pa.RecordBatch.from_arrays([pa.array(list(held), pa.binary()), pa.array(list(held.values()), pa.int64())], ["word", "n"])
-        held.clear()
-        return batch
 
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch, 0):
-            held.update(chain.from_iterable(map(tokens, text_bytes(part.column(0)))))
-            if len(held) > 500_000:
-                yield out()
-    yield out()
+        for part in slices(batch, 0, SPLIT):
+            own, n = split(part.column(0))
+            words, counts = own.value_counts().flatten()
+            yield pa.RecordBatch.from_arrays([words, counts], ["word", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array([END]), pa.array([len(n)])], ["word", "n"])
 
 
 def count_words(texts: DataFrame) -> DataFrame:
@@ -164,7 +172,7 @@ def train(texts: DataFrame, words: Words) -> Recurrent:
             seen = own.fresh()
             for batch in batches:
                 for part in slices(batch, 0, TOGETHER):
-                    read = [known.value.read(t)[1] for t in text_bytes(part.column(0))]
+                    read = [t for some in slices(part, 0, SPLIT) for t in known.value.targets(some.column(0))]
                     own.train(read, known.value.end, seen)
                     learnt += sum(map(len, read))
             if learnt:
@@ -192,22 +200,25 @@ FOUND = T.StructType([
 ])
 
 
-def _score(texts: pa.Array, words: Words, network: Recurrent) -> list[pa.Array]:
-    """What the common words say; ``others`` are hashes of the words whose counts are still to be added."""
-    n_known, base, shared, targets, others = [], [], [], [], []
-    for text in text_bytes(texts):
-        at, own, rare = words.read(text)
-        common = at[at >= 0]
-        in_class = own >= words.shortlist
-        logs = words.log_count[common]
-        n_known.append(int(words.known[common].sum()))
-        base.append(logs.sum())
-        shared.append(logs[common >= words.shortlist].sum() - words.log_class[own[in_class] - words.shortlist].sum())
-        targets.append(own)
-        others.append(np.array([xxhash.xxh64_intdigest(w, 42) for w in rare], np.uint64).view(np.int64))
-    score = network.score(targets, words.end) / np.log(10) + np.array(shared)
-    n = pa.array([len(t) for t in targets], pa.int64())
-    return [n, pa.array(n_known, pa.int64()), pa.array(base, pa.float64()), pa.array(score), pa.array(others, pa.list_(pa.int64()))]
+def _look_up(texts: pa.Array, words: Words) -> tuple[list[np.ndarray], list[pa.Array]]:
+    """Targets of each text, and what the common words say of it."""
+    at, targets, first, rare = words.read(texts)
+    common, starts = at >= 0, first[:-1]
+    logs = np.where(common, words.log_count[at], 0)
+    in_class = targets >= words.shortlist
+    shared = np.where(in_class, logs - words.log_class[np.where(in_class, targets - words.shortlist, 0)], 0)
+    hashes = np.array([xxhash.xxh64_intdigest(w, 42) for w in rare], np.uint64).view(np.int64)
+    sums = [np.add.reduceat(common & words.known[at], starts, dtype=np.int64), np.add.reduceat(logs, starts), np.add.reduceat(shared, starts)]
+    others = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(~common))[first], pa.int32()), pa.array(hashes))
+    return np.split(targets, first[1:-1]), [pa.array(np.diff(first)), *map(pa.array, sums), others]
+
+
+def _score(texts: pa.RecordBatch, words: Words, network: Recurrent) -> list[pa.Array]:
+    """``FOUND`` of each text; ``others`` are hashes of the words whose counts are still to be added."""
+    targets, found = zip(*(_look_up(part.column(0), words) for part in slices(texts, 0, SPLIT)))
+    n, n_known, base, shared, others = map(pa.concat_arrays, zip(*found))
+    score = network.score([t for part in targets for t in part], words.end) / np.log(10)
+    return [n, n_known, base, pa.array(score + shared.to_numpy()), others]
 
 
 def score_texts(docs: DataFrame, is_training: Column, doc: str = "doc_id", text: str = "text") -> DataFrame:
@@ -223,7 +234,7 @@ def score_texts(docs: DataFrame, is_training: Column, doc: str = "doc_id", text:
     words = _know(counts)
     known, network = context.broadcast(words), context.broadcast(train(texts, words))
     own = docs.select(F.col(doc), F.col(text).alias("text"))
-    own = annotate(own, "text", "found", FOUND, lambda t: _score(t, known.value, network.value), TOGETHER)
+    own = annotate(own, "text", "found", FOUND, lambda t: _score(pa.record_batch([t], ["text"]), known.value, network.value), TOGETHER)
     own = spool.write(own.select(F.monotonically_increasing_id().alias("row"), doc, "found.*"))
 
     counted = counts.select(F.xxhash64("word").alias("hash"), F.col("n"))

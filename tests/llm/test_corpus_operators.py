@@ -6,6 +6,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -132,6 +133,14 @@ def test_scores_are_probabilities_that_beat_word_counts(spark):
     assert all(r.score < 0 for r in got.values())
 
 
+def test_words_stand_between_ascii_white_space():
+    texts = [None, "", " \n", " a\x0b\x0cB \x1c\x1d\x85 x\x00 \u00a0\u00c4y \r\t", "".join(map(chr, range(300))), "one"]
+    words, n = language_model.split(pa.array(texts))
+    plain = [(t or "").encode().lower().split() for t in texts]
+    assert n.tolist() == [len(own) for own in plain]
+    assert words.to_pylist() == [w for own in plain for w in own]
+
+
 def test_slopes_of_the_network_match_small_changes():
     draw = np.random.default_rng(3)
     network = recurrent.Recurrent(40, 5, np.ones(40), np.ones(5))
